@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from blotter.functions.numbers import commonest, total
 from blotter.operators.ordering import top_rows
-from blotter.schemas import REPORT_YEAR
+
+
+def of_year(report: DataFrame, year: int) -> DataFrame:
+    """The report's rows of one year, to restrict any of the figures to it."""
+    return report.where(F.col("offense_month").between(date(year, 1, 1), date(year, 12, 1)))
 
 
 def grand_total(report: DataFrame) -> DataFrame:
@@ -23,9 +27,9 @@ def category_distribution(report: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.try_divide("incident_count", grand_total(report).scalar()))
 
 
-def monthly_trend(report: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
-    """The total of each month of `year`."""
-    return _month_totals(report.where(F.col("offense_month").between(date(year, 1, 1), date(year, 12, 1))))
+def monthly_trend(report: DataFrame) -> DataFrame:
+    """The total of each month. Incidents without a time are left out."""
+    return report.where(F.col("offense_month").isNotNull()).groupBy("offense_month").agg(_incident_count())
 
 
 def top_types(report: DataFrame, limit: int = 10) -> DataFrame:
@@ -37,7 +41,7 @@ def top_types(report: DataFrame, limit: int = 10) -> DataFrame:
 def peak_months(report: DataFrame) -> DataFrame:
     """The busiest month of every year; the earliest wins a tie."""
     return (
-        _month_totals(report.where(F.col("offense_month").isNotNull()))
+        monthly_trend(report)
         .groupBy(F.year("offense_month").alias("offense_year"))
         .agg(
             commonest(F.col("offense_month"), F.col("incident_count")).alias("offense_month"),
@@ -72,7 +76,3 @@ def drill_down(report: DataFrame) -> DataFrame:
 
 def _incident_count() -> Column:
     return total("monthly_crime_type_count").alias("incident_count")
-
-
-def _month_totals(report: DataFrame) -> DataFrame:
-    return report.groupBy("offense_month").agg(_incident_count())

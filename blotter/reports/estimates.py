@@ -82,6 +82,8 @@ def frequent_addresses(incidents: DataFrame, min_share: float = 0.002) -> DataFr
         .select("masked_address", merge_group.alias("merge_group"))
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(masked_address, {tracked}) AS sketch"), F.count("*").alias("rows"))
+        # Without a grouping key, combining fails in a task that gets no sketch.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) AS items"),
             F.sum("rows").alias("total_rows"),

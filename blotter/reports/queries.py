@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.counts import daily_counts, heaviest_days, monthly_counts
 from blotter.reports import dashboard, estimates, indicators, patterns, trends
+from blotter.schemas import REPORT_YEAR
 from blotter.session import cut_lineage
 from blotter.sources.inputs import read_input
 from blotter.sources.tables import Warehouse
@@ -21,9 +22,9 @@ def report_category_distribution(spark: SparkSession, data_dir: str) -> DataFram
     return dashboard.category_distribution(cut_lineage(_monthly_report(spark, data_dir)))
 
 
-def report_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_monthly_trend(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The total of each month of the report year."""
-    return dashboard.monthly_trend(_monthly_report(spark, data_dir))
+    return dashboard.monthly_trend(dashboard.of_year(_monthly_report(spark, data_dir), year))
 
 
 def report_top_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path_type = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_type(location)
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._files.makeQualified(root).toString()

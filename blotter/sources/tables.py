@@ -27,6 +27,9 @@ from blotter.sources.files import Folder
 # Row groups well below the size of a file let a scan skip the clusters that it does not need.
 CLUSTERED_ROW_GROUP_BYTES = 16 * 1024 * 1024
 
+# Thin partitions cost by the file and not by the byte, so even a small write should use every core.
+MANY_FILES_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -68,7 +71,8 @@ def write_parquet(rows: DataFrame, location: str, layout: Layout = PLAIN, mode:
         rows = rows.sortWithinPartitions(*layout.partition_by, *layout.cluster_by)
     if layout.cluster_by:
         options["parquet.block.size"] = str(CLUSTERED_ROW_GROUP_BYTES)
-    rows.write.mode(mode).options(**options).partitionBy(*layout.partition_by).parquet(location)
+    with default_settings(rows.sparkSession, MANY_FILES_SETTINGS if layout.partition_by else {}):
+        rows.write.mode(mode).options(**options).partitionBy(*layout.partition_by).parquet(location)
 
 
 def _version_file(number: int) -> str:
@@ -106,12 +110,16 @@ class Table:
         """The plain Parquet folder that holds an unpartitioned table now."""
         return f"{self.location}/{self._existing().parts['']}"
 
-    def read(self) -> DataFrame:
-        """The rows of the latest version, read through the table's name."""
+    def register(self) -> str:
+        """Make sure that the catalog shows the latest version, and return the table's name there."""
         version = self._existing()
         if not self._is_registered(version):
             self._register(version)
-        return catalog.read_table(self.spark, self.name)
+        return self.name
+
+    def read(self) -> DataFrame:
+        """The rows of the latest version, read through the table's name."""
+        return catalog.read_table(self.spark, self.register())
 
     def replace(
         self,
@@ -261,3 +269,8 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """The table `name`, whether or not it has been written yet."""
         return Table(self.spark, self.qualified(name), f"{self.root}/{name}")
+
+    def tables(self) -> list[Table]:
+        """Every table that has been written."""
+        firsts = Folder(self.spark, self.root).glob(f"*/_versions/{_version_file(1)}")
+        return [self.table(path.partition("/")[0]) for path in firsts]
