@@ -54,7 +54,8 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def hours_between(earlier: Column, later: Column) -> Column:
     """Wall-clock hours from `earlier` to `later`, with fractions."""
-    return (later - earlier).cast("decimal(18,6)").cast("double") / 3600
+    microseconds = ((later - earlier).cast("decimal(18,6)") * 10**6).cast("long")
+    return microseconds / (3600 * 10**6)
 
 
 def time_bucket(time: Column, width: timedelta) -> Column:

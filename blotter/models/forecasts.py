@@ -49,7 +49,7 @@ def forecast_categories(incidents: DataFrame, year: int = REPORT_YEAR) -> DataFr
         naive, actual = np.split(series.reindex(range(-12, 12), fill_value=0).to_numpy(), 2)
         return pd.DataFrame(zip([key[0]] * 12, target.tolist(), expected, actual, naive))
 
-    return counts.groupBy("category").applyInPandas(forecast, MONTHLY_SCHEMA)
+    return counts.where(F.col("category").isNotNull()).groupBy("category").applyInPandas(forecast, MONTHLY_SCHEMA)
 
 
 def forecast_cells(incidents: DataFrame, year: int = REPORT_YEAR, bounds: Bounds = CITY) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup_join
@@ -18,24 +18,30 @@ EDGES_PER_PIECE = 1_000_000
 Batches = Iterator[pa.RecordBatch]
 
 
-def connected_components(edges: DataFrame, edges_per_piece: int = EDGES_PER_PIECE) -> DataFrame:
+def connected_components(
+    edges: DataFrame, locality: Sequence[str] = (), edges_per_piece: int = EDGES_PER_PIECE
+) -> DataFrame:
     """Label every `node` of the undirected edges (`source`, `target`) with a member of its `component`.
 
-    The graph is contracted until no edge is left. In each pass the edges are spread by endpoint, and
-    every task collapses pieces of about `edges_per_piece` edges into one root per connected part.
-    A node that fell under several roots links them, and these links are the next pass's graph.
-    Roots are picked by a hash that changes with each pass, so even a long chain shrinks by a
-    constant factor every time and the number of passes is logarithmic.
+    The graph is contracted until no edge is left. In each pass, every task collapses pieces of about
+    `edges_per_piece` edges into one root per connected part. A node that fell under several roots
+    links them, and these links are the next pass's graph. Edges are sent to both their ends and roots
+    are picked by a hash that changes with each pass, so even a long chain shrinks by a constant factor
+    every time, and the number of passes is logarithmic.
+
+    `locality` may name columns in which connected edges tend to agree, such as a map tile. The first
+    pass then goes by those, and leaves much less for the others.
     """
     passes = []
+    pieces = _grouped_by(edges, locality) if locality else _grouped_by_ends(edges)
     while True:
-        roots = cut_lineage(_contract(edges, len(passes), edges_per_piece))
-        is_chosen = F.col("root") == F.col("component")
-        passes.append(roots.where(is_chosen).select("node", "component"))
-        edges = roots.where(~is_chosen).select("root", "component").toDF("source", "target")
-        if edges.isEmpty():
+        roots = cut_lineage(_contract(pieces, len(passes), edges_per_piece))
+        component = F.array_min("roots")
+        passes.append(roots.select("node", component.alias("component")))
+        links = roots.where(F.size("roots") > 1).select(component, F.explode(F.array_remove("roots", component)))
+        if links.isEmpty():
             break
-        edges = edges.distinct()
+        pieces = _grouped_by_ends(links.toDF("source", "target").distinct())
 
     labels = passes.pop()
     for earlier in reversed(passes):
@@ -44,24 +50,23 @@ def connected_components(edges: DataFrame, edges_per_piece: int = EDGES_PER_PIEC
     return labels
 
 
+def _grouped_by(edges: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return edges.hint("rebalance", *columns).sortWithinPartitions(*columns)
+
+
+def _grouped_by_ends(edges: DataFrame) -> DataFrame:
+    return _grouped_by(edges.withColumn("end", F.explode(F.array("source", "target"))), ["end"])
+
+
 def _contract(edges: DataFrame, seed: int, edges_per_piece: int) -> DataFrame:
-    """Each node with every `root` that it fell under, and the one of them chosen as its `component`."""
+    """Each `node` with the `roots` that it fell under: one per piece at most, even for a hub."""
     node_type = edges.schema["source"].dataType
-    both_ways = F.array(
-        F.struct(F.col("source").alias("a"), F.col("target").alias("b")),
-        F.struct(F.col("target").alias("a"), F.col("source").alias("b")),
-    )
-    chosen = F.min(F.struct(F.xxhash64(F.lit(seed), "root"), "root")).over(Window.partitionBy("node"))
     return (
-        edges.select(F.inline(both_ways))
-        .hint("rebalance", "a")
-        .sortWithinPartitions("a")
-        .select("a", "b", F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b"))
+        edges.select("source", "target", F.xxhash64(F.lit(seed), "source"), F.xxhash64(F.lit(seed), "target"))
         .toDF("a", "b", "a_rank", "b_rank")
         .mapInArrow(_piece_collapser(edges_per_piece), struct_of(node=node_type, root=node_type))
-        # A node occurs once per piece at most, so even a hub makes a small window.
-        .withColumn("component", chosen["root"])
-        .distinct()
+        .groupBy("node")
+        .agg(F.collect_set("root").alias("roots"))
     )
 
 

@@ -14,9 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.session import shuffle_partitions
+from blotter.session import local_rows, shuffle_partitions
 
-LOOKUP_ROWS_PER_TASK = 200_000
+LOOKUP_ROWS_PER_TASK = 50_000
 PAIR_ROWS_PER_TASK = 2_000
 
 # Only the heaviest keys are spread, which bounds the broadcast. Any other key holds less than
@@ -97,7 +97,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataF
         return None
     most_ways = 4 * shuffle_partitions(spark)
     ways = [(key, min(math.ceil(task_loads), most_ways)) for key, task_loads in heaviest]
-    return F.broadcast(spark.createDataFrame(ways, "_key long, _ways int"))
+    return F.broadcast(local_rows(spark, ways, "_key long, _ways int"))
 
 
 def _salt(

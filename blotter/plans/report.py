@@ -16,7 +16,7 @@ from blotter.operators.counts import daily_counts, monthly_counts
 from blotter.operators.periods import among_months
 from blotter.plans.load import CANDIDATE_LAYOUTS, store_incidents
 from blotter.schemas import INCIDENT, without
-from blotter.session import cut_lineage
+from blotter.session import cut_lineage, local_rows
 from blotter.sources import catalog
 from blotter.sources.inputs import read_parquet
 from blotter.sources.tables import Layout, Table, Warehouse
@@ -84,6 +84,6 @@ def compare_layouts(
         reports.append(report.select(F.lit(name).alias("layout"), "*"))
     log.info("Seconds for the monthly report, by layout: %s", dict(timings))
     warehouse.table("layout_timings").replace(
-        warehouse.spark.createDataFrame(timings, "layout string, report_seconds double")
+        local_rows(warehouse.spark, timings, "layout string, report_seconds double")
     )
     return reduce(DataFrame.unionByName, reports)

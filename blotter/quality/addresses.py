@@ -70,24 +70,48 @@ def _positions(first: Column | int, last: Column | int) -> Column:
 
 
 def _short_candidates(addresses: DataFrame) -> DataFrame:
-    """Pairs (`rank`, `better_rank`) that become equal when each loses at most two characters.
+    """For each `rank`, the best `better_rank` within two edits, by deletion neighborhoods (Bocek et al., 2007).
 
-    Addresses that reach a signature by deleting at the same positions are interchangeable for any
-    match made through it. So only the best of them is offered, however many there are.
+    A signature is what remains after deleting up to two characters, which leave gaps at the places
+    `early` and `late` (0 for none). Two addresses with one signature differ by an edit per gap, where
+    a gap at the same place in both counts once. Addresses with the same signature and gaps are thus
+    interchangeable, and only the best of them is offered, however many there are.
     """
+    early, late = F.col("early"), F.col("late")
 
-    def deleting(text: str, position: str) -> Column:
-        return F.when(F.col(position) == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), position, 1))
+    def deleting(text: str, position: Column) -> Column:
+        return F.when(position == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), position, 1))
 
     variants = (
         addresses.withColumn("late", _positions(0, F.length("street")))
-        .withColumn("shorter", deleting("street", "late"))
-        .withColumn("early", _positions(0, F.greatest(F.col("late") - 1, F.lit(0))))
-        .select("rank", "early", "late", F.xxhash64("block", deleting("shorter", "early")).alias("signature"))
+        .withColumn("shorter", deleting("street", late))
+        .withColumn("early", _positions(0, F.greatest(late - 1, F.lit(0))))
+        .select(
+            F.xxhash64("block", deleting("shorter", early)).alias("signature"),
+            "rank",
+            early,
+            F.when(early > 0, late - 1).otherwise(late).alias("late"),
+        )
+    )
+    # Most signatures belong to one address only, and a sorted merge is the cheapest way to be rid of those.
+    others = variants.select("signature", F.col("rank").alias("other_rank"))
+    shared = cut_lineage(pair_join(variants, others, ["signature"], F.col("rank") != F.col("other_rank"), "left_semi"))
+    offers = shared.groupBy("signature", early, late).agg(F.min("rank"))
+    offers = offers.toDF("signature", "other_early", "other_late", "better_rank")
+    other_early, other_late = F.col("other_early"), F.col("other_late")
+    is_within_two_edits = (
+        F.when((late == 0) | (other_late == 0), True)
+        .when((early == 0) & (other_early == 0), True)
+        .when(early == 0, late.isin(other_early, other_late))
+        .when(other_early == 0, other_late.isin(early, late))
+        .otherwise((early == other_early) & (late == other_late))
+    )
+    return (
+        shared.join(offers.hint("merge"), "signature")
+        .where((F.col("better_rank") < F.col("rank")) & is_within_two_edits)
+        .groupBy("rank")
+        .agg(F.min("better_rank").alias("better_rank"))
     )
-    offers = variants.groupBy("signature", "early", "late").agg(F.min("rank").alias("better_rank"))
-    met = variants.join(offers.hint("shuffle_hash"), "signature")
-    return met.where(F.col("better_rank") < F.col("rank")).select("rank", "better_rank")
 
 
 def _long_candidates(addresses: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Finding incidents of one type that are close in space and time, without pairing up crowds.
 
-Space and time are cut into boxes so small that any two incidents in one box are close. A crowded
-box, the case that would make a join quadratic, thus needs no comparisons at all. Between boxes,
-their summaries are compared first, and single incidents only where that leaves the answer open.
+Space and time are cut into boxes so small that any two events in one box are close. Each box is
+reduced to a summary of fixed size: its extent, and its first and last event. Most questions about
+closeness are settled by summaries alone, always so within a crowded box, which is the case that would
+make a plain join quadratic. Only what they leave open is looked up among a box's other events.
 """
 
 from __future__ import annotations
@@ -18,16 +19,39 @@ from blotter.functions.dates import time_bucket
 from blotter.functions.geo import CITY, METRES_PER_DEGREE, Bounds, distance_metres
 from blotter.schemas import CRIME_TYPE, OFFENSE_TIME
 
+# A tile is a square of boxes. Events and boxes find the boxes around them by a join on the tile.
 BOX = ["box", "crime_type"]
+TILE = ["tile", "crime_type"]
+BOXES_PER_TILE_SIDE = 10
 
 # A side of 0.7 radii keeps a box's diagonal under one radius.
 BOX_SIDE_RADII = 0.7
-BOXES_PER_TILE_SIDE = 12
 
 # Flat distances only rule things out, and this margin keeps them from ruling out too much.
 FLAT_MARGIN = 1.01
 
 
+def event() -> Column:
+    """The row's event as a struct, which sorts by time."""
+    return F.struct("time", "lat", "lon", "crime_id")
+
+
+def summarize_boxes(events: DataFrame) -> DataFrame:
+    """The `summary` of each box. `has_more` says whether it holds more than its first and last event."""
+    summary = F.struct(
+        "box",
+        F.min("lat").alias("south"),
+        F.max("lat").alias("north"),
+        F.min("lon").alias("west"),
+        F.max("lon").alias("east"),
+        F.min(event()).alias("first"),
+        F.max(event()).alias("last"),
+        (F.count("*") > 2).alias("has_more"),
+        (F.min("crime_id") < F.max("crime_id")).alias("is_mixed"),
+    )
+    return events.groupBy(*BOX).agg(summary.alias("summary"))
+
+
 @dataclass(frozen=True)
 class Closeness:
     """What counts as close, and the grid of boxes that follows from it."""
@@ -38,67 +62,58 @@ class Closeness:
 
     def events(self, incidents: DataFrame) -> DataFrame:
         """The incidents that have a case number, a type, a time and a position, each in its `box`."""
-        last_row = math.floor((self.bounds.north - self.bounds.south) / self._box_height)
-        last_col = math.floor((self.bounds.east - self.bounds.west) / self._box_width)
-        period = time_bucket(F.col(OFFENSE_TIME), self.window)
-        box = (period * (last_row + 1) + self._row(F.col("coord1"))) * (last_col + 1) + self._col(F.col("coord2"))
+        box = self._number(self._period(F.col("time")), self._row(F.col("lat")), self._col(F.col("lon")))
         return (
             incidents.dropna(subset=["crime_id", CRIME_TYPE, OFFENSE_TIME])
             .where(self.bounds.holds_incident())
-            .select(box, CRIME_TYPE, "crime_id", "coord1", "coord2", OFFENSE_TIME)
-            .toDF(*BOX, "crime_id", "lat", "lon", "time")
+            .select(CRIME_TYPE, "crime_id", "coord1", "coord2", OFFENSE_TIME)
+            .toDF("crime_type", "crime_id", "lat", "lon", "time")
+            .withColumn("box", box)
         )
 
-    def neighbors(self, boxes: DataFrame, condition: Column) -> DataFrame:
-        """Pair each box's `summary`, as `own`, with that of each `other` box within reach of it.
+    def tile_of(self, an_event: Column) -> Column:
+        """The number of the tile that holds an event."""
+        return self._number(self._period(an_event["time"]), *self._tile_place(an_event))
 
-        The other box is of the same period or the one before, may be the box itself, and must meet
-        `condition`. Boxes meet by tile, and as a tile holds a fixed number of them there is no skew.
-        """
-        summary, own, other = F.col("summary"), F.col("own"), F.col("other")
-        period = time_bucket(summary["first"], self.window)
+    def area_of(self, an_event: Column) -> Column:
+        """The number of the tile that holds an event, regardless of time."""
+        return self._number(F.lit(0), *self._tile_place(an_event))
 
-        def tile(index: Column) -> Column:
-            return F.floor(index / BOXES_PER_TILE_SIDE)
+    def offer_to_tiles(self, boxes: DataFrame) -> DataFrame:
+        """Each box's summary, as `other`, once for every `tile` where a later event could be close to it.
 
-        def tiles(first: Column, last: Column) -> Column:
-            return F.explode(F.sequence(tile(first), tile(last)))
-
-        homes = boxes.select(
-            "crime_type",
-            period.alias("period"),
-            tile(self._row(summary["south"])).alias("tile_row"),
-            tile(self._col(summary["west"])).alias("tile_col"),
-            summary.alias("own"),
-        )
-        rows = self._row(summary["south"] - self._lat_reach), self._row(summary["north"] + self._lat_reach)
-        cols = self._col(summary["west"] - self._lon_reach), self._col(summary["east"] + self._lon_reach)
-        visits = (
-            boxes.withColumn("period", F.explode(F.array(period, period + 1)))
-            .withColumn("tile_row", tiles(*rows))
-            .withColumn("tile_col", tiles(*cols))
-            .select("crime_type", "period", "tile_row", "tile_col", summary.alias("other"))
-        )
-        in_reach = self.may_reach(other, own["south"], own["north"], own["west"], own["east"], own["first"])
+        However crowded a tile is, only a fixed number of boxes can be offered to it.
+        """
+        box = F.col("summary")
+        period = self._period(box["first"]["time"])
+        rows = self._row(box["south"] - self._lat_reach), self._row(box["north"] + self._lat_reach)
+        cols = self._col(box["west"] - self._lon_reach), self._col(box["east"] + self._lon_reach)
         return (
-            homes.hint("shuffle_hash")
-            .join(visits, ["period", "tile_row", "tile_col", "crime_type"])
-            .where(condition & in_reach)
-            .select(own["box"].alias("box"), "crime_type", own, other)
+            boxes.withColumn("period", F.explode(F.array(period, period + 1)))
+            .withColumn("row", F.explode(F.sequence(*map(_tile_index, rows))))
+            .withColumn("col", F.explode(F.sequence(*map(_tile_index, cols))))
+            .withColumn("tile", self._number(F.col("period"), F.col("row"), F.col("col")))
+            .select(*TILE, box.alias("other"))
         )
 
-    def may_reach(
-        self, box: Column, south: Column, north: Column, west: Column, east: Column, time: Column
-    ) -> Column:
-        """False if all of `box` is too far from the rectangle or over a window before `time`."""
+    def are_close(self, earlier: Column, later: Column) -> Column:
+        """Whether two events are within the radius, and `later` is at most a window after `earlier`."""
+        distance = distance_metres(earlier["lat"], earlier["lon"], later["lat"], later["lon"])
+        return (later["time"] <= earlier["time"] + self.window) & (distance <= self.radius_metres)
+
+    def may_reach_event(self, box: Column, later: Column) -> Column:
+        """False if the extent of `box` rules out that `are_close` holds for any of its events and `later`."""
+        return self._may_reach(box, later["lat"], later["lat"], later["lon"], later["lon"], later["time"])
+
+    def may_reach_box(self, box: Column, later: Column) -> Column:
+        """False if `may_reach_event` is false for every event of the box `later`."""
+        extent = [later[side] for side in ("south", "north", "west", "east")]
+        return self._may_reach(box, *extent, later["first"]["time"])
+
+    def _may_reach(self, box: Column, south: Column, north: Column, west: Column, east: Column, time: Column) -> Column:
         up = F.greatest(box["south"] - north, south - box["north"], F.lit(0.0)) / self._lat_reach
         across = F.greatest(box["west"] - east, west - box["east"], F.lit(0.0)) / self._lon_reach
-        return (up * up + across * across <= 1) & (time <= box["last"] + self.window)
-
-    def reaches(self, site: Column, time: Column) -> Column:
-        """Whether `site` is within the radius of the row's position, and within a window before `time`."""
-        distance = distance_metres(F.col("lat"), F.col("lon"), site["lat"], site["lon"])
-        return (time <= site["last"] + self.window) & (distance <= self.radius_metres)
+        return (up * up + across * across <= 1) & (time <= box["last"]["time"] + self.window)
 
     @property
     def _lat_reach(self) -> float:
@@ -117,25 +132,24 @@ class Closeness:
         nearest_equator = max(self.bounds.south, -self.bounds.north, 0)
         return self._box_height / math.cos(math.radians(nearest_equator))
 
+    def _period(self, time: Column) -> Column:
+        return time_bucket(time, self.window)
+
     def _row(self, latitude: Column) -> Column:
         return F.floor((latitude - self.bounds.south) / self._box_height)
 
     def _col(self, longitude: Column) -> Column:
         return F.floor((longitude - self.bounds.west) / self._box_width)
 
+    def _tile_place(self, an_event: Column) -> tuple[Column, Column]:
+        return _tile_index(self._row(an_event["lat"])), _tile_index(self._col(an_event["lon"]))
 
-def summarize_boxes(events: DataFrame) -> DataFrame:
-    """Per box, a `summary` of its extent in space and time and of its case numbers."""
-    summary = F.struct(
-        "box",
-        F.min("lat").alias("south"),
-        F.max("lat").alias("north"),
-        F.min("lon").alias("west"),
-        F.max("lon").alias("east"),
-        F.min("time").alias("first"),
-        F.max("time").alias("last"),
-        F.min("crime_id").alias("least_id"),
-        (F.min("crime_id") < F.max("crime_id")).alias("is_mixed"),
-        F.min_by("crime_id", "time").alias("first_id"),
-    )
-    return events.groupBy(*BOX).agg(summary.alias("summary"))
+    def _number(self, period: Column, row: Column, col: Column) -> Column:
+        """One number for three indexes, rising with the period. It leaves room for a reach beyond the bounds."""
+        rows = math.ceil((self.bounds.north - self.bounds.south + 2 * self._lat_reach) / self._box_height) + 1
+        cols = math.ceil((self.bounds.east - self.bounds.west + 2 * self._lon_reach) / self._box_width) + 1
+        return (period * rows + row) * cols + col
+
+
+def _tile_index(box_index: Column) -> Column:
+    return F.floor(box_index / BOXES_PER_TILE_SIDE)

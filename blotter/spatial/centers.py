@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import CITY, Bounds, map_cell
-from blotter.session import cut_lineage
+from blotter.session import cut_lineage, local_rows
 from blotter.spatial.grid import CELL, located_cases
 
 START_CELLS_PER_DEGREE = 20
@@ -50,7 +50,7 @@ def place_centers(
         for center in moved:
             positions[center.nearest] = (center.latitude, center.longitude)
     placed = [(index + 1, *position, caseloads.get(index, 0)) for index, position in enumerate(positions)]
-    return incidents.sparkSession.createDataFrame(placed, CENTER_SCHEMA)
+    return local_rows(incidents.sparkSession, placed, CENTER_SCHEMA)
 
 
 def _nearest_center(centers: int, longitude_scale: float) -> Column:

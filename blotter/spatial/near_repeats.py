@@ -11,40 +11,39 @@ from blotter.operators.components import connected_components
 from blotter.operators.joins import lookup_join, pair_join
 from blotter.operators.ordering import top_rows_per_group
 from blotter.session import cut_lineage
-from blotter.spatial.boxes import BOX, Closeness, summarize_boxes
+from blotter.spatial.boxes import BOX, TILE, Closeness, event, summarize_boxes
 
 WITHIN_A_WEEK_AND_200_METRES = Closeness()
 
+SITE = [*BOX, "lat", "lon"]
+
 
 def repeat_rates(incidents: DataFrame, closeness: Closeness = WITHIN_A_WEEK_AND_200_METRES) -> DataFrame:
     """Per crime type, the incidents that come strictly after a close one of another case."""
     events = closeness.events(incidents)
     events = cut_lineage(events.groupBy(*events.columns).agg(F.count("*").alias("copies")))
-    own, other, site, time = F.col("own"), F.col("other"), F.col("site"), F.col("time")
-
-    has_other_case = own["is_mixed"] | _holds_other_case(other, own["least_id"])
-    surroundings = cut_lineage(
-        closeness.neighbors(summarize_boxes(events), (other["first"] < own["last"]) & has_other_case)
-        .groupBy(*BOX)
-        .agg(F.first(own).alias("own"), F.collect_list(other).alias("others"))
-    )
-    exposed = lookup_join(events, surroundings, BOX)
-
-    # In a crowded box nearly every event follows the box's first one, which settles it.
-    is_settled = (time > own["first"]) & (F.col("crime_id") != own["first_id"])
-    probes = cut_lineage(
-        exposed.where(~is_settled)
-        .withColumn("other", F.explode("others"))
-        .where((other["first"] < time) & _holds_other_case(other, F.col("crime_id")))
-        .where(_may_reach(closeness, other, time))
-        .withColumn("box", other["box"])
-        .select(*events.columns)
+    other, case, time = F.col("other"), F.col("crime_id"), F.col("time")
+
+    def follows(earlier: Column) -> Column:
+        return (earlier["time"] < time) & (earlier["crime_id"] != case) & closeness.are_close(earlier, event())
+
+    has_other_case = other["is_mixed"] | (other["first"]["crime_id"] != case)
+    tiled = events.withColumn("tile", closeness.tile_of(event())).drop("box")
+    judged = cut_lineage(
+        lookup_join(tiled, closeness.offer_to_tiles(summarize_boxes(events)).hint("merge"), TILE)
+        .where((other["first"]["time"] < time) & closeness.may_reach_event(other, event()) & has_other_case)
+        .groupBy(*tiled.columns)
+        .agg(
+            F.bool_or(follows(other["first"]) | follows(other["last"])).alias("is_repeat"),
+            F.collect_list(F.when(other["has_more"], other["box"])).alias("open_boxes"),
+        )
     )
-    precedes = (site["first"] < time) & (site["crime_id"] != F.col("crime_id")) & closeness.reaches(site, time)
+
+    probes = judged.where("NOT is_repeat").select(*tiled.columns, F.explode("open_boxes").alias("box"))
     witnesses = _witnesses(lookup_join(events, probes.select(*BOX).distinct(), BOX, "left_semi"))
-    confirmed = pair_join(probes, witnesses, BOX, precedes, "left_semi").drop("box").distinct()
+    confirmed = pair_join(probes, witnesses, BOX, follows(F.col("witness")), "left_semi").drop("box").distinct()
 
-    repeats = exposed.where(is_settled).select(*confirmed.columns).unionByName(confirmed)
+    repeats = judged.where("is_repeat").select(*tiled.columns).unionByName(confirmed)
     return (
         events.unionByName(repeats.withColumnRenamed("copies", "repeats"), allowMissingColumns=True)
         .groupBy("crime_type")
@@ -57,52 +56,61 @@ def repeat_series(incidents: DataFrame, closeness: Closeness = WITHIN_A_WEEK_AND
     """Each case that is close to another, with the series that chains of such links make.
 
     A series is named by its smallest case number. Only enough links are made to connect it: from
-    each case to the smallest case of its box, and one between two boxes that hold a close pair.
+    each case to the first case of its box, and one between two boxes that hold a close pair.
     """
     events = closeness.events(incidents.where(is_case_number(F.col("crime_id"))))
     boxes = cut_lineage(summarize_boxes(events))
-    own, other = F.col("own"), F.col("other")
-
-    shared = lookup_join(events, boxes.where("summary.is_mixed"), BOX)
-    within_boxes = shared.select(F.col("crime_id").alias("source"), F.col("summary.least_id").alias("target"))
-
-    sites = cut_lineage(
-        events.groupBy(*BOX, "lat", "lon").agg(F.min("time").alias("first"), F.max("time").alias("last"))
+    within_boxes = lookup_join(events, boxes.where("summary.is_mixed"), BOX).select(event(), "summary.first")
+    links = (
+        within_boxes.toDF("a", "b")
+        .unionByName(_links_between_boxes(events, boxes, closeness))
+        .select("a.crime_id", "b.crime_id", closeness.area_of(F.col("a")))
+        .toDF("source", "target", "area")
+        .where(F.col("source") != F.col("target"))
     )
-    pairs = closeness.neighbors(boxes, (other["box"] < own["box"]) & (other["least_id"] != own["least_id"]))
-    probes = cut_lineage(
-        lookup_join(sites, pairs, BOX)
-        .where(_may_reach(closeness, other, F.col("first")))
-        .select(other["box"], "crime_type", "lat", "lon", "first", own["least_id"], other["least_id"])
-        .toDF(*BOX, "lat", "lon", "time", "source", "target")
-    )
-    targets = sites.select(*BOX, F.struct("lat", "lon", "last").alias("site"))
-    across_boxes = pair_join(probes, targets, BOX, closeness.reaches(F.col("site"), F.col("time")), "left_semi")
-
-    links = within_boxes.unionByName(across_boxes.select("source", "target"))
-    members = cut_lineage(connected_components(links.where(F.col("source") != F.col("target")).distinct()))
+    members = cut_lineage(connected_components(links, locality=["area"]))
     series = members.groupBy("component").agg(F.min("node").alias("series_id"), F.count("*").alias("series_cases"))
     return lookup_join(members, series, ["component"]).select(
         F.col("node").alias("crime_id"), "series_id", "series_cases"
     )
 
 
-def _holds_other_case(box: Column, crime_id: Column) -> Column:
-    return box["is_mixed"] | (box["least_id"] != crime_id)
-
-
-def _may_reach(closeness: Closeness, box: Column, time: Column) -> Column:
-    return closeness.may_reach(box, F.col("lat"), F.col("lat"), F.col("lon"), F.col("lon"), time)
-
-
 def _witnesses(events: DataFrame) -> DataFrame:
-    """Per box and position, the two cases that came first and the two that came last, as `site`.
+    """Per box and position, a `witness` event of the two cases that came first and the two that came last.
 
-    If any case there precedes an event of another case closely enough, one of these four does.
+    If an event follows any event of another case there closely enough, it follows one of these four.
     """
-    position = [*BOX, "lat", "lon"]
-    cases = events.groupBy(*position, "crime_id").agg(F.min("time").alias("first"), F.max("time").alias("last"))
-    earliest = top_rows_per_group(cases, position, 2, [F.asc("first"), F.asc("crime_id")])
-    latest = top_rows_per_group(cases, position, 2, [F.desc("last"), F.asc("crime_id")])
-    site = F.struct("lat", "lon", "crime_id", "first", "last")
-    return earliest.unionByName(latest).select(*BOX, site.alias("site"))
+    cases = events.groupBy(*SITE, "crime_id").agg(F.min("time").alias("first"), F.max("time").alias("last"))
+    earliest = top_rows_per_group(cases, SITE, 2, [F.asc("first"), F.asc("crime_id")])
+    latest = top_rows_per_group(cases, SITE, 2, [F.desc("last"), F.asc("crime_id")])
+    both = earliest.withColumn("time", F.col("first")).unionByName(latest.withColumn("time", F.col("last")))
+    return both.select(*BOX, event().alias("witness"))
+
+
+def _links_between_boxes(events: DataFrame, boxes: DataFrame, closeness: Closeness) -> DataFrame:
+    """The first events, `a` and `b`, of every two boxes that hold a close pair of events."""
+    own, other = F.col("summary"), F.col("other")
+    is_linked = closeness.are_close(other["last"], own["first"])
+    pairs = cut_lineage(
+        boxes.withColumn("tile", closeness.tile_of(own["first"]))
+        .join(closeness.offer_to_tiles(boxes).hint("merge"), TILE)
+        .where((other["box"] < own["box"]) & closeness.may_reach_box(other, own))
+        .select(*BOX, own["first"], other["first"], F.when(~is_linked, other))
+        .toDF(*BOX, "a", "b", "other")
+    )
+
+    open_pairs = pairs.where(other.isNotNull())
+    open_boxes = open_pairs.select(F.explode(F.array("box", other["box"])).alias("box"), "crime_type").distinct()
+    sites = cut_lineage(
+        lookup_join(events, open_boxes, BOX, "left_semi")
+        .groupBy(*SITE)
+        .agg(F.min(event()).alias("first"), F.max(event()).alias("last"))
+    )
+    probes = (
+        lookup_join(sites, open_pairs, BOX)
+        .where(closeness.may_reach_event(other, F.col("first")))
+        .select(other["box"].alias("box"), "crime_type", "first", "a", "b")
+    )
+    is_close = closeness.are_close(F.col("last"), F.col("first"))
+    confirmed = pair_join(probes, sites.select(*BOX, "last"), BOX, is_close, "left_semi").select("a", "b")
+    return pairs.where(other.isNull()).select("a", "b").unionByName(confirmed.distinct())
