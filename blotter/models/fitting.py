@@ -19,6 +19,10 @@ QUARTERLY_DRIFT_SPREAD = 0.025
 SEASON_SPREAD = 0.1
 SINGLE_MONTH_SPREAD = 0.01
 
+# A count above BULK_RATIO * (usual + BULK_MARGIN) is taken for a bulk entry, and forecasts learn only that much.
+BULK_RATIO = 3
+BULK_MARGIN = 5
+
 
 def fit_poisson(
     design: np.ndarray, counts: np.ndarray, offset: np.ndarray | float = 0.0, ridge: np.ndarray | float = 0.0
@@ -58,6 +62,11 @@ def median_polish(table: np.ndarray, sweeps: int) -> tuple[np.ndarray, np.ndarra
     return row_effects, column_effects, residuals
 
 
+def without_bulk(counts: np.ndarray) -> np.ndarray:
+    """`counts`, with those far above their median cut back."""
+    return np.minimum(counts, BULK_RATIO * (np.median(counts) + BULK_MARGIN))
+
+
 def next_twelve_months(past: np.ndarray, counts: np.ndarray, city_season: np.ndarray) -> np.ndarray:
     """The expected counts of months 0 to 11, from the `counts` of the negative months `past`."""
     if not counts.any():
@@ -74,5 +83,5 @@ def next_twelve_months(past: np.ndarray, counts: np.ndarray, city_season: np.nda
     design = np.hstack([columns for columns, _ in terms])
     ridge = np.concatenate([np.full(columns.shape[1], spread**-2) for columns, spread in terms])
     offset = np.log(city_season)[months % 12]
-    coefficients = fit_poisson(design[:-12], counts, offset[:-12], ridge)
+    coefficients = fit_poisson(design[:-12], without_bulk(counts), offset[:-12], ridge)
     return np.exp(offset[-12:] + design[-12:] @ coefficients)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 import numpy as np
@@ -9,11 +10,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import offense_month, offense_year
+from blotter.functions.dates import offense_month
 from blotter.functions.geo import CITY, Bounds, map_cell
 from blotter.functions.numbers import total
-from blotter.models.fitting import next_twelve_months
-from blotter.operators.counts import count_dated_cases, full_years
+from blotter.models.fitting import BULK_MARGIN, BULK_RATIO, next_twelve_months, without_bulk
+from blotter.operators.counts import count_dated_cases
 from blotter.schemas import REPORT_YEAR
 from blotter.session import cut_lineage
 from blotter.spatial.grid import CELL, located_cases
@@ -25,18 +26,15 @@ MONTHLY_SCHEMA = "category string, offense_month date, forecast_count double, ac
 
 
 def forecast_categories(incidents: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
-    """Each category's twelve months of `year`, forecast from the full years before it.
+    """Each category's twelve months of `year`, forecast from the well-recorded years before it.
 
     The model is a Poisson regression around the whole city's seasonal pattern, with a trend, a
     drifting level and a season of the category's own. All three are shrunk towards zero, so a rare
     category follows the city and a common one follows its own history.
     """
-    offense_in = F.year("offense_month")
-    counts = cut_lineage(count_dated_cases(incidents, "category", offense_month()).where(offense_in <= year))
-    past_years = full_years(counts.where(offense_in < year), offense_in)
-    by_month = counts.where(offense_in.isin(past_years)).groupBy(F.month("offense_month"))
-    city_months = dict(by_month.agg(total("incident_count")).collect())
-    city_season = np.array([city_months.get(month, 0) + 1.0 for month in range(1, 13)])
+    counts = cut_lineage(count_dated_cases(incidents, "category", offense_month()))
+    city = _city_history(counts, year)
+    seasons = [(months + 1) / (months + 1).sum() for months in city.values()]
 
     def forecast(key: tuple, observed: pd.DataFrame) -> pd.DataFrame:
         target = np.datetime64(f"{year:04d}-01") + np.arange(12)
@@ -44,8 +42,8 @@ def forecast_categories(incidents: DataFrame, year: int = REPORT_YEAR) -> DataFr
         series = observed["incident_count"].set_axis(since_january)
         if series.index.min() >= 0:
             return pd.DataFrame()
-        past = np.concatenate([12 * (past_year - year) + np.arange(12) for past_year in past_years])
-        expected = next_twelve_months(past, series.reindex(past, fill_value=0).to_numpy(), city_season)
+        past = np.concatenate([12 * (past_year - year) + np.arange(12) for past_year in city])
+        expected = next_twelve_months(past, series.reindex(past, fill_value=0).to_numpy(), np.median(seasons, axis=0))
         naive, actual = np.split(series.reindex(range(-12, 12), fill_value=0).to_numpy(), 2)
         return pd.DataFrame(zip([key[0]] * 12, target.tolist(), expected, actual, naive))
 
@@ -53,24 +51,23 @@ def forecast_categories(incidents: DataFrame, year: int = REPORT_YEAR) -> DataFr
 
 
 def forecast_cells(incidents: DataFrame, year: int = REPORT_YEAR, bounds: Bounds = CITY) -> DataFrame:
-    """Each map cell's count in `year`, forecast from the full years before it.
+    """Each map cell's count in `year`, forecast from the well-recorded years before it.
 
     A cell is expected to keep its share of the city's incidents, averaged over those years with
     fading weights. How fast they fade is chosen by forecasting the last of them from the others.
     """
-    offense_in = F.col("offense_year")
-    counts = count_dated_cases(located_cases(incidents, bounds), *map_cell(), offense_year())
-    counts = cut_lineage(counts.where(offense_in <= year))
-    past_years = full_years(counts.where(offense_in < year), offense_in)
-    city = dict(counts.where(offense_in.isin(past_years)).groupBy(offense_in).agg(total("incident_count")).collect())
+    counts = cut_lineage(count_dated_cases(located_cases(incidents, bounds), *map_cell(), offense_month()))
+    city = {past_year: float(months.sum()) for past_year, months in _city_history(counts, year).items()}
     cells = (
-        counts.groupBy(*CELL)
-        .agg(F.map_from_entries(F.collect_list(F.struct(offense_in, "incident_count"))).alias("history"))
+        counts.groupBy(*CELL, F.year("offense_month").alias("year"))
+        .agg(total("incident_count").alias("incident_count"))
+        .groupBy(*CELL)
+        .agg(F.map_from_entries(F.collect_list(F.struct("year", "incident_count"))).alias("history"))
         .where(F.array_min(F.map_keys("history")) < year)
     )
     decay = YEARLY_DECAYS[0]
-    if len(past_years) > 2:
-        trial = past_years[-1]
+    if len(city) > 2:
+        trial = max(city)
         errors = [total(F.abs(_cell_forecast(city, trial, each) - _count_in(trial))) for each in YEARLY_DECAYS]
         decay = YEARLY_DECAYS[np.argmin(cells.agg(*errors).first())]
     return cells.select(
@@ -81,17 +78,29 @@ def forecast_cells(incidents: DataFrame, year: int = REPORT_YEAR, bounds: Bounds
     )
 
 
+def _city_history(counts: DataFrame, year: int) -> dict[int, np.ndarray]:
+    """The twelve monthly totals of each year before `year` that has at least half the busiest one's."""
+    years = defaultdict(lambda: np.zeros(12))
+    totals = counts.where(F.year("offense_month") < year).groupBy("offense_month").agg(total("incident_count"))
+    for month, count in totals.collect():
+        years[month.year][month.month - 1] = count
+    history = {past_year: without_bulk(years[past_year]) for past_year in sorted(years)}
+    busiest = max((months.sum() for months in history.values()), default=0)
+    return {past_year: months for past_year, months in history.items() if 2 * months.sum() >= busiest}
+
+
 def _count_in(year: int) -> Column:
     return F.coalesce(F.col("history")[year], F.lit(0))
 
 
-def _cell_forecast(city: Mapping[int, int], year: int, decay: float) -> Column:
+def _cell_forecast(city: Mapping[int, float], year: int, decay: float) -> Column:
     """A cell's weighted share of the `city` totals before `year`, applied to the latest of them."""
     earlier = sorted((past for past in city if past < year), reverse=True)
     if not earlier:
         return F.lit(0.0)
     weights = {past: decay**age for age, past in enumerate(earlier)}
     scale = city[earlier[0]] / sum(weight * city[past] for past, weight in weights.items())
-    mean = sum(_count_in(past) * (weight * scale) for past, weight in weights.items())
+    bulk = BULK_RATIO * (_count_in(earlier[0]) + BULK_MARGIN)
+    mean = sum(F.least(_count_in(past), bulk) * (weight * scale) for past, weight in weights.items())
     # Close to the median of a Poisson count with that mean, which has the least absolute error.
     return F.floor(mean + 1 / 3).cast("double")

@@ -73,7 +73,8 @@ def merge_updates(updates: DataFrame, table: Table) -> set[date | None]:
     months = months_of(outdated.unionByName(latest.where(~is_withdrawal()).select(*outdated.columns)))
     if "update_id" not in stored.columns:
         stored = stored.withColumn("update_id", F.lit(None).cast("long"))
-    table.replace_partitions(apply_updates(stored.where(among_months(months)), latest), months, link)
+    rewritten = apply_updates(stored.where(among_months(months)), latest)
+    table.replace_partitions(rewritten, "offense_month", months, link)
     ledger.replace(standing.select("crime_id", *UPDATE_ORDER), note=link)
     return months
 

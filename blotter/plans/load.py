@@ -46,4 +46,4 @@ def backfill_year(raw: DataFrame, table: Table, year: int, rules: CleaningRules
     A month that the download lacks ends up empty. The files of other years are not touched.
     """
     rows = in_year(clean(raw, rules), year).select(*INCIDENT.names, offense_month())
-    table.replace_partitions(rows, [date(year, month, 1) for month in range(1, 13)])
+    table.replace_partitions(rows, "offense_month", [date(year, month, 1) for month in range(1, 13)])

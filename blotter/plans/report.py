@@ -63,7 +63,8 @@ def sync_monthly_report(table: Table, report: Table) -> set[date | None]:
     if counted is None:
         report.replace(monthly_counts(incidents), REPORT_BY_MONTH, note)
     elif months:
-        report.replace_partitions(monthly_counts(incidents.where(among_months(months))), months, note)
+        recounted = monthly_counts(incidents.where(among_months(months)))
+        report.replace_partitions(recounted, "offense_month", months, note)
     return months
 
 

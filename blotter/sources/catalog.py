@@ -82,6 +82,11 @@ def add_partitions(spark: SparkSession, name: str, partitions: Mapping[str, str]
         spark.sql(f"ALTER TABLE {quote_name(name)} ADD IF NOT EXISTS {' '.join(clauses)}")
 
 
+def set_comment(spark: SparkSession, name: str, comment: str) -> None:
+    """Replace the table's comment."""
+    spark.sql(f"COMMENT ON TABLE {quote_name(name)} IS {quote_text(comment)}")
+
+
 def refresh_external_table(spark: SparkSession, name: str) -> None:
     """Make the folders and files that landed since the table was created visible under its name."""
     if any(column.isPartition for column in spark.catalog.listColumns(quote_name(name))):

@@ -20,7 +20,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from blotter.session import default_settings, scratch_folder
+from blotter.session import default_settings, scratch_folder, shuffle_partitions
 from blotter.sources import catalog
 from blotter.sources.files import Folder
 
@@ -30,6 +30,9 @@ CLUSTERED_ROW_GROUP_BYTES = 16 * 1024 * 1024
 # Thin partitions cost by the file and not by the byte, so even a small write should use every core.
 MANY_FILES_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
 
+# Unless this is set, Spark starts one task per partition just to list a table's files.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -57,6 +60,14 @@ class Version:
     parts: dict[str, str]
     note: dict[str, Any]
 
+    def partition_values(self, column: str) -> dict[str, str | None]:
+        """The value of a partition column, as text, in each partition path."""
+        return {part: catalog.partition_values(part)[column] for part in self.parts}
+
+    def only_adds_to(self, earlier: Version) -> bool:
+        """Whether this is the non-empty version `earlier` with, at most, further partitions."""
+        return bool(earlier.parts) and earlier.schema == self.schema and earlier.parts.items() <= self.parts.items()
+
 
 def write_parquet(rows: DataFrame, location: str, layout: Layout = PLAIN, mode: str = "error") -> None:
     """Write `rows` in the given layout.
@@ -139,21 +150,17 @@ class Table:
         self._commit(previous, rows.schema, layout, parts, {**(note or {}), **findings})
 
     def replace_partitions(
-        self, rows: DataFrame, values: Iterable[Any], note: Mapping[str, Any] | None = None
+        self, rows: DataFrame, column: str, values: Iterable[Any], note: Mapping[str, Any] | None = None
     ) -> None:
-        """Replace the rows whose first partition column has one of `values`, even by nothing.
+        """Replace the rows whose partition `column` has one of `values`, even by nothing.
 
         The files of all other partitions stay untouched. `rows` may bring further columns, which
         read as null in the older files.
         """
         previous = self._existing()
-        column = previous.layout.partition_by[0]
         replaced = {None if value is None else str(value) for value in values}
-        kept = {
-            partition: folder
-            for partition, folder in previous.parts.items()
-            if catalog.partition_values(partition)[column] not in replaced
-        }
+        stored = previous.partition_values(column)
+        kept = {part: folder for part, folder in previous.parts.items() if stored[part] not in replaced}
         self._extend(previous, kept, rows, previous.layout, note)
 
     def append(self, rows: DataFrame, layout: Layout, note: Mapping[str, Any] | None = None) -> None:
@@ -215,7 +222,7 @@ class Table:
         version = Version(previous.number + 1 if previous else 1, schema.jsonValue(), layout, parts, note)
         self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
         self._latest = version
-        self._register(version)
+        self._register(version, previous)
 
     def _label(self, version: Version) -> str:
         return f"Version {version.number} of {self.location}"
@@ -224,8 +231,14 @@ class Table:
         name, tables = catalog.quote_name(self.name), self.spark.catalog
         return tables.tableExists(name) and tables.getTable(name).description == self._label(version)
 
-    def _register(self, version: Version) -> None:
+    def _register(self, version: Version, previous: Version | None = None) -> None:
+        """Show `version` in the catalog. An append adds its partitions, anything else replaces the entry."""
         locations = {part: f"{self.location}/{folder}/{part}" for part, folder in version.parts.items()}
+        if previous and version.only_adds_to(previous) and self._is_registered(previous):
+            added = {part: location for part, location in locations.items() if part not in previous.parts}
+            catalog.add_partitions(self.spark, self.name, added)
+            catalog.set_comment(self.spark, self.name, self._label(version))
+            return
         catalog.create_external_table(
             self.spark,
             self.name,
@@ -235,14 +248,6 @@ class Table:
             locations,
             self._label(version),
         )
-        if locations:
-            self._list_files()
-
-    def _list_files(self) -> None:
-        """Fill the session's file cache with a task per core; Spark would start one per partition."""
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            catalog.read_table(self.spark, self.name).isEmpty()
 
 
 class Warehouse:
@@ -252,6 +257,8 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root).uri
         self.database = database
+        if spark.conf.get(LISTING_TASKS, None) is None:
+            spark.conf.set(LISTING_TASKS, max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {catalog.quote_name(database)} "
             f"LOCATION {catalog.quote_text(self.root)}"

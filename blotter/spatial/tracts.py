@@ -15,13 +15,16 @@ from blotter.session import cut_lineage
 # Index squares are half a typical tract wide, or wider if the largest tract would span more than this.
 MOST_SQUARES_ACROSS = 128
 
+# About 64 MB.
+BROADCAST_CORNERS = 2_000_000
+
 
 def tract_rates(incidents: DataFrame, tracts: DataFrame) -> DataFrame:
     """Per tract and year, the incidents and their rate per 1,000 residents.
 
     Every incident counts once: in the smallest-numbered tract that holds it, else under a null tract.
     """
-    points = cut_lineage(count_dated_cases(incidents, "coord1", "coord2", offense_year()))
+    points = count_dated_cases(incidents, "coord1", "coord2", offense_year())
     rate = F.when(F.col("population") > 0, 1000 * F.col("incident_count") / F.col("population"))
     return (
         place_in_tracts(points, tracts)
@@ -32,16 +35,18 @@ def tract_rates(incidents: DataFrame, tracts: DataFrame) -> DataFrame:
     )
 
 
-def place_in_tracts(points: DataFrame, tracts: DataFrame) -> DataFrame:
+def place_in_tracts(points: DataFrame, tracts: DataFrame, broadcast_corners: int = BROADCAST_CORNERS) -> DataFrame:
     """Add `tract_id` to distinct rows with `coord1` and `coord2`.
 
     Tracts are indexed by the grid squares that their bounding boxes touch. A point then finds its
-    few candidates by an equi-join, and only those get the polygon test.
+    few candidates by an equi-join, and only those get the polygon test. The index is broadcast if it
+    cannot hold more than `broadcast_corners` corners, and is otherwise joined with busy squares salted.
     """
     polygons = _bounded_polygons(tracts)
     extent = F.greatest(F.col("north") - F.col("south"), F.col("east") - F.col("west"))
-    wanted_width = F.greatest(F.percentile_approx(extent, 0.5) / 2, F.max(extent) / MOST_SQUARES_ACROSS)
-    width = polygons.agg(wanted_width).first()[0] or 1.0
+    measures = polygons.agg(F.percentile_approx(extent, 0.5), F.max(extent), F.sum(F.size("boundary"))).first()
+    typical, widest, corners = (measure or 0 for measure in measures)
+    width = max(typical / 2, widest / MOST_SQUARES_ACROSS) or 1.0
 
     def square(degrees: str) -> Column:
         return F.rint(F.col(degrees) / width).try_cast("long")
@@ -50,14 +55,15 @@ def place_in_tracts(points: DataFrame, tracts: DataFrame) -> DataFrame:
         "col", F.explode(F.sequence(square("west"), square("east")))
     )
     squared = points.withColumns({"row": square("coord1"), "col": square("coord2")})
+    if corners * (widest / width + 2) ** 2 <= broadcast_corners:
+        candidates = squared.join(F.broadcast(index), ["row", "col"], "left")
+    else:
+        candidates = lookup_join(cut_lineage(squared), index.hint("merge"), ["row", "col"], "left")
+
     latitude, longitude = F.col("coord1"), F.col("coord2")
     in_box = latitude.between(F.col("south"), F.col("north")) & longitude.between(F.col("west"), F.col("east"))
     holder = F.when(in_box & polygon_holds(F.col("boundary"), latitude, longitude), F.col("tract_id"))
-    return (
-        lookup_join(squared, index, ["row", "col"], "left")
-        .groupBy(*points.columns)
-        .agg(F.min(holder).alias("tract_id"))
-    )
+    return candidates.groupBy(*points.columns).agg(F.min(holder).alias("tract_id"))
 
 
 def _bounded_polygons(tracts: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def keep_address_episodes(
         added, superseded = cut_lineage(rejoined.subtract(reachable)), cut_lineage(reachable.subtract(rejoined))
         months = months_of(added.unionByName(superseded), "last_month")
         kept = stored.where(among_months(months, "last_month")).join(superseded, EPISODE_COLUMNS, "left_anti")
-        table.replace_partitions(kept.unionByName(added), months, {BATCH_NO: batch_no})
+        table.replace_partitions(kept.unionByName(added), "last_month", months, {BATCH_NO: batch_no})
 
     run_stream(first_deliveries(located.where(is_known_address(F.col("address")))), table, write, every=every)
 

@@ -108,10 +108,13 @@ def add_counts(table: Table, changes: DataFrame, count: str, batch_no: int) -> N
 
 
 def compact_batches(table: Table) -> None:
-    """Fold the many small partitions of an appended table into few. Stop its stream first.
+    """Fold the batches appended since the last compaction into one. Stop the table's stream first.
 
-    The last batch keeps its number, as the stream may still have to replay it.
+    The folded batch gets a negative number. The latest one is left out, as it may yet be replayed.
     """
     rows, version = table.read(), table.current()
-    folded = F.when(F.col(BATCH_NO) == version.note[BATCH_NO], F.col(BATCH_NO)).otherwise(-1)
-    table.replace(rows.withColumn(BATCH_NO, folded), version.layout, version.note)
+    stored = set(map(int, version.partition_values(BATCH_NO).values()))
+    batches = [batch_no for batch_no in stored if 0 <= batch_no < version.note[BATCH_NO]]
+    if len(batches) > 1:
+        folded = rows.where(F.col(BATCH_NO).between(0, max(batches))).withColumn(BATCH_NO, F.lit(-max(batches)))
+        table.replace_partitions(folded, BATCH_NO, batches)

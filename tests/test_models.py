@@ -121,6 +121,14 @@ def test_forecasts_do_not_look_at_the_year_that_they_forecast(spark, medium_data
     assert_same_rows(forecast(inflated).drop("actual_count"), blind.collect())
 
 
+@pytest.mark.parametrize("forecast", [forecast_categories, forecast_cells])
+def test_forecasts_are_not_misled_by_one_record_entered_in_bulk(spark, medium_data, forecast):
+    bulk = frame(spark, [incident(time="2020-04-01")] * 9000)
+    rows = forecast(read_input(spark, medium_data, "incidents").unionByName(bulk)).collect()
+    error = sum(abs(row.forecast_count - row.actual_count) for row in rows)
+    assert error < sum(abs(row.naive_count - row.actual_count) for row in rows)
+
+
 def test_forecasts_cover_what_has_any_history_and_nothing_else(spark):
     records = [
         *[incident(time="2021-03-05")] * 4,

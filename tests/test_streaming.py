@@ -57,7 +57,7 @@ def stop_once_after_commit(monkeypatch, table):
     """Stop the next job between its commit to `table` and Spark's own record of the batch."""
     register = table._register
 
-    def stop(version):
+    def stop(*versions):
         monkeypatch.setattr(table, "_register", register)
         raise InterruptedError("stopped by the test")
 

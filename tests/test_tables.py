@@ -42,14 +42,14 @@ def test_failed_and_stopped_writes_leave_the_table_as_it_was(spark, table):
 
 def test_replacing_partitions_can_empty_them_and_keeps_all_other_files(spark, table):
     january = {path for path in data_files(table) if str(JANUARY) in path.parent.name}
-    table.replace_partitions(monthly(spark, ("d", MARCH)).withColumn("extra", F.lit(1)), [FEBRUARY, MARCH, None])
+    table.replace_partitions(monthly(spark, ("d", MARCH)).withColumn("extra", F.lit(1)), "month", [FEBRUARY, MARCH, None])
     assert_same_rows(table.read().select("value", "month", "extra"), [("a", JANUARY, None), ("d", MARCH, 1)])
     assert january and january < data_files(table)
 
 
 def test_new_rows_never_hide_stored_ones(spark, table):
     with pytest.raises(ValueError, match="would hide"):
-        table.replace_partitions(monthly(spark, ("d", JANUARY)), [FEBRUARY])
+        table.replace_partitions(monthly(spark, ("d", JANUARY)), "month", [FEBRUARY])
     with pytest.raises(ValueError, match="not partitioned by"):
         table.append(monthly(spark, ("d", MARCH)), Layout(partition_by=("value",)))
 
@@ -65,8 +65,8 @@ def test_of_two_overlapping_writers_the_later_one_fails(spark, warehouse, table)
 
 
 def test_unused_folders_are_exactly_those_without_current_files(spark, table):
-    table.replace_partitions(monthly(spark, ("d", FEBRUARY)), [FEBRUARY])
-    table.replace_partitions(monthly(spark, ("e", FEBRUARY)), [FEBRUARY])
+    table.replace_partitions(monthly(spark, ("d", FEBRUARY)), "month", [FEBRUARY])
+    table.replace_partitions(monthly(spark, ("e", FEBRUARY)), "month", [FEBRUARY])
     unused = {file for folder in table.unused_folders() for file in local_path(folder).rglob("*.parquet")}
     assert len(unused) == 2
     assert unused == set(local_path(table.location).rglob("*.parquet")) - data_files(table)
