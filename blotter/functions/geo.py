@@ -51,13 +51,11 @@ def map_cell(cells_per_degree: int = CELLS_PER_DEGREE) -> list[Column]:
     ]
 
 
-def polygon_holds(corners: Column, latitude: Column, longitude: Column) -> Column:
-    """Even-odd test of a point against a closed flat polygon, given as an array of (lat, lon)."""
-
-    def crosses_ray(corner: Column, index: Column) -> Column:
-        other = corners[(index + 1) % F.size(corners)]
-        straddles = (corner["lat"] > latitude) != (other["lat"] > latitude)
-        rise = F.try_divide(latitude - corner["lat"], other["lat"] - corner["lat"])
-        return straddles & (longitude < corner["lon"] + rise * (other["lon"] - corner["lon"]))
-
-    return F.size(F.filter(corners, crosses_ray)) % 2 == 1
+def lies_due_east(start: Column, end: Column, latitude: Column, longitude: Column) -> Column:
+    """Whether a ray going east from a point crosses the edge between two (lat, lon) corners.
+
+    A corner on the ray counts as south of it, so the two edges that meet there are counted right.
+    """
+    straddles = (start["lat"] > latitude) != (end["lat"] > latitude)
+    rise = F.try_divide(latitude - start["lat"], end["lat"] - start["lat"])
+    return straddles & (longitude < start["lon"] + rise * (end["lon"] - start["lon"]))

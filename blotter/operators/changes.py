@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,6 +77,12 @@ def version_history(updates: DataFrame) -> DataFrame:
     )
 
 
+def versions_as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """The rows of `version_history` that stood at a wall-clock `moment`: at most one per case."""
+    then = F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return history.where((F.col("valid_from") <= then) & (F.col("is_current") | (F.col("valid_to") > then)))
+
+
 def diff_snapshots(old: DataFrame, new: DataFrame, compared: Sequence[str] = CASE_FACTS) -> DataFrame:
     """The cases that were 'added', 'removed' or 'changed' between any two snapshots.
 

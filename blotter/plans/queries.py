@@ -6,11 +6,12 @@ Each runs its job in a scratch warehouse and returns what can then be read back
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.changes import versions_as_of
 from blotter.operators.cleaning import flatten_location
 from blotter.operators.joins import join_with_nulls
 from blotter.operators.periods import in_year
@@ -167,6 +168,11 @@ def incident_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def cases_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2023, 7, 1)) -> DataFrame:
+    """The feed's cases as they stood at a past moment, to reproduce what was published then."""
+    return versions_as_of(incident_version_history(spark, data_dir), moment)
+
+
 def _loaded_table(spark: SparkSession, data_dir: str, layout: Layout = load.BY_MONTH) -> Table:
     table = Warehouse.scratch(spark).table(INCIDENTS)
     load.load_snapshot(input_path(data_dir, "incidents"), table, layout)

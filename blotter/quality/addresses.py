@@ -94,8 +94,8 @@ def _short_candidates(addresses: DataFrame) -> DataFrame:
         )
     )
     # Most signatures belong to one address only, and a sorted merge is the cheapest way to be rid of those.
-    others = variants.select("signature", F.col("rank").alias("other_rank"))
-    shared = cut_lineage(pair_join(variants, others, ["signature"], F.col("rank") != F.col("other_rank"), "left_semi"))
+    others = variants.select("signature", "rank").toDF("other_signature", "other_rank").hint("merge")
+    shared = cut_lineage(variants.join(others, F.expr("signature = other_signature AND rank <> other_rank"), "semi"))
     offers = shared.groupBy("signature", early, late).agg(F.min("rank"))
     offers = offers.toDF("signature", "other_early", "other_late", "better_rank")
     other_early, other_late = F.col("other_early"), F.col("other_late")

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from blotter.functions.dates import offense_month
+from blotter.functions.dates import offense_day, offense_month, offense_year, seconds_between
 from blotter.functions.numbers import commonest, total
 from blotter.functions.text import recode
 from blotter.operators.cleaning import CITY_NAMES
+from blotter.operators.counts import dated_cases
 from blotter.operators.ordering import scan_in_order
-from blotter.schemas import CRIME_TYPE
+from blotter.schemas import CRIME_TYPE, OFFENSE_TIME
 from blotter.session import cut_lineage
 from blotter.sources.pages import choose_pages
 
@@ -115,6 +116,28 @@ def reconcile_counts(incidents: DataFrame) -> DataFrame:
     )
 
 
+def default_times(incidents: DataFrame) -> DataFrame:
+    """Per year and category, how many offense times look like a stand-in for an unknown time.
+
+    Such times heap up at midnight, at noon, on whole hours and on the first of the month, and show
+    as false peaks in any profile by hour or day. `midnight_ratio` is the count at exactly midnight
+    over the mean of the other 23 whole hours, so that ordinary rounding gives about 1.
+    """
+    seconds = seconds_between(offense_day().cast("timestamp_ntz"), F.col(OFFENSE_TIME))
+    return (
+        dated_cases(incidents)
+        .groupBy(offense_year(), "category")
+        .agg(
+            F.count("*").alias("incident_count"),
+            F.count_if(seconds % 3600 == 0).alias("on_the_hour"),
+            F.count_if(seconds == 12 * 3600).alias("at_noon"),
+            F.count_if(seconds == 0).alias("at_midnight"),
+            F.count_if((seconds == 0) & (offense_day() == offense_month())).alias("at_month_start"),
+        )
+        .withColumn("midnight_ratio", F.expr("try_divide(23 * at_midnight, on_the_hour - at_midnight)"))
+    )
+
+
 def _profile_column(rows: DataFrame, field: StructField) -> DataFrame:
     column = rows[rows.columns.index(field.name)]
     is_comparable = "map<" not in field.dataType.simpleString()

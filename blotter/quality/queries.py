@@ -36,6 +36,11 @@ def count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_counts(read_input(spark, data_dir, "incidents"))
 
 
+def default_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many offense times of each year and category are stand-ins, such as midnight."""
+    return audits.default_times(read_input(spark, data_dir, "incidents"))
+
+
 def dedupe_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot rewritten without exact repeats, each row with its number of copies."""
     snapshot = Warehouse.scratch(spark).table("deduplicated_snapshot")

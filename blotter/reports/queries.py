@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.counts import daily_counts, heaviest_days, monthly_counts
-from blotter.reports import dashboard, estimates, indicators, patterns, trends
+from blotter.plans.report import INCIDENT_VIEW, offer_view
+from blotter.reports import dashboard, estimates, indicators, patterns, revisions, trends
 from blotter.schemas import REPORT_YEAR
 from blotter.session import cut_lineage
 from blotter.sources.inputs import read_input
@@ -42,6 +43,16 @@ def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.drill_down(cut_lineage(_monthly_report(spark, data_dir)))
 
 
+def sql_over_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's incidents and cases, asked in Spark SQL of the view that the report jobs offer."""
+    offer_view(read_input(spark, data_dir, "incidents"))
+    return spark.sql(
+        f"""SELECT offense_day, count(crime_id) AS incident_count, count(DISTINCT crime_id) AS case_count
+            FROM {INCIDENT_VIEW}
+            GROUP BY 1"""
+    )
+
+
 def top_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty heaviest combinations of crime type and day."""
     return heaviest_days(daily_counts(read_input(spark, data_dir, "incidents")))
@@ -84,7 +95,17 @@ def daily_rolling_and_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month's count fills up with late records, to judge when it is final."""
-    return trends.lag_triangle(read_input(spark, data_dir, "incident_updates"))
+    return revisions.lag_triangle(read_input(spark, data_dir, "incident_updates"))
+
+
+def nowcast_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the recent months' counts will be once their late records have arrived."""
+    return revisions.nowcast_months(read_input(spark, data_dir, "incident_updates"))
+
+
+def category_correction_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many new cases of each category kept it, were moved to another or were withdrawn."""
+    return revisions.category_flows(read_input(spark, data_dir, "incident_updates"))
 
 
 def incidents_per_officer(spark: SparkSession, data_dir: str) -> DataFrame:

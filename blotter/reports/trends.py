@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import SUMMER_MONTHS, month_index, offense_day, offense_month, offense_year
+from blotter.functions.dates import SUMMER_MONTHS, offense_day, offense_month, offense_year
 from blotter.functions.numbers import commonest, total
 from blotter.functions.text import ascii_lower
-from blotter.operators.changes import is_addition
-from blotter.operators.counts import count_dated_cases, dated_cases
+from blotter.operators.counts import count_dated_cases
 from blotter.schemas import CRIME_TYPE, OFFENSE_TIME
 from blotter.session import cut_lineage
 
@@ -169,20 +168,5 @@ def daily_spikes(incidents: DataFrame) -> DataFrame:
     )
 
 
-def lag_triangle(updates: DataFrame) -> DataFrame:
-    """How each offense month's count filled up, by the number of months that its additions came late."""
-    months_late = month_index(F.col("published_at")) - month_index(F.col(OFFENSE_TIME))
-    month = Window.partitionBy("offense_month")
-    return (
-        dated_cases(updates.where(is_addition()))
-        .select("update_id", offense_month(), months_late.alias("months_late"))
-        .distinct()
-        .groupBy("offense_month", "months_late")
-        .agg(F.count("*").alias("added_count"))
-        .withColumn("known_count", F.sum("added_count").over(month.orderBy("months_late")))
-        .withColumn("known_share", F.col("known_count") / F.sum("added_count").over(month))
-    )
-
-
 def _month_no() -> Column:
     return F.month(offense_day()).alias("month_no")

@@ -41,11 +41,14 @@ def place_centers(
     cells = points.groupBy(*map_cell(START_CELLS_PER_DEGREE)).agg(*mean_point)
     fullest = cells.orderBy(F.desc("incident_count"), *CELL).take(centers)
     positions = [(cell.latitude, cell.longitude) for cell in fullest]
-    caseloads = {}
-    nearest = _nearest_center(len(positions), longitude_scale)
-    for _ in range(iterations if positions else 0):
-        current = F.from_json(F.lit(json.dumps(positions)), "array<array<double>>")
-        moved = points.withColumn("centers", current).groupBy(nearest).agg(*mean_point).collect()
+    if not positions:
+        return local_rows(incidents.sparkSession, [], CENTER_SCHEMA)
+    nearest, caseloads = _nearest_center(len(positions), longitude_scale), {}
+    for _ in range(iterations):
+        # As a generated value instead of as literals, so that all iterations share one compiled plan.
+        current = F.explode(F.from_json(F.lit(json.dumps([positions])), "array<array<array<double>>>"))
+        assigned = points.withColumn("centers", current).select(*points.columns, nearest)
+        moved = assigned.groupBy("nearest").agg(*mean_point).collect()
         caseloads = {center.nearest: center.incident_count for center in moved}
         for center in moved:
             positions[center.nearest] = (center.latitude, center.longitude)

@@ -6,17 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import offense_year
-from blotter.functions.geo import polygon_holds
+from blotter.functions.geo import lies_due_east
 from blotter.functions.numbers import is_finite
 from blotter.operators.counts import count_dated_cases
 from blotter.operators.joins import lookup_join
 from blotter.session import cut_lineage
 
-# Index squares are half a typical tract wide, or wider if the largest tract would span more than this.
+# A typical tract is this many index squares across, unless the largest would then exceed the second number.
+TYPICAL_SQUARES_ACROSS = 4
 MOST_SQUARES_ACROSS = 128
 
-# About 64 MB.
-BROADCAST_CORNERS = 2_000_000
+# About 80 MB of index.
+BROADCAST_INDEX_ROWS = 1_000_000
+
+SQUARE = ["row", "col"]
 
 
 def tract_rates(incidents: DataFrame, tracts: DataFrame) -> DataFrame:
@@ -24,10 +27,9 @@ def tract_rates(incidents: DataFrame, tracts: DataFrame) -> DataFrame:
 
     Every incident counts once: in the smallest-numbered tract that holds it, else under a null tract.
     """
-    points = count_dated_cases(incidents, "coord1", "coord2", offense_year())
     rate = F.when(F.col("population") > 0, 1000 * F.col("incident_count") / F.col("population"))
     return (
-        place_in_tracts(points, tracts)
+        place_in_tracts(count_dated_cases(incidents, "coord1", "coord2", offense_year()), tracts)
         .groupBy("tract_id", "offense_year")
         .agg(F.sum("incident_count").alias("incident_count"))
         .join(tracts, "tract_id", "left")
@@ -35,45 +37,48 @@ def tract_rates(incidents: DataFrame, tracts: DataFrame) -> DataFrame:
     )
 
 
-def place_in_tracts(points: DataFrame, tracts: DataFrame, broadcast_corners: int = BROADCAST_CORNERS) -> DataFrame:
+def place_in_tracts(points: DataFrame, tracts: DataFrame, broadcast_rows: int = BROADCAST_INDEX_ROWS) -> DataFrame:
     """Add `tract_id` to distinct rows with `coord1` and `coord2`.
 
-    Tracts are indexed by the grid squares that their bounding boxes touch. A point then finds its
-    few candidates by an equi-join, and only those get the polygon test. The index is broadcast if it
-    cannot hold more than `broadcast_corners` corners, and is otherwise joined with busy squares salted.
+    A tract holds a point if an odd number of its edges lie due east of it. Each edge is indexed by
+    the grid squares at its latitudes across its tract, so a point finds the few edges that matter by
+    an equi-join, however intricate the boundaries are. The index is broadcast if it cannot exceed
+    `broadcast_rows`, and is otherwise joined with the busy squares salted.
     """
-    polygons = _bounded_polygons(tracts)
-    extent = F.greatest(F.col("north") - F.col("south"), F.col("east") - F.col("west"))
-    measures = polygons.agg(F.percentile_approx(extent, 0.5), F.max(extent), F.sum(F.size("boundary"))).first()
-    typical, widest, corners = (measure or 0 for measure in measures)
-    width = max(typical / 2, widest / MOST_SQUARES_ACROSS) or 1.0
+    edges = _edges(tracts)
+    measures = edges.agg(F.percentile_approx("extent", 0.5), F.max("extent"), F.count("*")).first()
+    typical, widest, edge_count = (measure or 0 for measure in measures)
+    width = max(typical / TYPICAL_SQUARES_ACROSS, widest / MOST_SQUARES_ACROSS) or 1.0
 
     def square(degrees: str) -> Column:
         return F.rint(F.col(degrees) / width).try_cast("long")
 
-    index = polygons.withColumn("row", F.explode(F.sequence(square("south"), square("north")))).withColumn(
-        "col", F.explode(F.sequence(square("west"), square("east")))
-    )
+    index = edges.withColumn("row", F.explode(F.sequence(square("start.lat"), square("end.lat"))))
+    index = index.withColumn("col", F.explode(F.sequence(square("west"), square("east"))))
     squared = points.withColumns({"row": square("coord1"), "col": square("coord2")})
-    if corners * (widest / width + 2) ** 2 <= broadcast_corners:
-        candidates = squared.join(F.broadcast(index), ["row", "col"], "left")
+    if edge_count * (widest / width + 2) ** 2 <= broadcast_rows:
+        nearby = squared.join(F.broadcast(index), SQUARE, "left")
     else:
-        candidates = lookup_join(cut_lineage(squared), index.hint("merge"), ["row", "col"], "left")
-
-    latitude, longitude = F.col("coord1"), F.col("coord2")
-    in_box = latitude.between(F.col("south"), F.col("north")) & longitude.between(F.col("west"), F.col("east"))
-    holder = F.when(in_box & polygon_holds(F.col("boundary"), latitude, longitude), F.col("tract_id"))
-    return candidates.groupBy(*points.columns).agg(F.min(holder).alias("tract_id"))
-
-
-def _bounded_polygons(tracts: DataFrame) -> DataFrame:
-    """The tracts whose boundary is a polygon, with their bounding boxes."""
-    is_sound = F.forall("boundary", lambda corner: is_finite(corner["lat"]) & is_finite(corner["lon"]))
-    return tracts.where((F.size("boundary") >= 3) & is_sound).select(
-        "tract_id",
-        "boundary",
-        F.array_min("boundary.lat").alias("south"),
-        F.array_max("boundary.lat").alias("north"),
-        F.array_min("boundary.lon").alias("west"),
-        F.array_max("boundary.lon").alias("east"),
+        nearby = lookup_join(cut_lineage(squared), index.hint("merge"), SQUARE, "left")
+
+    is_crossed = lies_due_east(F.col("start"), F.col("end"), F.col("coord1"), F.col("coord2"))
+    return (
+        nearby.groupBy(*points.columns, F.when(is_crossed, F.col("tract_id")).alias("tract_id"))
+        .agg(F.count("*").alias("crossings"))
+        .groupBy(*points.columns)
+        .agg(F.min(F.when(F.col("crossings") % 2 == 1, F.col("tract_id"))).alias("tract_id"))
+    )
+
+
+def _edges(tracts: DataFrame) -> DataFrame:
+    """The edges, from `start` to `end`, of the tracts whose boundary is a polygon, with the tract's extent."""
+    corners = F.col("boundary")
+    is_sound = F.forall(corners, lambda corner: is_finite(corner["lat"]) & is_finite(corner["lon"]))
+    west, east = F.array_min(corners["lon"]), F.array_max(corners["lon"])
+    height = F.array_max(corners["lat"]) - F.array_min(corners["lat"])
+    next_corners = F.array_append(F.slice(corners, 2, F.size(corners)), corners[0])
+    return (
+        tracts.where((F.size(corners) >= 3) & is_sound)
+        .withColumns({"west": west, "east": east, "extent": F.greatest(east - west, height)})
+        .select("tract_id", "west", "east", "extent", F.inline(F.arrays_zip(corners, next_corners)).alias("start", "end"))
     )

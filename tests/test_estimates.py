@@ -2,14 +2,16 @@
 
 import math
 from collections import defaultdict
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.reports import estimates, queries
+from blotter.reports import estimates, queries, revisions
+from blotter.schemas import UPDATE
 from blotter.session import default_settings
 from blotter.sources.inputs import read_input
-from tests.support import assert_same_rows, on_data, select
+from tests.support import assert_same_rows, at, frame, on_data, select, update
 
 
 @on_data("large", "awkward", "empty")
@@ -106,3 +108,19 @@ def test_a_stratified_sample_is_full_fair_and_independent_of_row_order(spark, da
     assert sum(map(sum, drawn.values())) / len(sample) == pytest.approx(0.5, abs=0.04)
     reordered = read_input(spark, data, "incidents").repartition(5).sortWithinPartitions(F.desc("crime_id"))
     assert_same_rows(estimates.stratified_cases(reordered), sample)
+
+
+def test_a_nowcast_recovers_a_steady_flow_exactly(spark):
+    start, delays = at("2023-04-01"), [0, 0, 3, 20]
+    offenses = [(start + timedelta(day), delay) for day in range(61) for delay in delays]
+    added = [update(no, "add", "C", time + timedelta(delay), time=time) for no, (time, delay) in enumerate(offenses)]
+    odd = [added[0], update(-1, "add", None), update(-2, "add", "C", time=None), update(-3, "add", "C", time="1999-01-01")]
+    nowcast = revisions.nowcast_months(frame(spark, added + odd, UPDATE), as_of=date(2023, 5, 31))
+    assert_same_rows(nowcast, [(date(2023, 4, 1), 120, 120.0, 1.0), (date(2023, 5, 1), 101, 124.0, 101 / 124)])
+
+
+def test_a_nowcast_foresees_most_of_the_records_that_came_later(spark, large_data):
+    updates, month = read_input(spark, large_data, "incident_updates"), "offense_month = '2023-06-01'"
+    nowcast = revisions.nowcast_months(updates, as_of=date(2023, 6, 30)).where(month).first()
+    final = revisions.lag_triangle(updates).where(month).agg(F.sum("added_count")).first()[0]
+    assert abs(nowcast.expected_count - final) < 0.25 * (final - nowcast.known_count)

@@ -96,7 +96,7 @@ def test_hot_cells_that_touch_at_corners_form_one_region(spark):
 def test_tracts_too_large_to_broadcast_give_the_same_places(spark, awkward_data):
     points = read_input(spark, awkward_data, "incidents").select("coord1", "coord2").distinct()
     tracts = read_input(spark, awkward_data, "census_tracts")
-    shuffled = place_in_tracts(points, tracts, broadcast_corners=0)
+    shuffled = place_in_tracts(points, tracts, broadcast_rows=0)
     assert "Broadcast" not in physical_plan(shuffled)
     assert_same_rows(shuffled, place_in_tracts(points, tracts).collect())
 
