@@ -21,7 +21,7 @@ from blotter.sources.lines import read_line_files
 from blotter.sources.pages import first_records
 from blotter.sources.tables import Warehouse
 from blotter.streaming import counts, episodes, logs
-from blotter.streaming.runner import compact_batches, read_arrivals
+from blotter.streaming.runner import compact_batches, read_arrivals, read_line_arrivals
 
 log = logging.getLogger(__name__)
 
@@ -36,9 +36,9 @@ FIGURES = {
     "drill-down": dashboard.drill_down,
 }
 
-# Each streaming job, with the schema of the files that it reads.
+# Each streaming job, with the schema of the Parquet files that it reads, or None for JSON-lines files.
 STREAMS = {
-    "ingest-lines": (logs.ingest_lines, schemas.LINE),
+    "ingest-lines": (logs.ingest_lines, None),
     "monthly-report": (counts.keep_monthly_report, schemas.INCIDENT),
     "update-log": (logs.log_updates, schemas.UPDATE),
     "current-counts": (counts.keep_current_counts, schemas.UPDATE),
@@ -71,7 +71,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Replace the cleaned snapshot."""
     snapshot, rules = _warehouse(spark, args).table(SNAPSHOT), _rules(args)
     if args.lines:
-        ingest.ingest_lines(read_line_files(spark, args.lines), snapshot, rules, args.strict)
+        ingest.ingest_lines(read_line_files(spark.read, args.lines), snapshot, rules, args.strict)
     elif args.records:
         publish = ingest.publish_if_valid if args.strict else ingest.ingest_records
         publish(read_parquet(spark, args.records, schemas.RAW_INCIDENT), snapshot, rules)
@@ -132,11 +132,12 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table current from arriving Parquet files."""
+    """Keep a table current from arriving files."""
     warehouse = _warehouse(spark, args)
     job, schema = STREAMS[args.job]
     extra = {"history": warehouse.table(INCIDENTS).read()} if job is counts.keep_volume_alerts else {}
-    job(read_arrivals(spark, args.input, schema), warehouse.table(args.table), every=args.every, **extra)
+    arrivals = read_arrivals(spark, args.input, schema) if schema else read_line_arrivals(spark, args.input)
+    job(arrivals, warehouse.table(args.table), every=args.every, **extra)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:

@@ -30,7 +30,8 @@ def predict_categories(incidents: DataFrame, first_test_year: int = REPORT_YEAR)
         .count()
         .withColumn("wording", ascii_lower(F.trim(CRIME_TYPE)))
     )
-    training = counts.where(~is_test & category.isNotNull()).groupBy("wording", category).agg(total(rows).alias("count"))
+    labeled = counts.where(~is_test & category.isNotNull())
+    training = labeled.groupBy("wording", category).agg(total(rows).alias("count"))
     seen = cut_lineage(training.groupBy("wording").agg(commonest(category, rows).alias("learned")))
     unseen = counts.select("wording").distinct().join(seen, "wording", "left_anti")
     overall = training.groupBy(category).agg(total(rows).alias("count")).agg(commonest(category, rows))

@@ -13,10 +13,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from blotter.session import local_rows, shuffle_partitions
+from blotter.functions.numbers import total
+from blotter.session import cut_lineage, local_rows, shuffle_partitions
 
-LOOKUP_ROWS_PER_TASK = 50_000
+BROADCAST_BYTES = 64 * 1024 * 1024
+ROWS_PER_TASK = 50_000
 PAIR_ROWS_PER_TASK = 2_000
 
 # Only the heaviest keys are spread, which bounds the broadcast. Any other key holds less than
@@ -26,22 +29,34 @@ PROBES_PER_TASK_LOAD = 100
 
 
 def lookup_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_task: int = LOOKUP_ROWS_PER_TASK,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Join many left rows per key to a few right rows per key.
+    """Join many left rows per key to a few right rows per key. `how` is inner, left, left_semi or left_anti.
 
-    `how` is inner, left, left_semi or left_anti. The keys of `left` are read twice, so cut its
-    lineage first if it is costly.
+    `right` is computed and measured first. Up to `broadcast_bytes` it is broadcast, unless the session
+    has turned broadcasts off, and `left` is not shuffled at all. Beyond that this is a `salted_join`.
+    """
+    if how in ("left_semi", "left_anti"):
+        right = right.select(*keys)
+    right = cut_lineage(right)
+    may_broadcast = not left.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if may_broadcast and right.agg(total(_row_bytes(right))).first()[0] <= broadcast_bytes:
+        return left.join(F.broadcast(right), list(keys), how)
+    return salted_join(left, right, keys, how)
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """A `lookup_join` for a right side that is known to be large.
+
+    The keys of `left` are read twice, so cut its lineage first if it is costly.
     """
     hot = _hot_keys(left, keys, rows_per_task)
     if hot is None:
-        return left.join(right, list(keys), how)
+        return left.join(right.hint("merge"), list(keys), how)
     left, right = _salt(left, right, keys, hot)
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def pair_join(
@@ -80,6 +95,19 @@ def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*right_keys.values())
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    """A generous estimate of the memory that a row takes in a broadcast hash table."""
+
+    def size(value: Column, data_type: DataType) -> Column | int:
+        if isinstance(data_type, StructType):
+            return 16 + sum(size(value[field.name], field.dataType) for field in data_type)
+        if isinstance(data_type, (StringType, BinaryType, ArrayType, MapType)):
+            return 16 + F.coalesce(F.octet_length(value.cast("string")), F.lit(0))
+        return 8
+
+    return F.lit(48 + sum(size(F.col(field.name), field.dataType) for field in rows.schema))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame | None:
     """The hashes of the keys too heavy for one task, each with the number of tasks that it needs."""
     spark = rows.sparkSession

@@ -21,7 +21,8 @@ from blotter.operators.joins import lookup_join
 from blotter.operators.periods import among_months, months_of
 from blotter.schemas import INCIDENT
 from blotter.session import cut_lineage
-from blotter.sources.tables import Layout, Table
+from blotter.sources.layouts import Layout
+from blotter.sources.tables import Table
 
 BY_MONTH_AND_RUN = Layout(partition_by=("offense_month", "run_no"), cluster_by=("category",))
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from blotter.operators.cleaning import DEFAULT_RULES, CleaningRules, clean, validate
 from blotter.schemas import INCIDENT
 from blotter.session import cut_lineage
-from blotter.sources.lines import line_records, quarantine_lines
+from blotter.sources.layouts import Layout
+from blotter.sources.lines import line_records, quarantine_lines, without_blanks
 from blotter.sources.pages import choose_pages, unpack_pages
-from blotter.sources.tables import Layout, Table
+from blotter.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +68,7 @@ def ingest_lines(
 ) -> dict[str, Any]:
     """Like `ingest_pages`, for JSON lines. Corrupt lines go to the snapshot's quarantine."""
     quarantine = snapshot.companion("quarantine")
-    quarantine_lines(lines, quarantine)
+    quarantine_lines(without_blanks(lines), quarantine)
     corrupt = quarantine.read().count()
     if strict and corrupt:
         raise RejectedBatch(f"{snapshot.name} was not replaced: {corrupt} lines are corrupt")

@@ -11,7 +11,8 @@ from blotter.operators.cleaning import DEFAULT_RULES, CleaningRules, clean
 from blotter.operators.periods import in_year
 from blotter.schemas import INCIDENT
 from blotter.sources import catalog
-from blotter.sources.tables import PLAIN, Layout, Table
+from blotter.sources.layouts import PLAIN, Layout
+from blotter.sources.tables import Table
 
 BY_MONTH = Layout(partition_by=("offense_month",), cluster_by=("category",))
 BY_DAY = Layout(partition_by=("offense_day",), cluster_by=("category",))

@@ -21,7 +21,8 @@ from blotter.schemas import CRIME_TYPE, INCIDENT, OFFENSE_TIME, REPORT_YEAR
 from blotter.session import cut_lineage
 from blotter.sources import catalog
 from blotter.sources.inputs import input_path, read_input
-from blotter.sources.tables import Layout, Table, Warehouse
+from blotter.sources.layouts import Layout
+from blotter.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -19,7 +19,8 @@ from blotter.schemas import INCIDENT, without
 from blotter.session import cut_lineage, local_rows
 from blotter.sources import catalog
 from blotter.sources.inputs import read_parquet
-from blotter.sources.tables import Layout, Table, Warehouse
+from blotter.sources.layouts import Layout
+from blotter.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -56,7 +56,7 @@ def cooccurrence_rules(incidents: DataFrame, min_shared_cases: int = 2) -> DataF
     )
 
     mixed = members.where(~in_widest).join(cases.where(F.col("types") > 1), "crime_id", "left_semi")
-    mixed = lookup_join(cut_lineage(mixed), types, ["crime_type"], "left_semi")
+    mixed = cut_lineage(lookup_join(mixed, types, ["crime_type"], "left_semi"))
     others = mixed.withColumnRenamed("crime_type", "other_type")
     pairs = pair_join(mixed, others, ["crime_id"], F.col("crime_type") != F.col("other_type"))
 

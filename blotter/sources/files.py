@@ -27,6 +27,10 @@ class Folder:
         found = self._files.globStatus(self._path_type(f"{escape_glob(self.uri)}/{pattern}"))
         return sorted(status.getPath().toString().removeprefix(f"{self.uri}/") for status in found or ())
 
+    def is_file(self) -> bool:
+        """Whether the location turns out to name a single file."""
+        return self._files.isFile(self._path_type(self.uri))
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists here."""
         return self._files.exists(self._path_type(f"{self.uri}/{name}"))

@@ -4,37 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from blotter.functions.json_text import parse_record
 from blotter.schemas import SOURCE_FIELDS
 from blotter.sources.tables import Table
 
 
-def read_line_files(spark: SparkSession, location: str) -> DataFrame:
-    """The lines of plain JSON-lines files, as `file_name` and `payload`."""
-    return spark.read.text(location).select("_metadata.file_name", F.col("value").alias("payload"))
+def read_line_files(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+    """The lines of plain JSON-lines files, as `file_name` and `payload`; a stream if `reader` is one."""
+    return reader.text(location).select("_metadata.file_name", F.col("value").alias("payload"))
+
+
+def without_blanks(lines: DataFrame) -> DataFrame:
+    """The lines whose `payload` holds more than white space."""
+    return lines.where(F.col("payload").rlike(r"\S"))
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
-    """Add `is_corrupt` and the record's `fields` to each line whose `payload` is not blank.
+    """Add `is_corrupt` and the record's `fields` to each line.
 
-    A line is corrupt, and its fields are null, unless it is exactly one complete JSON object.
+    A line is corrupt, and its fields are null, unless its `payload` is exactly one complete JSON object.
     """
-    filled = lines.where(F.col("payload").rlike(r"\S"))
-    parsed = filled.withColumn("record", parse_record(F.col("payload"), fields))
+    parsed = lines.withColumn("record", parse_record(F.col("payload"), fields))
     return parsed.select(*lines.columns, F.col("record").isNull().alias("is_corrupt"), "record.*")
 
 
-def corrupt_lines(lines: DataFrame) -> DataFrame:
-    """The corrupt lines with their text, for a quarantine. No field is extracted to find them."""
-    return parse_lines(lines, fields=()).where("is_corrupt").drop("is_corrupt")
-
-
 def quarantine_lines(lines: DataFrame, quarantine: Table) -> None:
-    """Replace the quarantine with the corrupt ones of `lines`."""
-    quarantine.replace(corrupt_lines(lines).hint("rebalance"))
+    """Replace the quarantine with the corrupt ones of `lines`. No field is extracted to find them."""
+    corrupt = parse_lines(lines, fields=()).where("is_corrupt").drop("is_corrupt")
+    quarantine.replace(corrupt.hint("rebalance"))
 
 
 def line_records(lines: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:

@@ -13,39 +13,22 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from blotter.session import default_settings, scratch_folder, shuffle_partitions
+from blotter.session import scratch_folder, shuffle_partitions
 from blotter.sources import catalog
 from blotter.sources.files import Folder
-
-# Row groups well below the size of a file let a scan skip the clusters that it does not need.
-CLUSTERED_ROW_GROUP_BYTES = 16 * 1024 * 1024
-
-# Thin partitions cost by the file and not by the byte, so even a small write should use every core.
-MANY_FILES_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
+from blotter.sources.layouts import PLAIN, Layout, write_parquet
 
 # Unless this is set, Spark starts one task per partition just to list a table's files.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How rows are arranged: a folder per value of `partition_by`, files sorted by `cluster_by`."""
-
-    partition_by: Sequence[str] = ()
-    cluster_by: Sequence[str] = ()
-    compression: str = "snappy"
-
-
-PLAIN = Layout()
-
-
 @dataclass(frozen=True)
 class Version:
     """One committed state of a table.
@@ -69,23 +52,6 @@ class Version:
         return bool(earlier.parts) and earlier.schema == self.schema and earlier.parts.items() <= self.parts.items()
 
 
-def write_parquet(rows: DataFrame, location: str, layout: Layout = PLAIN, mode: str = "error") -> None:
-    """Write `rows` in the given layout.
-
-    The rebalance gives a small partition one file and splits a large one over many tasks, so a
-    month or category that holds a third of the rows does not hold up the write.
-    """
-    options = {"compression": layout.compression}
-    if layout.partition_by or layout.cluster_by:
-        rows = rows.hint("rebalance", *(layout.partition_by or layout.cluster_by))
-        # The writer sorts by partition again, and loses the clustering, unless that order leads.
-        rows = rows.sortWithinPartitions(*layout.partition_by, *layout.cluster_by)
-    if layout.cluster_by:
-        options["parquet.block.size"] = str(CLUSTERED_ROW_GROUP_BYTES)
-    with default_settings(rows.sparkSession, MANY_FILES_SETTINGS if layout.partition_by else {}):
-        rows.write.mode(mode).options(**options).partitionBy(*layout.partition_by).parquet(location)
-
-
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 
@@ -251,7 +217,10 @@ class Table:
 
 
 class Warehouse:
-    """A database whose tables lie side by side in the folder `root`."""
+    """A database whose tables lie side by side in the folder `root`.
+
+    Opening one sets `LISTING_TASKS` for the session, unless it has a value.
+    """
 
     def __init__(self, spark: SparkSession, root: str, database: str = "blotter"):
         self.spark = spark

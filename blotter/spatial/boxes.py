@@ -66,8 +66,8 @@ class Closeness:
         return (
             incidents.dropna(subset=["crime_id", CRIME_TYPE, OFFENSE_TIME])
             .where(self.bounds.holds_incident())
-            .select(CRIME_TYPE, "crime_id", "coord1", "coord2", OFFENSE_TIME)
-            .toDF("crime_type", "crime_id", "lat", "lon", "time")
+            .select(OFFENSE_TIME, "coord1", "coord2", "crime_id", CRIME_TYPE)
+            .toDF("time", "lat", "lon", "crime_id", "crime_type")
             .withColumn("box", box)
         )
 
@@ -76,8 +76,8 @@ class Closeness:
         return self._number(self._period(an_event["time"]), *self._tile_place(an_event))
 
     def area_of(self, an_event: Column) -> Column:
-        """The number of the tile that holds an event, regardless of time."""
-        return self._number(F.lit(0), *self._tile_place(an_event))
+        """A number that the events of one tile share for a calendar year."""
+        return self._number(F.year(an_event["time"].cast("date")).cast("long"), *self._tile_place(an_event))
 
     def offer_to_tiles(self, boxes: DataFrame) -> DataFrame:
         """Each box's summary, as `other`, once for every `tile` where a later event could be close to it.

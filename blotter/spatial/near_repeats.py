@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.functions.numbers import total
 from blotter.functions.text import is_case_number
 from blotter.operators.components import connected_components
-from blotter.operators.joins import lookup_join, pair_join
+from blotter.operators.joins import lookup_join, pair_join, salted_join
 from blotter.operators.ordering import top_rows_per_group
 from blotter.session import cut_lineage
 from blotter.spatial.boxes import BOX, TILE, Closeness, event, summarize_boxes
@@ -30,13 +30,15 @@ def repeat_rates(incidents: DataFrame, closeness: Closeness = WITHIN_A_WEEK_AND_
     has_other_case = other["is_mixed"] | (other["first"]["crime_id"] != case)
     tiled = events.withColumn("tile", closeness.tile_of(event())).drop("box")
     judged = cut_lineage(
-        lookup_join(tiled, closeness.offer_to_tiles(summarize_boxes(events)).hint("merge"), TILE)
+        salted_join(tiled, closeness.offer_to_tiles(summarize_boxes(events)), TILE)
         .where((other["first"]["time"] < time) & closeness.may_reach_event(other, event()) & has_other_case)
-        .groupBy(*tiled.columns)
-        .agg(
-            F.bool_or(follows(other["first"]) | follows(other["last"])).alias("is_repeat"),
-            F.collect_list(F.when(other["has_more"], other["box"])).alias("open_boxes"),
+        .select(
+            *tiled.columns,
+            (follows(other["first"]) | follows(other["last"])).alias("is_repeat"),
+            F.when(other["has_more"], other["box"]).alias("open_box"),
         )
+        .groupBy(*tiled.columns)
+        .agg(F.bool_or("is_repeat").alias("is_repeat"), F.collect_list("open_box").alias("open_boxes"))
     )
 
     probes = judged.where("NOT is_repeat").select(*tiled.columns, F.explode("open_boxes").alias("box"))

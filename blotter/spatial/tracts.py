@@ -10,15 +10,11 @@ from blotter.functions.geo import lies_due_east
 from blotter.functions.numbers import is_finite
 from blotter.operators.counts import count_dated_cases
 from blotter.operators.joins import lookup_join
-from blotter.session import cut_lineage
 
 # A typical tract is this many index squares across, unless the largest would then exceed the second number.
 TYPICAL_SQUARES_ACROSS = 4
 MOST_SQUARES_ACROSS = 128
 
-# About 80 MB of index.
-BROADCAST_INDEX_ROWS = 1_000_000
-
 SQUARE = ["row", "col"]
 
 
@@ -37,18 +33,16 @@ def tract_rates(incidents: DataFrame, tracts: DataFrame) -> DataFrame:
     )
 
 
-def place_in_tracts(points: DataFrame, tracts: DataFrame, broadcast_rows: int = BROADCAST_INDEX_ROWS) -> DataFrame:
+def place_in_tracts(points: DataFrame, tracts: DataFrame) -> DataFrame:
     """Add `tract_id` to distinct rows with `coord1` and `coord2`.
 
     A tract holds a point if an odd number of its edges lie due east of it. Each edge is indexed by
     the grid squares at its latitudes across its tract, so a point finds the few edges that matter by
-    an equi-join, however intricate the boundaries are. The index is broadcast if it cannot exceed
-    `broadcast_rows`, and is otherwise joined with the busy squares salted.
+    an equi-join, however intricate the boundaries are.
     """
     edges = _edges(tracts)
-    measures = edges.agg(F.percentile_approx("extent", 0.5), F.max("extent"), F.count("*")).first()
-    typical, widest, edge_count = (measure or 0 for measure in measures)
-    width = max(typical / TYPICAL_SQUARES_ACROSS, widest / MOST_SQUARES_ACROSS) or 1.0
+    widths = F.percentile_approx("extent", 0.5) / TYPICAL_SQUARES_ACROSS, F.max("extent") / MOST_SQUARES_ACROSS
+    width = edges.agg(F.greatest(*widths)).first()[0] or 1.0
 
     def square(degrees: str) -> Column:
         return F.rint(F.col(degrees) / width).try_cast("long")
@@ -56,14 +50,10 @@ def place_in_tracts(points: DataFrame, tracts: DataFrame, broadcast_rows: int =
     index = edges.withColumn("row", F.explode(F.sequence(square("start.lat"), square("end.lat"))))
     index = index.withColumn("col", F.explode(F.sequence(square("west"), square("east"))))
     squared = points.withColumns({"row": square("coord1"), "col": square("coord2")})
-    if edge_count * (widest / width + 2) ** 2 <= broadcast_rows:
-        nearby = squared.join(F.broadcast(index), SQUARE, "left")
-    else:
-        nearby = lookup_join(cut_lineage(squared), index.hint("merge"), SQUARE, "left")
-
     is_crossed = lies_due_east(F.col("start"), F.col("end"), F.col("coord1"), F.col("coord2"))
     return (
-        nearby.groupBy(*points.columns, F.when(is_crossed, F.col("tract_id")).alias("tract_id"))
+        lookup_join(squared, index.select(*SQUARE, "tract_id", "start", "end"), SQUARE, "left")
+        .groupBy(*points.columns, F.when(is_crossed, F.col("tract_id")).alias("tract_id"))
         .agg(F.count("*").alias("crossings"))
         .groupBy(*points.columns)
         .agg(F.min(F.when(F.col("crossings") % 2 == 1, F.col("tract_id"))).alias("tract_id"))
@@ -80,5 +70,5 @@ def _edges(tracts: DataFrame) -> DataFrame:
     return (
         tracts.where((F.size(corners) >= 3) & is_sound)
         .withColumns({"west": west, "east": east, "extent": F.greatest(east - west, height)})
-        .select("tract_id", "west", "east", "extent", F.inline(F.arrays_zip(corners, next_corners)).alias("start", "end"))
+        .select("*", F.inline(F.arrays_zip(corners, next_corners)).alias("start", "end"))
     )

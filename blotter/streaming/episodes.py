@@ -14,7 +14,8 @@ from blotter.operators.counts import dated_cases
 from blotter.operators.periods import among_months, months_of
 from blotter.schemas import OFFENSE_TIME
 from blotter.session import cut_lineage
-from blotter.sources.tables import Layout, Table
+from blotter.sources.layouts import Layout
+from blotter.sources.tables import Table
 from blotter.streaming.runner import BATCH_NO, first_deliveries, holds_batch, run_stream
 
 EPISODE_GAP = timedelta(hours=72)

@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.session import cut_lineage, default_settings
-from blotter.sources.files import escape_glob
-from blotter.sources.tables import PLAIN, Layout, Table
+from blotter.session import cut_lineage, default_settings, is_local
+from blotter.sources.files import Folder, escape_glob
+from blotter.sources.layouts import PLAIN, Layout
+from blotter.sources.lines import read_line_files
+from blotter.sources.tables import Table
 
 BATCH_NO = "batch_no"
+FILES_PER_BATCH = 10_000
 
 # State without a watermark keeps growing, so it lives on disk and not in the executors' heaps.
 STATE_SETTINGS = {
@@ -29,13 +32,20 @@ STATE_SETTINGS = {
 
 
 def read_arrivals(
-    spark: SparkSession, location: str, schema: StructType, files_per_batch: int = 10_000
+    spark: SparkSession, location: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that are at `location` or land there later, as a stream."""
-    parent, slash, name = location.rstrip("/").rpartition("/")
-    # Spark streams a single file, rather than a folder, only if it is named by a pattern.
-    pattern = f"{escape_glob(parent)}{slash}{{{escape_glob(name)}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    source = Folder(spark, location)
+    if source.is_file():
+        # Spark streams a single file, rather than a folder, only if it is named by a pattern.
+        parent, name = map(escape_glob, source.uri.rsplit("/", 1))
+        location = f"{parent}/{{{name}}}"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(location)
+
+
+def read_line_arrivals(spark: SparkSession, location: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The lines of the JSON-lines files that land in the folder `location`, as a stream."""
+    return read_line_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch), location)
 
 
 def run_stream(
@@ -52,7 +62,11 @@ def run_stream(
     or skip it, and Spark's state must advance exactly once either way.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with default_settings(stream.sparkSession, STATE_SETTINGS):
+    spark, settings = stream.sparkSession, dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition opens a state store of its own, and Spark's default of 200 is meant for a cluster.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, settings):
         query = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{table.location}/_progress")

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 
 from tests.support import at, incident, response, update
 
-CASE_NUMBERS = [None, "", "PENDING", "HOT", "HOT", "HOT", "hot", "É1", "\U0001f600", "￿"]
+CASE_NUMBERS = [None, "", "PENDING", "HOT", "HOT", "HOT", "hot", "É1", "\U0001f600", "\uffff"]
 TYPES = [None, "", "Shoplifting - Misdemeanor", "VANDALISM shoplifting MISDEMEANOR", "MİSDEMEANOR", "Arson", "Arson "]
 CATEGORIES = [None, "", "Assault", "Assault", "assault", "Theft", "Überfall"]
 CITIES = [None, "", "M", "m", "MARROWGATE", "MARROWGATE ", "Marrowgate"]
@@ -71,7 +71,7 @@ TIME_TEXTS = [
     "2022-03-13T02:30:00.5",
     "2023-01-01T00:00:00.000",
 ]
-NUMBER_TEXTS = [None, "", "x", "38,1", " 38.1", "38.1\n", "+38.1", "38.", ".5", "1e3", "NaN", "1.5d", "٣٨", "-0", "38.1"]
+NUMERALS = [None, "", "x", "38,1", " 38.1", "38.1\n", "+38.1", "38.", ".5", "1e3", "NaN", "1.5d", "٣٨", "-0", "38.1"]
 BROKEN_JSON = ["", " ", "null", "7", '"text"', "{", '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', "{'a':1}", "<p>"]
 
 
@@ -120,8 +120,8 @@ def _text_fields(chance):
         "offense_date": chance.choice(TIME_TEXTS),
         "agency_crimetype_id": chance.choice(TYPES),
         "city": chance.choice(CITIES),
-        "coord1": chance.choice(NUMBER_TEXTS),
-        "coord2": chance.choice(NUMBER_TEXTS),
+        "coord1": chance.choice(NUMERALS),
+        "coord2": chance.choice(NUMERALS),
         "masked_address": chance.choice([*ADDRESSES, 'said "stop"\n\\']),
         "category": chance.choice(CATEGORIES),
     }
@@ -166,7 +166,9 @@ def _lines(chance):
 
 def _updates(chance):
     kinds = ["add", "add", "add", "correct", "correct", "withdraw"]
-    updates = [update(no, chance.choice(kinds), published=_moment(chance), **_typed_fields(chance)) for no in range(400)]
+    updates = [
+        update(no, chance.choice(kinds), published=_moment(chance), **_typed_fields(chance)) for no in range(400)
+    ]
     deliveries = updates + chance.choices(updates, k=80)
     chance.shuffle(deliveries)
     return deliveries

@@ -38,6 +38,14 @@ def test_json_line_files_are_ingested_under_the_given_rules(run, warehouse, tmp_
     assert_same_rows(warehouse.table("snapshot_quarantine").read(), [("export.jsonl", "{")])
 
 
+def test_json_line_files_are_streamed_as_they_land(run, warehouse, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for name in "ab":
+        (tmp_path / "landing" / name).write_text(json.dumps({"crime_id": name.upper()}))
+        run("stream", "ingest-lines", "--input", str(tmp_path / "landing"), "--table", "landed")
+    assert_same_rows(warehouse.table("landed").read().select("file_name", "crime_id"), [("a", "A"), ("b", "B")])
+
+
 def test_the_feed_jobs_run_from_the_command_line(run, warehouse, awkward_data):
     snapshot, feed = input_path(awkward_data, "incidents"), input_path(awkward_data, "incident_updates")
     run("load", "--snapshot", snapshot)
@@ -52,7 +60,8 @@ def test_the_feed_jobs_run_from_the_command_line(run, warehouse, awkward_data):
     run("append", "--snapshot", snapshot, "--updates", feed)
     assert_same_rows(warehouse.table("appended_incidents").read().select("run_no").distinct(), [(0,), (1,)])
     run("history", "--updates", feed)
-    assert_matches_sql(warehouse.table("incident_history").read(), awkward_data, expected_sql()["incident_version_history"])
+    history = warehouse.table("incident_history").read()
+    assert_matches_sql(history, awkward_data, expected_sql()["incident_version_history"])
     run("stream", "update-log", "--input", feed, "--table", "log")
     run("compact", "--table", "log")
     assert warehouse.table("log").read().count() == 400

@@ -59,8 +59,8 @@ def test_frequent_addresses_meet_their_bounds(spark, data):
 
 def test_barely_frequent_addresses_survive_a_flood_of_unique_ones(spark):
     number = F.col("id")
-    address = F.when(number % 500 < 100, number % 500).otherwise(-number).cast("string")
-    flood = spark.range(0, 500_000, numPartitions=20).select(F.lit("C").alias("crime_id"), address.alias("masked_address"))
+    address = F.when(number % 500 < 100, number % 500).otherwise(-number).cast("string").alias("masked_address")
+    flood = spark.range(0, 500_000, numPartitions=20).select(F.lit("C").alias("crime_id"), address)
     assert_frequent_addresses_hold(flood)
 
 
@@ -114,8 +114,8 @@ def test_a_nowcast_recovers_a_steady_flow_exactly(spark):
     start, delays = at("2023-04-01"), [0, 0, 3, 20]
     offenses = [(start + timedelta(day), delay) for day in range(61) for delay in delays]
     added = [update(no, "add", "C", time + timedelta(delay), time=time) for no, (time, delay) in enumerate(offenses)]
-    odd = [added[0], update(-1, "add", None), update(-2, "add", "C", time=None), update(-3, "add", "C", time="1999-01-01")]
-    nowcast = revisions.nowcast_months(frame(spark, added + odd, UPDATE), as_of=date(2023, 5, 31))
+    odd = [update(-1, "add", None), update(-2, "add", "C", time=None), update(-3, "add", "C", time="1999-01-01")]
+    nowcast = revisions.nowcast_months(frame(spark, added + added[:5] + odd, UPDATE), as_of=date(2023, 5, 31))
     assert_same_rows(nowcast, [(date(2023, 4, 1), 120, 120.0, 1.0), (date(2023, 5, 1), 101, 124.0, 101 / 124)])
 
 

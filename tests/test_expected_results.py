@@ -18,6 +18,11 @@ def test_query_matches_its_sql(spark, data, name):
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
 
 
+@pytest.mark.parametrize("name", ["merge_updates", "coordinate_repair", "tract_incident_rates", "page_fetch_audit"])
+def test_results_are_the_same_without_broadcasts(spark, awkward_data, as_on_a_cluster, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_data), awkward_data, STATEMENTS[name])
+
+
 @pytest.mark.parametrize("name", ["report_total", "dashboard_rollup", "snapshot_column_profile", "full_refresh"])
 def test_fixed_rows_appear_even_for_empty_inputs(spark, empty_data, name):
     assert_matches_sql(QUERIES[name](spark, empty_data), empty_data, STATEMENTS[name])

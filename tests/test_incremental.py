@@ -36,7 +36,8 @@ def december_files(table):
 
 def test_a_merge_moves_cases_and_rewrites_only_their_months(spark, table):
     untouched = december_files(table)
-    updates = feed(spark, update(1, "correct", "b", time="2022-03-01"), update(2, "withdraw", "c"), update(3, "add", None))
+    moved = update(1, "correct", "b", time="2022-03-01")
+    updates = feed(spark, moved, update(2, "withdraw", "c"), update(3, "add", None))
     assert merge_updates(updates, table) == {date(2022, 1, 1), date(2022, 3, 1), None}
     assert merge_updates(updates, table) == set()
     assert months_by_case(table) == [("a", 12), ("b", 3)]
@@ -109,8 +110,9 @@ def test_the_report_catches_up_without_reading_untouched_months(spark, warehouse
 
 def test_publishing_the_history_again_adds_no_versions(spark, warehouse):
     history = warehouse.table("history")
+    updates = feed(spark, update(1, "add", "a"), update(2, "withdraw", "a"), update(3, "correct", "a"))
     for _ in range(2):
-        publish_history(feed(spark, update(1, "add", "a"), update(2, "withdraw", "a"), update(3, "correct", "a")), history)
+        publish_history(updates, history)
     assert_same_rows(history.read().select("version_no", "update_id", "is_current"), [(1, 1, False), (2, 3, True)])
 
 

@@ -7,13 +7,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from blotter.operators.components import connected_components
-from blotter.operators.joins import lookup_join, pair_join
+from blotter.operators.joins import lookup_join, pair_join, salted_join
 from blotter.operators.ordering import scan_in_order, top_rows_per_group
 from blotter.session import local_rows
 from tests.support import assert_same_rows, connected_sets, physical_plan
 
-pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
-
 
 @pytest.fixture
 def skewed(spark):
@@ -30,21 +28,31 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
+@pytest.fixture
+def labels(spark):
+    return spark.range(300).select((F.col("id") % 150).alias("key"), F.col("id").alias("label"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_equals_a_plain_join(spark, skewed, how):
-    labels = spark.range(300).select((F.col("id") % 150).alias("key"), F.col("id").alias("label"))
+def test_broadcast_and_salted_lookups_equal_a_plain_join(skewed, labels, how):
     expected = skewed.join(labels, "key", how).collect()
-    assert_same_rows(lookup_join(skewed, labels, ["key"], how, rows_per_task=100), expected)
+    assert_same_rows(lookup_join(skewed, labels, ["key"], how), expected)
+    assert_same_rows(salted_join(skewed, labels, ["key"], how, rows_per_task=100), expected)
+
+
+def test_a_lookup_broadcasts_by_measured_size_and_not_by_row_count(skewed, labels):
+    for length, join in [(10, "BroadcastHashJoin"), (5000, "SortMergeJoin")]:
+        remarks = labels.withColumn("nested", F.struct(F.repeat(F.lit("x"), length).alias("remark")))
+        assert join in physical_plan(lookup_join(skewed, remarks, ["key"], broadcast_bytes=1_000_000))
 
 
-def test_a_lookup_spreads_copies_and_null_keys(spark, skewed):
-    labels = spark.range(200).select(F.col("id").alias("key"), F.col("id").alias("label"))
+def test_salting_spreads_copies_and_null_keys(skewed, labels, as_on_a_cluster):
     assert largest_task_share(skewed.join(labels, "key", "left")) > 1 / 3
-    assert largest_task_share(lookup_join(skewed, labels, ["key"], "left", rows_per_task=100)) < 1 / 4
+    assert largest_task_share(salted_join(skewed, labels, ["key"], "left", rows_per_task=100)) < 1 / 4
 
 
 @pytest.mark.parametrize("how", ["inner", "left_semi"])
-def test_a_pair_join_spreads_one_crowded_key_and_loses_no_pair(spark, how):
+def test_a_pair_join_spreads_one_crowded_key_and_loses_no_pair(spark, as_on_a_cluster, how):
     left = spark.range(800).select(F.lit(1).alias("key"), F.col("id").alias("a"))
     right = left.withColumnRenamed("a", "b")
     joined = pair_join(left, right, ["key"], F.col("a") == F.col("b") * F.col("a") + 1, how, rows_per_task=25)
@@ -52,7 +60,7 @@ def test_a_pair_join_spreads_one_crowded_key_and_loses_no_pair(spark, how):
     assert largest_task_share(pair_join(left, right, ["key"], F.col("a") != F.col("b"), how, 25)) < 1 / 3
 
 
-def test_a_scan_in_order_equals_a_window_when_groups_cross_tasks(spark):
+def test_a_scan_in_order_equals_a_window_when_groups_cross_tasks(spark, as_on_a_cluster):
     number = F.col("id")
     rows = spark.range(3000).select(
         F.when(number % 2 == 0, 20).otherwise(number % 41).alias("key"), (F.xxhash64("id") % 3).alias("tied"), "id"
@@ -67,7 +75,7 @@ def test_top_rows_per_group_are_limited_before_the_shuffle(skewed):
 
 
 @pytest.mark.parametrize("locality", [[], ["source"]])
-def test_components_of_chains_stars_loops_and_repeats(spark, locality):
+def test_components_of_chains_stars_loops_and_repeats(spark, as_on_a_cluster, locality):
     chance = random.Random(1)
     chain = [(f"c{no:04d}", f"c{no + 1:04d}") for no in range(400)]
     star = [("hub", f"s{no}") for no in range(300)]

@@ -7,7 +7,7 @@ import pytest
 
 from blotter.schemas import LINE, RESPONSE
 from blotter.sources.download import DownloadError, PagedSource, download, read_pages
-from blotter.sources.lines import line_records, quarantine_lines
+from blotter.sources.lines import line_records, quarantine_lines, without_blanks
 from blotter.sources.pages import first_records, page_records
 from tests.support import assert_same_rows, frame, physical_plan, response
 
@@ -46,7 +46,7 @@ def test_lines_are_split_into_records_and_a_quarantine(spark, warehouse):
     payloads = [' {"crime_id": "a"} ', "{}", " \t", '{"crime_id": "b"', "[]"]
     lines = frame(spark, [{"line_id": no, "file_name": "f", "payload": text} for no, text in enumerate(payloads)], LINE)
     assert_same_rows(line_records(lines, ["crime_id"]), [(0, "f", "a"), (1, "f", None)])
-    quarantine_lines(lines, warehouse.table("corrupt"))
+    quarantine_lines(without_blanks(lines), warehouse.table("corrupt"))
     assert_same_rows(warehouse.table("corrupt").read(), [(3, "f", payloads[3]), (4, "f", "[]")])
 
 
@@ -63,7 +63,8 @@ def test_a_request_is_retried_until_its_answer_is_usable():
         return stream
 
     # The address is made up for the test, and no request leaves the process.
-    source = PagedSource("https://records.invalid/?o={offset}&n={limit}&f={fields}", 10, ["a", "b"], retry_wait_seconds=0)
+    url = "https://records.invalid/?o={offset}&n={limit}&f={fields}"
+    source = PagedSource(url, page_size=10, fields=["a", "b"], retry_wait_seconds=0)
     answers = [urllib.error.HTTPError("", 429, "", None, None), TimeoutError(), answer("[{"), answer("[{}]")]
     with mock.patch("urllib.request.urlopen", side_effect=answers) as urlopen:
         attempts = list(source.responses(7))

@@ -16,9 +16,8 @@ from blotter.spatial.centers import place_centers
 from blotter.spatial.emerging import emerging_clusters
 from blotter.spatial.grid import hotspots
 from blotter.spatial.near_repeats import repeat_rates, repeat_series
-from blotter.spatial.tracts import place_in_tracts
 from tests.awkward import awkward_inputs
-from tests.support import assert_same_rows, at, connected_sets, frame, incident, metres_apart, on_data, physical_plan, select
+from tests.support import assert_same_rows, at, connected_sets, frame, incident, metres_apart, on_data, select
 
 
 def crowds(seed):
@@ -68,7 +67,9 @@ def test_near_repeat_rates_equal_brute_force(spark, records, closeness):
     used = placed(records)
     totals = Counter(record[CRIME_TYPE] for record in used)
     repeats = Counter(
-        a[CRIME_TYPE] for a in used if any(b[OFFENSE_TIME] < a[OFFENSE_TIME] and are_close(a, b, closeness) for b in used)
+        a[CRIME_TYPE]
+        for a in used
+        if any(b[OFFENSE_TIME] < a[OFFENSE_TIME] and are_close(a, b, closeness) for b in used)
     )
     expected = [(kind, total, repeats[kind], repeats[kind] / total) for kind, total in totals.items()]
     assert_same_rows(repeat_rates(frame(spark, records), closeness), expected)
@@ -93,14 +94,6 @@ def test_hot_cells_that_touch_at_corners_form_one_region(spark):
     assert_same_rows(names, [(7600, -8830, 30, 270)] * 30 + [(7600, -8828, 1, 9)])
 
 
-def test_tracts_too_large_to_broadcast_give_the_same_places(spark, awkward_data):
-    points = read_input(spark, awkward_data, "incidents").select("coord1", "coord2").distinct()
-    tracts = read_input(spark, awkward_data, "census_tracts")
-    shuffled = place_in_tracts(points, tracts, broadcast_rows=0)
-    assert "Broadcast" not in physical_plan(shuffled)
-    assert_same_rows(shuffled, place_in_tracts(points, tracts).collect())
-
-
 @on_data("medium", "awkward")
 def test_centers_equal_lloyds_algorithm_on_single_points(spark, data):
     inside = "crime_id IS NOT NULL AND coord1 BETWEEN 37.9 AND 38.4 AND coord2 BETWEEN -44.5 AND -43.9"

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from blotter.session import default_settings, local_rows, shared_folder
 from blotter.sources import catalog
-from blotter.sources.tables import Layout, Warehouse, write_parquet
+from blotter.sources.layouts import Layout, write_parquet
+from blotter.sources.tables import Warehouse
 from tests.support import assert_same_rows, data_files, local_path, stopped_before_commit
 
 JANUARY, FEBRUARY, MARCH = (date(2022, month, 1) for month in (1, 2, 3))
@@ -42,7 +43,8 @@ def test_failed_and_stopped_writes_leave_the_table_as_it_was(spark, table):
 
 def test_replacing_partitions_can_empty_them_and_keeps_all_other_files(spark, table):
     january = {path for path in data_files(table) if str(JANUARY) in path.parent.name}
-    table.replace_partitions(monthly(spark, ("d", MARCH)).withColumn("extra", F.lit(1)), "month", [FEBRUARY, MARCH, None])
+    wider = monthly(spark, ("d", MARCH)).withColumn("extra", F.lit(1))
+    table.replace_partitions(wider, "month", [FEBRUARY, MARCH, None])
     assert_same_rows(table.read().select("value", "month", "extra"), [("a", JANUARY, None), ("d", MARCH, 1)])
     assert january and january < data_files(table)
 
@@ -97,7 +99,7 @@ def test_an_external_table_picks_up_later_folders_and_leaves_its_files(spark, wa
     name, landing = warehouse.qualified("landed"), str(tmp_path / "landing")
     write_parquet(monthly(spark, ("a", JANUARY)), landing, BY_MONTH)
     catalog.create_external_table(spark, name, landing, partition_by=["month"])
-    write_parquet(monthly(spark, ("b", None), ("c", JANUARY)), landing, BY_MONTH, mode="append")
+    write_parquet(monthly(spark, ("b", None), ("c", JANUARY)), landing, BY_MONTH, append=True)
     catalog.refresh_external_table(spark, name)
     assert_same_rows(catalog.read_table(spark, name), [("a", JANUARY), ("b", None), ("c", JANUARY)])
     catalog.drop_external_table(spark, name)
