@@ -15,7 +15,7 @@ from blotter.plans.refresh import INCIDENTS, MONTHLY_REPORT, SNAPSHOT
 from blotter.registry import QUERIES
 from blotter.reports import dashboard
 from blotter.session import build_session
-from blotter.sources.download import PagedSource, download
+from blotter.sources.download import DownloadError, PagedSource, download
 from blotter.sources.inputs import read_parquet
 from blotter.sources.lines import read_line_files
 from blotter.sources.pages import first_records
@@ -50,14 +50,14 @@ STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command, and return the process's exit status: 1 if its input was rejected."""
+    """Run one command, and return the process's exit status: 1 if its input is missing or rejected."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("blotter").setLevel(logging.INFO)
     try:
         args.run(build_session(f"blotter {args.command}"), args)
-    except ingest.RejectedBatch as rejection:
-        log.error("%s", rejection)
+    except (ingest.RejectedBatch, DownloadError, FileNotFoundError) as failure:
+        log.error("%s", failure)
         return 1
     return 0
 

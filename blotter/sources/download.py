@@ -9,22 +9,20 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from blotter.schemas import RESPONSE, SOURCE_FIELDS
 from blotter.session import cut_lineage
 from blotter.sources.pages import choose_pages
 
-# Send these classes along with the tasks, so executors need not have this package installed.
+# Send this code along with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -81,40 +79,18 @@ def _is_record_array(body: str) -> bool:
     return isinstance(records, list) and all(isinstance(record, dict) for record in records)
 
 
-@dataclass
-class _PageReader(DataSourceReader):
-    source: PagedSource
-    pages: range
-
-    def partitions(self) -> list[InputPartition]:
-        tasks = max(1, min(self.source.connections, len(self.pages)))
-        return [InputPartition(self.pages[task::tasks]) for task in range(tasks)]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        # A batch per page: left to itself, Spark would hold thousands of bodies in memory.
-        schema = to_arrow_schema(RESPONSE)
-        for page_no in partition.value:
-            rows = [dict(zip(schema.names, row)) for row in self.source.responses(page_no)]
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-class _PagedJson(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "paged_json"
-
-    def schema(self) -> StructType:
-        return RESPONSE
-
-    def reader(self, schema: StructType) -> DataSourceReader:
-        pages = range(int(self.options["start"]), int(self.options["stop"]))
-        return _PageReader(PagedSource(**json.loads(self.options["source"])), pages)
-
-
 def read_pages(spark: SparkSession, source: PagedSource, start: int, stop: int) -> DataFrame:
     """The responses for the pages from `start` up to `stop`. Each action fetches them anew."""
-    spark.dataSource.register(_PagedJson)
-    return spark.read.load(format=_PagedJson.name(), source=json.dumps(asdict(source)), start=start, stop=stop)
+    schema = to_arrow_schema(RESPONSE)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for page_numbers in batches:
+            # A batch per page, so that a task never holds many bodies in memory.
+            for page_no in page_numbers["id"].to_pylist():
+                rows = [dict(zip(schema.names, response)) for response in source.responses(page_no)]
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return spark.range(start, stop, numPartitions=source.connections).mapInArrow(fetch, RESPONSE)
 
 
 def download(spark: SparkSession, source: PagedSource, record_limit: int | None = None) -> DataFrame:

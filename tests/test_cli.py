@@ -15,6 +15,7 @@ def run(warehouse):
 
 def test_the_stages_run_alone_and_a_rejected_refresh_exits_with_1(run, warehouse, awkward_data, capsys):
     pages = input_path(awkward_data, "api_pages")
+    assert run("load") == 1
     assert [run("ingest", "--pages", pages), run("load"), run("report"), run("daily-report")] == [0] * 4
     assert run("refresh", "--pages", pages, "--strict") == 1
     assert_matches_sql(warehouse.table("monthly_type_counts").read(), awkward_data, expected_sql()["full_refresh"])

@@ -1,5 +1,8 @@
 """Every query against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from blotter.expected import expected_sql
@@ -9,10 +12,25 @@ from tests.support import assert_matches_sql, on_data, physical_plan
 STATEMENTS = expected_sql()
 
 
+@pytest.fixture(scope="module")
+def run_query(spark, request):
+    """Runs a query on a data folder. The first call starts all the selected queries side by side, to save time."""
+    selected = [item for item in request.session.items if "run_query" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(max_workers=4)
+
+    @cache
+    def runs(data):
+        return {name: pool.submit(QUERIES[name], spark.newSession(), data) for name in names}
+
+    yield lambda name, data: runs(data)[name].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @on_data("small", "awkward")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data, name):
-    result = QUERIES[name](spark, data)
+def test_query_matches_its_sql(run_query, data, name):
+    result = run_query(name, data)
     assert_matches_sql(result, data, STATEMENTS[name])
     plan = physical_plan(result)
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
