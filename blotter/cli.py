@@ -146,10 +146,10 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that no table refers to any more."""
+    """List the files and folders that no table needs any more."""
     for table in _warehouse(spark, args).tables():
-        for folder in table.unused_folders():
-            print(folder)
+        for path in table.unused_paths():
+            print(path)
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +11,17 @@ from blotter.functions.dates import offense_day, offense_month
 from blotter.operators.ordering import top_rows
 from blotter.schemas import CRIME_TYPE, OFFENSE_TIME
 
+Aggregate = Callable[[str], Column]
+
 
-def monthly_counts(incidents: DataFrame) -> DataFrame:
+def monthly_counts(incidents: DataFrame, pick: Aggregate = F.min) -> DataFrame:
     """The monthly report: per crime type and month, one category and the rows with a case number.
 
-    Null is a type and a month like any other. The category is the group's smallest, not its first,
-    so that row order does not matter. A minimum of text would make Spark sort every input row, so
-    the rows are hash-counted per category, and the minimum is taken of that small result.
+    Null is a type and a month like any other. `pick` chooses the category; unlike `F.first`, the
+    default does not depend on row order. Any aggregate of text would make Spark sort every input
+    row, so the rows are hash-counted per category, and the pick is made from that small result.
     """
-    return fold_categories(monthly_category_counts(incidents))
+    return fold_categories(monthly_category_counts(incidents), pick)
 
 
 def monthly_category_counts(incidents: DataFrame) -> DataFrame:
@@ -26,14 +30,14 @@ def monthly_category_counts(incidents: DataFrame) -> DataFrame:
     return incidents.groupBy(*keys).agg(F.count("crime_id").alias("rows"))
 
 
-def fold_categories(category_counts: DataFrame) -> DataFrame:
+def fold_categories(category_counts: DataFrame, pick: Aggregate = F.min) -> DataFrame:
     """The monthly report, from `monthly_category_counts`."""
     return category_counts.groupBy("crime_type", "offense_month").agg(
-        F.min("category").alias("crime_type_category"), F.sum("rows").alias("monthly_crime_type_count")
+        pick("category").alias("crime_type_category"), F.sum("rows").alias("monthly_crime_type_count")
     )
 
 
-def daily_counts(incidents: DataFrame) -> DataFrame:
+def daily_counts(incidents: DataFrame, pick: Aggregate = F.min) -> DataFrame:
     """The daily report: per crime type and day, one category and the rows that have a type.
 
     Unlike the monthly report it counts rows without a case number, and shows 0 for the null type.
@@ -42,7 +46,7 @@ def daily_counts(incidents: DataFrame) -> DataFrame:
         incidents.groupBy(CRIME_TYPE, offense_day(), "category")
         .agg(F.count(CRIME_TYPE).alias("rows"))
         .groupBy(CRIME_TYPE, "offense_day")
-        .agg(F.min("category").alias("category"), F.sum("rows").alias("daily_crimes"))
+        .agg(pick("category").alias("category"), F.sum("rows").alias("daily_crimes"))
     )
 
 

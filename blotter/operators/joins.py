@@ -1,15 +1,15 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 Spark's adaptive skew handling goes by bytes and skips a join that follows an aggregation on the
-same key, so it misses most joins here. These find the hot keys of the left side first, spread each
-over several tasks with a salt, and copy the matching right rows to every one of them. Which keys
+same key, so it misses most joins here. These look for hot keys first, deal the rows of each out to
+several tasks with a salt, and copy the other side's matching rows to every one of them. Which keys
 count as hot changes the balance only, never the result.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +19,17 @@ from blotter.functions.numbers import total
 from blotter.session import cut_lineage, local_rows, shuffle_partitions
 
 BROADCAST_BYTES = 64 * 1024 * 1024
+
+# A key with more rows than this on one side is hot. Pairing costs the product of both sides' rows.
 ROWS_PER_TASK = 50_000
 PAIR_ROWS_PER_TASK = 2_000
 
-# Only the heaviest keys are spread, which bounds the broadcast. Any other key holds less than
-# 1/MAX_HOT_KEYS of the rows and joins unsalted.
+# Keys are weighed by probing rows at random, so densely that a barely hot key is met this often.
+PROBES_PER_HOT_KEY = 100
+
+# Only the heaviest keys are spread, which bounds the broadcast that names them. Any other key holds
+# less than 1/MAX_HOT_KEYS of the rows and joins unsalted.
 MAX_HOT_KEYS = 10_000
-PROBES_PER_TASK_LOAD = 100
 
 
 def lookup_join(
@@ -36,9 +40,7 @@ def lookup_join(
     `right` is computed and measured first. Up to `broadcast_bytes` it is broadcast, unless the session
     has turned broadcasts off, and `left` is not shuffled at all. Beyond that this is a `salted_join`.
     """
-    if how in ("left_semi", "left_anti"):
-        right = right.select(*keys)
-    right = cut_lineage(right)
+    right = cut_lineage(right.select(*keys) if how in ("left_semi", "left_anti") else right)
     may_broadcast = not left.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     if may_broadcast and right.agg(total(_row_bytes(right))).first()[0] <= broadcast_bytes:
         return left.join(F.broadcast(right), list(keys), how)
@@ -52,11 +54,11 @@ def salted_join(
 
     The keys of `left` are read twice, so cut its lineage first if it is costly.
     """
-    hot = _hot_keys(left, keys, rows_per_task)
-    if hot is None:
-        return left.join(right.hint("merge"), list(keys), how)
-    left, right = _salt(left, right, keys, hot)
-    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    hot = _hot_keys({"_salt": left}, keys, rows_per_task)
+    if hot is not None:
+        left, right = _salt(left, keys, hot, dealt="_salt"), _salt(right, keys, hot, dealt=None)
+        keys = [*keys, "_salt"]
+    return left.join(right.hint("merge"), list(keys), how).drop("_salt")
 
 
 def pair_join(
@@ -69,25 +71,27 @@ def pair_join(
 ) -> DataFrame:
     """Join rows that agree in `keys` and meet `condition`, where both sides can have many per key.
 
-    `how` is inner or left_semi, and apart from the keys the sides share no column name. The work
-    of a key is the product of its sides, so keys are spread far sooner than in a lookup.
+    `how` is inner or left_semi, and apart from the keys the sides share no column name. An inner
+    join cuts a hot key into a grid of tasks, each with a part of either side; a semi join cuts only
+    the left side, so that no row can come out twice. The keys of a side that is cut are read twice.
     """
-    hot = _hot_keys(left, keys, rows_per_task)
+    sides = {"_left_salt": left, "_right_salt": right} if how == "inner" else {"_left_salt": left}
+    hot = _hot_keys(sides, keys, rows_per_task)
     if hot is not None:
-        left, right = _salt(left, right, keys, hot)
-        keys = [*keys, "_salt"]
+        left, right = _salt(left, keys, hot, dealt="_left_salt"), _salt(right, keys, hot, dealt="_right_salt")
+        keys = [*keys, *sides]
         # A fixed count, or Spark would merge these partitions again for being small in bytes.
         left = left.repartition(shuffle_partitions(left.sparkSession), *keys)
-    right_keys = {key: f"_right_{key}" for key in keys}
+    right_keys = {key: f"_other_{key}" for key in keys}
     same_keys = [F.col(key) == F.col(right_key) for key, right_key in right_keys.items()]
     # These sides are mostly exploded, which Spark's size estimates miss: never broadcast them.
     right = right.withColumnsRenamed(right_keys).hint("merge")
-    return left.join(right, [*same_keys, condition], how).drop(*right_keys.values(), "_salt")
+    return left.join(right, [*same_keys, condition], how).drop(*right_keys.values(), *sides)
 
 
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join two aggregates on keys for which null is a value like any other."""
-    right_keys = {key: f"_right_{key}" for key in keys}
+    right_keys = {key: f"_other_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(right_key)) for key, right_key in right_keys.items()]
     joined = left.join(right.withColumnsRenamed(right_keys), same_keys, how)
     if how == "full":
@@ -108,40 +112,37 @@ def _row_bytes(rows: DataFrame) -> Column:
     return F.lit(48 + sum(size(F.col(field.name), field.dataType) for field in rows.schema))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame | None:
-    """The hashes of the keys too heavy for one task, each with the number of tasks that it needs."""
-    spark = rows.sparkSession
-    fraction = min(1.0, PROBES_PER_TASK_LOAD / rows_per_task)
+def _hot_keys(sides: Mapping[str, DataFrame], keys: Sequence[str], rows_per_task: int) -> DataFrame | None:
+    """The hash, as `_key`, of each hot key, and under each side's name the parts to cut that side into."""
+    key = F.xxhash64(*keys).alias("_key")
+    keyed = reduce(DataFrame.union, (rows.select(key, F.lit(name).alias("side")) for name, rows in sides.items()))
+    spark, density = keyed.sparkSession, min(1.0, PROBES_PER_HOT_KEY / rows_per_task)
+
+    def parts(name: str) -> Column:
+        needed = F.ceil(F.count_if(F.col("side") == name) / (density * rows_per_task))
+        return F.least(F.greatest(needed, F.lit(1)), F.lit(4 * shuffle_partitions(spark))).alias(name)
+
     heaviest = (
-        rows.select(F.xxhash64(*keys).alias("_key"))
-        .sample(fraction, seed=0)
+        keyed.sample(density, seed=0)
         .groupBy("_key")
-        .agg((F.count("*") / (fraction * rows_per_task)).alias("task_loads"))
-        .where(F.col("task_loads") > 1)
-        .orderBy(F.desc("task_loads"))
+        .agg(F.count("*").alias("probes"), *map(parts, sides))
+        .where(F.array_max(F.array(*sides)) > 1)
+        .orderBy(F.desc("probes"))
+        .drop("probes")
         .take(MAX_HOT_KEYS)
     )
-    if not heaviest:
-        return None
-    most_ways = 4 * shuffle_partitions(spark)
-    ways = [(key, min(math.ceil(task_loads), most_ways)) for key, task_loads in heaviest]
-    return F.broadcast(local_rows(spark, ways, "_key long, _ways int"))
-
+    columns = ", ".join(f"{name} long" for name in ("_key", *sides))
+    return F.broadcast(local_rows(spark, heaviest, columns)) if heaviest else None
 
-def _salt(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Give each left row one `_salt` of its key, and each right row all of them."""
 
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.join(hot, F.xxhash64(*keys) == F.col("_key"), "left")
-        return marked.select(*rows.columns, salt.alias("_salt"))
-
-    ways = F.coalesce("_ways", F.lit(1))
+def _salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame, dealt: str | None) -> DataFrame:
+    """Add a salt column per side in `hot`: a row gets one value of `dealt`, and every value of the others."""
     # The partition number separates exact copies. Unlike a random salt, it survives a task retry.
-    content = [name for name, data_type in left.dtypes if "map<" not in data_type]
+    content = [name for name, data_type in rows.dtypes if "map<" not in data_type]
     scatter = F.xxhash64(F.spark_partition_id(), *content)
-    return (
-        salted(left, F.pmod(scatter, ways).cast("int")),
-        salted(right, F.explode(F.sequence(F.lit(0), ways - 1))),
-    )
+    salted = rows.join(hot, F.xxhash64(*keys) == F.col("_key"), "left").drop("_key")
+    for side in hot.columns[1:]:
+        parts = F.coalesce(side, F.lit(1))
+        every_part = F.explode(F.sequence(F.lit(0), parts - 1))
+        salted = salted.withColumn(side, F.pmod(scatter, parts) if side == dealt else every_part)
+    return salted

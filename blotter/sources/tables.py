@@ -6,7 +6,7 @@ file record which folders make up the table. That file is the commit: a stopped
 as it was, and a job may read the table that it replaces. The catalog entry is derived from it, so
 tables also outlive a session that has no lasting metastore.
 
-A table has one writer at a time. Nothing is ever deleted; see `Table.unused_folders`.
+A table has one writer at a time. Nothing is ever deleted; see `Table.unused_paths`.
 """
 
 from __future__ import annotations
@@ -72,10 +72,11 @@ class Table:
 
     def current(self) -> Version | None:
         """The latest committed version, or None if the table was never written."""
-        if self._latest is None or self._versions.has(_version_file(self._latest.number + 1)):
-            if names := self._versions.glob("*.json"):
-                fields = json.loads(self._versions.read_text(names[-1]))
-                self._latest = Version(**{**fields, "layout": Layout(**fields["layout"])})
+        known = self._latest.number if self._latest else 0
+        is_latest = self._versions.has(_version_file(known)) and not self._versions.has(_version_file(known + 1))
+        if not is_latest and (names := self._versions.glob("*.json")):
+            fields = json.loads(self._versions.read_text(names[-1]))
+            self._latest = Version(**{**fields, "layout": Layout(**fields["layout"])})
         return self._latest
 
     def note(self) -> dict[str, Any]:
@@ -136,8 +137,8 @@ class Table:
             raise ValueError(f"{self.name} is not partitioned by {', '.join(layout.partition_by)}")
         self._extend(previous, previous.parts if previous else {}, rows, layout, note)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and failed writes: safe to expire while no job is running."""
+    def unused_paths(self) -> list[str]:
+        """What is left of earlier versions and failed writes: safe to expire while no job is running."""
         version = self._existing()
         pattern = "/".join(["data-*", *(f"{column}=*" for column in version.layout.partition_by)])
         root = Folder(self.spark, self.location)
@@ -145,7 +146,8 @@ class Table:
         used = {f"{folder}/{partition}".rstrip("/") for partition, folder in version.parts.items()}
         whole = [folder for folder in root.glob("data-*") if folder not in live]
         partial = [path for path in root.glob(pattern) if path.split("/")[0] in live and path not in used]
-        return [f"{self.location}/{path}" for path in whole + partial]
+        commits = [f"_versions/{name}" for name in self._versions.glob("*.json")[:-1]]
+        return [f"{self.location}/{path}" for path in whole + partial + commits]
 
     def _existing(self) -> Version:
         version = self.current()
@@ -248,5 +250,5 @@ class Warehouse:
 
     def tables(self) -> list[Table]:
         """Every table that has been written."""
-        firsts = Folder(self.spark, self.root).glob(f"*/_versions/{_version_file(1)}")
-        return [self.table(path.partition("/")[0]) for path in firsts]
+        names = [path.partition("/")[0] for path in Folder(self.spark, self.root).glob("*/_versions")]
+        return [table for table in map(self.table, names) if table.current()]

@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, so that any dependence on the session zone shows.
         "spark.sql.session.timeZone": "America/Chicago",
     }
-    session = build_session("blotter tests", "local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("blotter tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

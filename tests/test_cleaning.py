@@ -105,3 +105,4 @@ def test_the_monthly_report_counts_case_numbers_and_the_daily_one_types(spark):
     ]
     assert_same_rows(monthly_counts(incidents), monthly)
     assert_same_rows(daily_counts(incidents), daily)
+    assert ("Shoplifting", date(2022, 2, 1), "Theft", 3) in monthly_counts(incidents, pick=F.max).collect()

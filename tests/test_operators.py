@@ -60,6 +60,14 @@ def test_a_pair_join_spreads_one_crowded_key_and_loses_no_pair(spark, as_on_a_cl
     assert largest_task_share(pair_join(left, right, ["key"], F.col("a") != F.col("b"), how, 25)) < 1 / 3
 
 
+def test_a_pair_join_spreads_a_key_that_is_hot_on_either_side(skewed, labels, as_on_a_cluster):
+    differ = F.col("value") != F.col("label")
+    for left, right in [(skewed, labels), (labels, skewed)]:
+        joined = pair_join(left, right, ["key"], differ, rows_per_task=100)
+        assert_same_rows(joined, left.join(right, "key").where(differ).collect())
+        assert largest_task_share(joined) < 1 / 4
+
+
 def test_a_scan_in_order_equals_a_window_when_groups_cross_tasks(spark, as_on_a_cluster):
     number = F.col("id")
     rows = spark.range(3000).select(

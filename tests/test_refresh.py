@@ -6,6 +6,7 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from blotter.operators.counts import monthly_counts
 from blotter.operators.periods import in_period
@@ -70,7 +71,20 @@ def test_the_gate_writes_nothing_for_a_malformed_batch(spark, warehouse):
         ingest.publish_if_valid(frame(spark, [FEBRUARY, {"coord2": "n/a"}], RAW_INCIDENT), snapshot)
     assert ("coord2", 1, 0, 1, "n/a") in rejection.value.report.collect()
     assert case_numbers(snapshot) == ["1"]
-    assert snapshot.unused_folders() == []
+    assert snapshot.unused_paths() == []
+
+
+def test_tasks_that_die_midway_neither_lose_nor_double_rows_or_findings(spark, warehouse, medium_data):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost by the test")
+
+    raw = read_input(spark, medium_data, "raw_incidents")
+    calm, troubled = warehouse.table("calm"), warehouse.table("troubled")
+    findings = ingest.ingest_records(raw.repartition(3).mapInArrow(die_on_first_attempt, raw.schema), troubled)
+    assert findings == ingest.ingest_records(raw, calm)
+    assert_same_rows(troubled.read(), calm.read().collect())
 
 
 def test_a_failed_fetch_is_retried_three_times(spark, warehouse):

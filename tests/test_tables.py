@@ -66,12 +66,14 @@ def test_of_two_overlapping_writers_the_later_one_fails(spark, warehouse, table)
     assert_same_rows(table.read(), [("first", MARCH)])
 
 
-def test_unused_folders_are_exactly_those_without_current_files(spark, table):
+def test_unused_paths_cover_all_but_the_current_files_and_commit(spark, table):
     table.replace_partitions(monthly(spark, ("d", FEBRUARY)), "month", [FEBRUARY])
     table.replace_partitions(monthly(spark, ("e", FEBRUARY)), "month", [FEBRUARY])
-    unused = {file for folder in table.unused_folders() for file in local_path(folder).rglob("*.parquet")}
+    paths = list(map(local_path, table.unused_paths()))
+    unused = {file for path in paths for file in path.rglob("*.parquet")}
     assert len(unused) == 2
     assert unused == set(local_path(table.location).rglob("*.parquet")) - data_files(table)
+    assert [int(path.stem) for path in paths if path.is_file()] == [1, 2]
 
 
 def test_tables_are_found_again_without_their_catalog_even_in_an_odd_folder(spark, tmp_path):
