@@ -15,6 +15,9 @@ from blotter.session import cut_lineage
 
 DOUBLE_REPORT_GAP = timedelta(minutes=30)
 
+# Longer intervals copy fewer reports into the next one, but compare more that do not match.
+GAPS_PER_INTERVAL = 4
+
 
 def collapse_repeats(incidents: DataFrame) -> DataFrame:
     """One row per set of rows that agree in every column, with their number in `copies`.
@@ -32,9 +35,9 @@ def collapse_repeats(incidents: DataFrame) -> DataFrame:
 def double_reports(incidents: DataFrame, within: timedelta = DOUBLE_REPORT_GAP) -> DataFrame:
     """Pairs of case numbers with an offense of the same type, at the same block, `within` each other.
 
-    A report only meets those of its own and the next `within`-long interval at its block and type,
-    so the work follows the number of matches and not the square of a busy block's reports. Of one
-    case's reports in one second only the first and last are kept: no other can be a closest one.
+    A report only meets those of its block and type in the same short interval of time, so the work
+    follows the number of matches and not the square of a busy block's reports. Of one case's
+    reports in one second only the first and last are kept: no other can be a closest one.
     """
     time = F.col(OFFENSE_TIME)
     reports = cut_lineage(
@@ -48,15 +51,16 @@ def double_reports(incidents: DataFrame, within: timedelta = DOUBLE_REPORT_GAP)
         .agg(F.min(time).alias("first"), F.max(time).alias("last"))
     ).where(is_known_address(F.col("address")))
 
-    report, interval = F.struct("crime_id", "first", "last"), time_bucket(F.col("first"), within)
+    report, width = F.struct("crime_id", "first", "last"), GAPS_PER_INTERVAL * within
+    interval, last_in_reach = time_bucket(F.col("first"), width), time_bucket(F.col("last") + within, width)
     earlier = reports.select(
-        "address", CRIME_TYPE, report.alias("a"), F.explode(F.array(interval, interval + 1)).alias("interval")
+        "address", CRIME_TYPE, report.alias("a"), F.explode(F.sequence(interval, last_in_reach)).alias("interval")
     )
     later = reports.select("address", CRIME_TYPE, report.alias("b"), interval.alias("interval"))
     a, b = F.col("a"), F.col("b")
     is_match = (a["crime_id"] != b["crime_id"]) & b["first"].between(a["first"], a["last"] + within)
     return (
-        pair_join(later, earlier, ["address", CRIME_TYPE, "interval"], is_match)
+        pair_join(later, earlier, ["interval", "address", CRIME_TYPE], is_match)
         .groupBy(
             F.least(a["crime_id"], b["crime_id"]).alias("first_id"),
             F.greatest(a["crime_id"], b["crime_id"]).alias("second_id"),

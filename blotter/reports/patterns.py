@@ -35,30 +35,31 @@ def busiest_addresses(incidents: DataFrame, limit: int = 10) -> DataFrame:
 def cooccurrence_rules(incidents: DataFrame, min_shared_cases: int = 2) -> DataFrame:
     """Ordered pairs of crime types that are recorded in the same cases, with confidence and lift.
 
-    Pairs are only formed where they can become a rule. Types with too few cases are dropped first.
-    And since every rule needs two cases, the case with the most types, typically a catch-all number,
-    forms none: it only adds 1 to the pairs that other cases have found.
+    Pairs are only formed where they can become a rule. Cases of one type and types with too few
+    cases are just counted. And since every rule needs two cases, the case with the most types,
+    typically a catch-all number, forms none: it only adds 1 to the pairs that other cases have found.
     """
     if min_shared_cases < 2:
         raise ValueError("A rule needs at least two shared cases")
-    members = cut_lineage(
-        incidents.where(is_case_number(F.col("crime_id")) & F.col(CRIME_TYPE).isNotNull())
-        .select("crime_id", F.col(CRIME_TYPE).alias("crime_type"))
-        .distinct()
-    )
-    cases = members.groupBy("crime_id").agg(F.count("*").alias("types"))
-    all_cases, widest_case = cases.agg(F.count("*"), F.max_by("crime_id", "types")).first()
-    in_widest = F.col("crime_id") == F.lit(widest_case)
+    typed = incidents.where(is_case_number(F.col("crime_id")) & F.col(CRIME_TYPE).isNotNull())
+    typed = typed.select("crime_id", F.col(CRIME_TYPE).alias("crime_type"))
+    cases = cut_lineage(_tally_cases(typed))
+    all_cases = cases.agg(F.sum("cases")).scalar()
+
+    members = cut_lineage(lookup_join(typed, cases, ["crime_id"], "left_semi").distinct())
+    widest_case = members.groupBy("crime_id").count().agg(F.max_by("crime_id", "count")).first()[0]
+    in_widest = F.col("crime_id").eqNullSafe(F.lit(widest_case))
     types = cut_lineage(
-        members.groupBy("crime_type")
-        .agg(F.count("*").alias("cases"), F.bool_or(in_widest).alias("in_widest"))
+        cases.where(F.col("crime_id").isNull())
+        .unionByName(members.withColumn("cases", F.lit(1)))
+        .groupBy("crime_type")
+        .agg(F.sum("cases").alias("cases"), F.bool_or(in_widest).alias("in_widest"))
         .where(F.col("cases") >= min_shared_cases)
     )
 
-    mixed = members.where(~in_widest).join(cases.where(F.col("types") > 1), "crime_id", "left_semi")
-    mixed = cut_lineage(lookup_join(mixed, types, ["crime_type"], "left_semi"))
-    others = mixed.withColumnRenamed("crime_type", "other_type")
-    pairs = pair_join(mixed, others, ["crime_id"], F.col("crime_type") != F.col("other_type"))
+    pairable = lookup_join(members.where(~in_widest), types, ["crime_type"], "left_semi")
+    others = pairable.withColumnRenamed("crime_type", "other_type")
+    pairs = pair_join(pairable, others, ["crime_id"], F.col("crime_type") != F.col("other_type"))
 
     shared = F.col("count") + (F.col("in_widest") & F.col("other_in_widest")).cast("long")
     confidence = shared / F.col("cases")
@@ -76,3 +77,14 @@ def cooccurrence_rules(incidents: DataFrame, min_shared_cases: int = 2) -> DataF
             (confidence * all_cases / F.col("other_cases")).alias("lift"),
         )
     )
+
+
+def _tally_cases(typed: DataFrame) -> DataFrame:
+    """One row per `crime_id` that has several types, and one per `crime_type` for all its single-type `cases`."""
+    only_type = F.when(F.min("crime_type") == F.max("crime_type"), F.min("crime_type"))
+    return (
+        typed.groupBy("crime_id")
+        .agg(only_type.alias("crime_type"))
+        .groupBy(F.when(F.col("crime_type").isNull(), F.col("crime_id")).alias("crime_id"), "crime_type")
+        .agg(F.count("*").alias("cases"))
+    )
