@@ -16,12 +16,16 @@ from blotter.session import cut_lineage, shuffle_partitions
 
 MAX_EDITS = 2
 
-# Deletion signatures are very selective, but their number grows with the square of the length.
-LONGEST_SHORT_STREET = 40
+# Deletion signatures are very selective, but their number grows with the square of the places at
+# which a character may be deleted. Addresses with more places than this are matched by segments.
+MOST_PLACES = 40
+
+# Segments are cheap at any length, but pair up all who share one. More than this many are a crowd.
 SEGMENTS = 12
+CROWD = 100
 
 
-def usual_spellings(incidents: DataFrame) -> DataFrame:
+def usual_spellings(incidents: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Each normalized address with its `usual_address` and the `edit_count` between the two.
 
     That is the most frequent address, itself included, with the same block number (the first word)
@@ -29,12 +33,12 @@ def usual_spellings(incidents: DataFrame) -> DataFrame:
     """
     addresses = _ranked_addresses(incidents)
     length = F.length("street")
-    candidates = _short_candidates(addresses.where(length <= LONGEST_SHORT_STREET)).unionByName(
-        _long_candidates(addresses.where(length > LONGEST_SHORT_STREET - MAX_EDITS))
-    )
+    short = addresses.where(length <= MOST_PLACES).withColumn("places", F.sequence(F.lit(0), length))
+    long = addresses.where(length > MOST_PLACES - MAX_EDITS)
     better = addresses.select(F.col("rank").alias("better_rank"), F.col("address").alias("usual_address"))
     matches = (
-        candidates.distinct()
+        _best_by_deletions(short)
+        .unionByName(_long_candidates(long, crowd))
         .join(better, "better_rank")
         .join(addresses, "rank")
         .withColumn("edit_count", F.levenshtein("address", "usual_address", MAX_EDITS))
@@ -61,31 +65,36 @@ def _ranked_addresses(incidents: DataFrame) -> DataFrame:
         .withColumn("rank", F.monotonically_increasing_id())
         .withColumns({"block": block, "street": F.substr("address", F.length(block) + 1)})
     )
-    # Spread evenly, as each row is about to become hundreds.
-    return cut_lineage(ranked.repartition(shuffle_partitions(incidents.sparkSession), "rank"))
+    return _spread(ranked)
+
 
+def _spread(addresses: DataFrame) -> DataFrame:
+    """Keep the addresses spread over all tasks, however few they are: each is about to become hundreds of rows."""
+    return cut_lineage(addresses.repartition(shuffle_partitions(addresses.sparkSession), "rank"))
 
-def _positions(first: Column | int, last: Column | int) -> Column:
+
+def _each(first: Column | int, last: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
 
-def _short_candidates(addresses: DataFrame) -> DataFrame:
+def _best_by_deletions(addresses: DataFrame) -> DataFrame:
     """For each `rank`, the best `better_rank` within two edits, by deletion neighborhoods (Bocek et al., 2007).
 
-    A signature is what remains after deleting up to two characters, which leave gaps at the places
-    `early` and `late` (0 for none). Two addresses with one signature differ by an edit per gap, where
-    a gap at the same place in both counts once. Addresses with the same signature and gaps are thus
-    interchangeable, and only the best of them is offered, however many there are.
+    A signature is what remains after deleting the characters at two of the address's `places`, where
+    0 deletes none. That leaves gaps at `early` and `late`. Two addresses with one signature differ by
+    an edit per gap, where a gap at the same place in both counts once. Addresses with the same signature
+    and gaps are thus interchangeable, and only the best of them is offered, however many there are.
     """
     early, late = F.col("early"), F.col("late")
 
-    def deleting(text: str, position: Column) -> Column:
-        return F.when(position == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), position, 1))
+    def deleting(text: str, place: Column) -> Column:
+        return F.when(place == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), place, 1))
 
     variants = (
-        addresses.withColumn("late", _positions(0, F.length("street")))
+        addresses.withColumn("late", F.explode("places"))
         .withColumn("shorter", deleting("street", late))
-        .withColumn("early", _positions(0, F.greatest(late - 1, F.lit(0))))
+        .withColumn("early", F.explode("places"))
+        .where((early < late) | (early == 0))
         .select(
             F.xxhash64("block", deleting("shorter", early)).alias("signature"),
             "rank",
@@ -114,27 +123,70 @@ def _short_candidates(addresses: DataFrame) -> DataFrame:
     )
 
 
-def _long_candidates(addresses: DataFrame) -> DataFrame:
-    """Pairs (`rank`, `better_rank`) where one holds a rare segment of the other at about its place.
+def _long_candidates(addresses: DataFrame, crowd: int) -> DataFrame:
+    """Pairs (`rank`, `better_rank`) of long addresses that include each one's best match.
 
     Two edits spoil at most two segments, so of any three one survives, shifted by two at most. Each
-    address offers its three rarest, which keeps boilerplate in long remarks from pairing them all.
+    address offers its three rarest, and meets those that hold one of them at about its place.
+
+    Remarks made from one template have no three rare segments, and would all meet. But they part
+    ways at few places, so within such a crowd deletions at just those places find the matches. Only
+    pairs with an intricate member, one that parts from others at many places, still have to meet.
     """
-    size, segment = F.col("size"), F.col("segment")
+    own = _segments(addresses, slack=0)
+    rated = lookup_join(own, own.groupBy("signature").count(), ["signature"])
+    offers = cut_lineage(top_rows_per_group(rated, ["rank"], MAX_EDITS + 1, [F.col("count"), F.col("signature")]))
+    probes = _segments(addresses, slack=MAX_EDITS)
+    is_crowded = F.col("count") > crowd
+    if offers.where(is_crowded).isEmpty():
+        return _meet(probes, offers)
+
+    members = lookup_join(probes, offers.where(is_crowded).select("signature").distinct(), ["signature"], "left_semi")
+    members = _spread(_with_parting_places(addresses.join(members, "rank", "left_semi")))
+    is_plain = F.size("places") <= MOST_PLACES
+    plain, intricate = members.where(is_plain), members.where(~is_plain)
+    plain_offers = offers.where(is_crowded).join(plain, "rank", "left_semi")
+    return (
+        _best_by_deletions(plain)
+        .unionByName(_meet(probes.join(intricate, "rank", "left_semi"), plain_offers))
+        .unionByName(_meet(probes, offers.join(plain_offers, ["rank", "signature"], "left_anti")))
+    )
+
+
+def _segments(addresses: DataFrame, slack: int) -> DataFrame:
+    """The `signature` of each segment, for every length and shift up to `slack` from the address's own."""
+    length, size, segment = F.length("street"), F.col("size"), F.col("segment")
     start, stop = F.floor(size * segment / SEGMENTS), F.floor(size * (segment + 1) / SEGMENTS)
+    text = F.substr("street", (start + F.col("shift") + 1).cast("int"), (stop - start).cast("int"))
+    return (
+        addresses.withColumn("size", _each(length - slack, length + slack))
+        .withColumn("segment", _each(0, SEGMENTS - 1))
+        .withColumn("shift", _each(-slack, slack))
+        .select("rank", F.xxhash64("block", size, segment, text).alias("signature"))
+    )
 
-    def signature(shift: Column | int) -> Column:
-        text = F.substr("street", (start + shift + 1).cast("int"), (stop - start).cast("int"))
-        return F.xxhash64("block", size, segment, text).alias("signature")
 
-    segments = addresses.withColumn("segment", _positions(0, SEGMENTS - 1))
-    own = segments.withColumn("size", F.length("street")).select(F.col("rank").alias("better_rank"), signature(0))
-    rated = lookup_join(own, own.groupBy("signature").count(), ["signature"])
-    offers = top_rows_per_group(rated, ["better_rank"], MAX_EDITS + 1, [F.col("count"), F.col("signature")])
-    probes = (
-        segments.withColumn("size", _positions(F.length("street") - MAX_EDITS, F.length("street") + MAX_EDITS))
-        .withColumn("shift", _positions(-MAX_EDITS, MAX_EDITS))
-        .select("rank", signature(F.col("shift")))
+def _meet(probes: DataFrame, offers: DataFrame) -> DataFrame:
+    offers = offers.select("signature", F.col("rank").alias("better_rank"))
+    return pair_join(probes, offers, ["signature"], F.col("better_rank") < F.col("rank")).drop("signature").distinct()
+
+
+def _with_parting_places(addresses: DataFrame) -> DataFrame:
+    """Add the `places` at which an address first differs from some other, read from the start or from the end.
+
+    Two edits can always be made at the first and the last difference or, where those coincide, there
+    and at the next place. No other places are needed.
+    """
+    place, length = F.col("place"), F.length("street")
+    before = F.xxhash64(F.lit("before"), "block", F.left("street", place - 1))
+    after = F.xxhash64(F.lit("after"), "block", F.substr("street", place + 1))
+    # Just outside its text an address holds no character, and there it differs from a longer one.
+    character = F.when(place.between(1, length), F.ascii(F.substr("street", place, F.lit(1)))).otherwise(-1)
+    steps = addresses.withColumn("place", _each(0, length + 1)).select(
+        "rank", place, character.alias("character"), F.explode(F.array(before, after)).alias("context")
     )
-    met = pair_join(probes, offers, ["signature"], F.col("better_rank") < F.col("rank"))
-    return met.select("rank", "better_rank")
+    forks = steps.groupBy("context").agg((F.min("character") < F.max("character")).alias("is_fork")).where("is_fork")
+    partings = lookup_join(steps, forks, ["context"], "left_semi")
+    places = partings.groupBy("rank").agg(F.flatten(F.collect_set(F.array(place, place + 1))).alias("places"))
+    with_zero = F.array_union(F.lit([0]), F.coalesce("places", F.lit([0])))
+    return addresses.join(places, "rank", "left").withColumn("places", with_zero)

@@ -28,7 +28,7 @@ BOXES_PER_TILE_SIDE = 10
 BOX_SIDE_RADII = 0.7
 
 # Flat distances only rule things out, and this margin keeps them from ruling out too much.
-FLAT_MARGIN = 1.01
+FLAT_MARGIN = 1.0001
 
 
 def event() -> Column:
@@ -111,9 +111,10 @@ class Closeness:
         return self._may_reach(box, *extent, later["first"]["time"])
 
     def _may_reach(self, box: Column, south: Column, north: Column, west: Column, east: Column, time: Column) -> Column:
-        up = F.greatest(box["south"] - north, south - box["north"], F.lit(0.0)) / self._lat_reach
-        across = F.greatest(box["west"] - east, west - box["east"], F.lit(0.0)) / self._lon_reach
-        return (up * up + across * across <= 1) & (time <= box["last"]["time"] + self.window)
+        narrowest = F.cos(F.radians(F.greatest(-south, north) + self._lat_reach))
+        up = F.greatest(box["south"] - north, south - box["north"], F.lit(0.0))
+        across = F.greatest(box["west"] - east, west - box["east"], F.lit(0.0)) * narrowest
+        return (up * up + across * across <= self._lat_reach**2) & (time <= box["last"]["time"] + self.window)
 
     @property
     def _lat_reach(self) -> float:

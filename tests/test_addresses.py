@@ -3,9 +3,10 @@
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from blotter.quality.addresses import LONGEST_SHORT_STREET, usual_spellings
+from blotter.quality.addresses import MOST_PLACES, usual_spellings
 from blotter.sources.inputs import read_input
 from tests.support import assert_same_rows, frame, incident, on_data
 
@@ -23,8 +24,9 @@ SELECT *, levenshtein(address, usual) FROM best
 """
 
 
-def assert_matches_all_pairs(incidents):
-    assert_same_rows(usual_spellings(incidents), incidents.sparkSession.sql(ALL_PAIRS, incidents=incidents).collect())
+def assert_matches_all_pairs(incidents, **options):
+    expected = incidents.sparkSession.sql(ALL_PAIRS, incidents=incidents).collect()
+    assert_same_rows(usual_spellings(incidents, **options), expected)
 
 
 def with_addresses(spark, addresses):
@@ -43,15 +45,34 @@ def test_recorded_addresses(spark, data):
     assert_matches_all_pairs(read_input(spark, data, "incidents"))
 
 
-def test_misspellings_of_every_length(spark, as_on_a_cluster):
+@pytest.mark.parametrize("crowd", [1, 100])
+def test_misspellings_of_every_length(spark, as_on_a_cluster, crowd):
     # Random text with random typing errors, made up for the test.
     chance, letters = random.Random(3), "ABÖ\U0001f600 "
-    lengths = [0, 1, 2, 5, 15, *range(LONGEST_SHORT_STREET - 4, LONGEST_SHORT_STREET + 5), 70, 600]
+    lengths = [0, 1, 2, 5, 15, *range(MOST_PLACES - 4, MOST_PLACES + 5), 70, 600]
     streets = ["".join(chance.choices(letters, k=length)) for length in lengths for _ in range(3)]
     addresses = [f"{chance.choice('112')} {misspell(chance, street, letters)}" for street in streets for _ in range(16)]
+    assert_matches_all_pairs(with_addresses(spark, addresses), crowd=crowd)
+
+
+def test_crowds_of_remarks_from_one_template_with_and_without_typing_errors(spark):
+    # The remarks are made up for the test.
+    chance = random.Random(5)
+    numbered = "9 CALLER STATES THAT THE CAR WAS BEHIND THE SHOP, SEE REPORT {} FOR MORE"
+    mistyped = "9 NO ONE CAME TO THE DOOR, SO A CARD WAS LEFT IN THE LETTER BOX OF FLAT {}"
+    addresses = [numbered.format(chance.randrange(10 ** chance.randint(3, 6))) for _ in range(250)]
+    addresses += [misspell(chance, mistyped.format(chance.randrange(999)), "X") for _ in range(40)]
+    addresses += [mistyped.format(chance.randrange(999)) for _ in range(200)]
     assert_matches_all_pairs(with_addresses(spark, addresses))
 
 
+def test_every_pair_of_repetitive_endings_in_a_crowd(spark):
+    endings = ["".join(word) for length in range(5) for word in itertools.product("AB", repeat=length)]
+    pairs = enumerate(itertools.combinations(endings, 2))
+    addresses = [f"{block} {'-' * MOST_PLACES}{ending}" for block, pair in pairs for ending in pair]
+    assert_matches_all_pairs(with_addresses(spark, addresses), crowd=0)
+
+
 def test_a_block_in_which_every_address_has_many_neighbors(spark):
     words = ["".join(word) for length in range(6) for word in itertools.product("ABC", repeat=length)]
     assert_matches_all_pairs(with_addresses(spark, [f"7 {word}" for word in random.Random(4).choices(words, k=900)]))
