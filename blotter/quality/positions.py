@@ -15,29 +15,28 @@ def repair_positions(incidents: DataFrame, bounds: Bounds = CITY) -> DataFrame:
     """Give every incident the best position within `bounds`, and name it in `position_source`.
 
     In order of preference: its own 'columns', its nested 'location', the commonest position of its
-    'address', or 'none'. Only the few rows that get as far as the address are shuffled.
+    'address', or 'none'. Only the few rows whose own columns fail take part in the join.
     """
-    address = F.col("masked_address")
-    nested = [parse_decimal(F.col("location")[key]) for key in ("latitude", "longitude")]
-
-    def position(latitude: Column, longitude: Column, source: str) -> Column:
-        found = F.struct(latitude.alias("latitude"), longitude.alias("longitude"), F.lit(source).alias("source"))
-        return F.when(bounds.holds(latitude, longitude), found)
-
-    own = F.coalesce(position(F.col("coord1"), F.col("coord2"), "columns"), position(*nested, "location"))
+    address, has_position = F.col("masked_address"), bounds.holds_incident()
+    latitude, longitude = (parse_decimal(F.col("location")[key]) for key in ("latitude", "longitude"))
+    nested = F.when(bounds.holds(latitude, longitude), _position(latitude, longitude, "location"))
     usual = (
-        incidents.where(bounds.holds_incident() & is_known_address(address) & (F.trim(address) != ""))
+        incidents.where(has_position & is_known_address(address) & (F.trim(address) != ""))
         .groupBy(address, "coord1", "coord2")
         .count()
         .groupBy(address)
-        .agg(commonest(position(F.col("coord1"), F.col("coord2"), "address"), F.col("count")).alias("position"))
+        .agg(commonest(_position(F.col("coord1"), F.col("coord2"), "address"), F.col("count")).alias("usual"))
+    )
+    sound = incidents.where(has_position).select(
+        "crime_id", address, _position(F.col("coord1"), F.col("coord2"), "columns").alias("position")
     )
-    placed = incidents.where(own.isNotNull()).select("crime_id", address, own.alias("position"))
-    unplaced = incidents.where(own.isNull()).select("crime_id", address)
-    return placed.unionByName(lookup_join(unplaced, usual, ["masked_address"], "left")).select(
-        "crime_id",
-        address,
-        "position.latitude",
-        "position.longitude",
-        F.coalesce("position.source", F.lit("none")).alias("position_source"),
+    faulty = incidents.where(~has_position.eqNullSafe(True)).select("crime_id", address, nested.alias("nested"))
+    nowhere = _position(F.lit(None), F.lit(None), "none")
+    repaired = lookup_join(faulty, usual, ["masked_address"], "left").select(
+        "crime_id", address, F.coalesce("nested", "usual", nowhere).alias("position")
     )
+    return sound.unionByName(repaired).select("crime_id", address, "position.*")
+
+
+def _position(latitude: Column, longitude: Column, source: str) -> Column:
+    return F.struct(latitude.alias("latitude"), longitude.alias("longitude"), F.lit(source).alias("position_source"))

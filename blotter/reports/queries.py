@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.counts import daily_counts, heaviest_days, monthly_counts
+from blotter.operators.periods import in_year
 from blotter.plans.report import INCIDENT_VIEW, offer_view
 from blotter.reports import dashboard, estimates, indicators, patterns, revisions, trends
 from blotter.schemas import REPORT_YEAR
@@ -25,7 +26,7 @@ def report_category_distribution(spark: SparkSession, data_dir: str) -> DataFram
 
 def report_monthly_trend(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The total of each month of the report year."""
-    return dashboard.monthly_trend(dashboard.of_year(_monthly_report(spark, data_dir), year))
+    return dashboard.monthly_trend(monthly_counts(in_year(read_input(spark, data_dir, "incidents"), year)))
 
 
 def report_top_types(spark: SparkSession, data_dir: str) -> DataFrame:
