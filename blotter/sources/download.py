@@ -96,21 +96,22 @@ def read_pages(spark: SparkSession, source: PagedSource, start: int, stop: int)
 def download(spark: SparkSession, source: PagedSource, record_limit: int | None = None) -> DataFrame:
     """The responses of a whole download, or of enough pages for a trial of `record_limit` records.
 
-    The source does not say how many pages it has, so they are fetched in waves until one ends with
-    an empty page. Waves grow with the download, which keeps both their number and the requests past
-    the end small. Each is checkpointed, so a lost executor never causes a second, different download.
+    The source does not say how many pages it has, and a stray page can be empty, so pages are fetched
+    in waves until a whole wave holds no record. Waves grow with the download, which keeps both their
+    number and the requests past the end small. Each is checkpointed, so a lost executor never causes
+    a second, different download.
     """
-    responses, start, records = None, 0, 0
+    responses, start, pages, records = None, 0, source.connections, 0
     while True:
-        stop = start + max(source.connections, start // 4)
-        wave = cut_lineage(read_pages(spark, source, start, stop))
+        wave = cut_lineage(read_pages(spark, source, start, start + pages))
         responses = wave if responses is None else responses.unionByName(wave)
         size = F.when(F.col("usable_count") > 0, F.size("records"))
         usable_page = F.when(size.isNotNull(), F.col("page_no"))
         wave_records, last_size = choose_pages(wave, ()).agg(F.sum(size), F.max_by(size, usable_page)).first()
-        if last_size is None:
-            raise DownloadError(f"None of the pages {start} to {stop - 1} could be fetched")
+        if wave_records is None:
+            raise DownloadError(f"None of the {pages} pages from page {start} on could be fetched")
         records += wave_records
-        if last_size == 0 or (record_limit is not None and records >= record_limit):
+        if wave_records == 0 or (record_limit is not None and records >= record_limit):
             return responses
-        start = stop
+        start += pages
+        pages = max(source.connections, start // 4 if last_size else 0)

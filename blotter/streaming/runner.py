@@ -97,8 +97,11 @@ def first_deliveries(updates: DataFrame) -> DataFrame:
 
 
 def holds_batch(table: Table, batch_no: int) -> bool:
-    """Whether the table has committed this batch already."""
-    return table.note().get(BATCH_NO, -1) >= batch_no
+    """Whether the table has committed this batch already. Only its latest batch can come again."""
+    latest = table.note().get(BATCH_NO, -1)
+    if batch_no < latest:
+        raise RuntimeError(f"The stream is at batch {batch_no}, but {table.name} at {latest}: its progress was lost")
+    return batch_no == latest
 
 
 def append_batch(table: Table, rows: DataFrame, batch_no: int, layout: Layout = PLAIN) -> None:

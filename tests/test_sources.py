@@ -74,7 +74,9 @@ def test_a_request_is_retried_until_its_answer_is_usable():
 
 
 def test_a_download_runs_in_parallel_to_the_end_and_records_lost_pages(spark, tmp_path):
-    source = source_on_disk(tmp_path, [page("a", "b"), page(), page("c", "d"), None, page("e"), page()])
+    stray_empty_page, lost_page, past_the_end = page(), None, [page()] * 4
+    bodies = [page("a", "b"), page("c", "d"), stray_empty_page, lost_page, page("e"), *past_the_end]
+    source = source_on_disk(tmp_path, bodies)
     assert read_pages(spark, source, 0, 6).rdd.getNumPartitions() == 3
     responses = download(spark, source)
     (tmp_path / "from-0.json").write_text(page("changed after the download"))

@@ -14,7 +14,7 @@ from blotter.schemas import LINE, UPDATE
 from blotter.sources.inputs import INPUT_SCHEMAS, read_input
 from blotter.sources.tables import Table
 from blotter.streaming import counts, episodes, logs
-from blotter.streaming.runner import compact_batches, read_arrivals
+from blotter.streaming.runner import append_batch, compact_batches, read_arrivals
 from tests.awkward import awkward_inputs
 from tests.support import arrow, assert_same_rows, at, data_files, select, stopped_before_commit, update
 
@@ -116,3 +116,12 @@ def test_ingest_quarantines_corrupt_lines_and_goes_on_after_a_compaction(spark,
     logs.ingest_lines(landing.stream(), table)
     assert_same_rows(table.read().select("line_id"), [(0,), (1,), (2,), (3,)])
     assert_same_rows(table.companion("quarantine").read().select("line_id", "payload"), [(4, "{")])
+
+
+def test_a_stream_that_starts_over_fails_instead_of_skipping_batches(spark, warehouse):
+    table = warehouse.table("log")
+    for batch_no in (0, 1, 1):
+        append_batch(table, spark.range(1), batch_no)
+    assert table.read().count() == 2
+    with pytest.raises(RuntimeError, match="progress was lost"):
+        append_batch(table, spark.range(1), 0)
