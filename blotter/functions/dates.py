@@ -26,6 +26,11 @@ def parse_time(text: Column, time_format: str | None = None) -> Column:
     return F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern))
 
 
+def month_start(time: Column) -> Column:
+    """The first day of the month of a time or date."""
+    return F.trunc(time.cast("date"), "month")
+
+
 def offense_day() -> Column:
     """The calendar day of the offense."""
     return F.col(OFFENSE_TIME).cast("date").alias("offense_day")
@@ -33,7 +38,7 @@ def offense_day() -> Column:
 
 def offense_month() -> Column:
     """The first day of the offense's month."""
-    return F.trunc(F.col(OFFENSE_TIME).cast("date"), "month").alias("offense_month")
+    return month_start(F.col(OFFENSE_TIME)).alias("offense_month")
 
 
 def offense_year() -> Column:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import time_bucket
+from blotter.functions.dates import month_start, time_bucket
 from blotter.functions.text import is_known_address, normalize_address
 from blotter.operators.changes import is_addition
 from blotter.operators.counts import dated_cases
@@ -42,7 +42,7 @@ def keep_address_episodes(
             table.replace(_join_spans(spans, gap), BY_LAST_MONTH, {BATCH_NO: batch_no})
             return
         stored = table.read()
-        since = fresh.agg(_month(F.min(OFFENSE_TIME) - gap)).first()[0]
+        since = fresh.agg(month_start(F.min(OFFENSE_TIME) - gap)).first()[0]
         reachable = stored.where(F.col("last_month") >= F.lit(since)).join(spans, "address", "left_semi")
         rejoined = _join_spans(reachable.select(*EPISODE_COLUMNS).unionByName(spans), gap)
         added, superseded = cut_lineage(rejoined.subtract(reachable)), cut_lineage(reachable.subtract(rejoined))
@@ -58,10 +58,6 @@ def repeat_episodes(table: Table) -> DataFrame:
     return table.read().where(F.col("incident_count") > 1).select(*EPISODE_COLUMNS)
 
 
-def _month(time: Column) -> Column:
-    return F.trunc(time.cast("date"), "month")
-
-
 def _spans(incidents: DataFrame, gap: timedelta) -> DataFrame:
     """Collapse the incidents of an address within one `gap`-long interval, which share an episode.
 
@@ -86,5 +82,5 @@ def _join_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
         .agg(F.min("first_offense"), F.max("last_offense"), F.sum("incident_count"))
         .drop("episode")
         .toDF(*EPISODE_COLUMNS)
-        .withColumn("last_month", _month(F.col("last_offense")))
+        .withColumn("last_month", month_start(F.col("last_offense")))
     )

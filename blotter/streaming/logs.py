@@ -7,19 +7,21 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import offense_month, seconds_between, time_bucket
+from blotter.functions.dates import month_start, offense_month, seconds_between, time_bucket
 from blotter.operators.changes import is_addition
 from blotter.operators.cleaning import DEFAULT_RULES, MALFORMED_FLAGS, CleaningRules, clean
-from blotter.operators.joins import pair_join
+from blotter.operators.joins import lookup_join, pair_join
 from blotter.plans.load import BY_MONTH
 from blotter.schemas import CRIME_TYPE, OFFENSE_TIME
 from blotter.session import cut_lineage
+from blotter.sources.layouts import Layout
 from blotter.sources.lines import parse_lines
 from blotter.sources.tables import Table
 from blotter.streaming.runner import BATCH_NO, append_batch, first_deliveries, run_stream
 
 LATE_AFTER = timedelta(days=30)
 RECLASSIFIED_WITHIN = timedelta(days=30)
+BY_PUBLISHED_MONTH = Layout(partition_by=("published_month",))
 
 
 def ingest_lines(
@@ -56,7 +58,8 @@ def log_reclassifications(
 
     Either half may arrive first, and arbitrarily late. A stream-stream join would keep all updates
     in state and all of a much-changed case in one task, so the halves go to `<table>_seen`, and a
-    pair is logged by the batch that brings its second half.
+    pair is logged by the batch that brings its second half. A batch reads back only its own cases,
+    from only the months within reach.
     """
     seen = table.companion("seen")
     halves = updates.where(F.col("crime_id").isNotNull() & F.col("change_kind").isin("add", "correct")).select(
@@ -64,33 +67,35 @@ def log_reclassifications(
     )
 
     def write(fresh: DataFrame, batch_no: int) -> None:
-        append_batch(seen, fresh, batch_no)
-        # These bounds reach the Parquet scan, which then skips the files of other periods.
-        earliest = fresh.agg(F.min("published_at") - within).scalar()
-        latest = fresh.agg(F.max("published_at") + within).scalar()
-        nearby = cut_lineage(seen.read().where(F.col("published_at").between(earliest, latest)))
-        append_batch(table, _new_reclassifications(nearby, batch_no, within), batch_no)
+        published = F.col("published_at")
+        nearby = fresh.withColumn("is_new", F.lit(True))
+        if seen.current():
+            months = fresh.agg(month_start(F.min(published) - within), month_start(F.max(published) + within)).first()
+            earlier = seen.read().where(F.col("published_month").between(*months) & (F.col(BATCH_NO) != batch_no))
+            earlier = lookup_join(earlier, fresh.select("crime_id").distinct(), ["crime_id"], "left_semi")
+            nearby = nearby.unionByName(cut_lineage(earlier.select(*fresh.columns, F.lit(False).alias("is_new"))))
+        append_batch(seen, fresh.withColumn("published_month", month_start(published)), batch_no, BY_PUBLISHED_MONTH)
+        append_batch(table, _new_reclassifications(nearby, within), batch_no)
 
     run_stream(first_deliveries(halves), table, write, every=every)
 
 
-def _new_reclassifications(halves: DataFrame, batch_no: int, within: timedelta) -> DataFrame:
-    """The pairs among `halves` of which at least one half came in batch `batch_no`.
+def _new_reclassifications(halves: DataFrame, within: timedelta) -> DataFrame:
+    """The pairs among `halves` of which at least one half `is_new`.
 
     An addition first meets the types that its case was corrected to around that time, and only then
-    the corrections of the other types. Corrections that keep the type, however many, cost nothing.
+    the corrections of the other types. Corrections that keep the type, however many, are never met.
     """
-    is_new = F.col(BATCH_NO) == batch_no
     period = time_bucket(F.col("published_at"), within)
     additions = halves.where("is_add").select(
         "crime_id",
         F.explode(F.array(period, period + 1)).alias("period"),
-        F.struct("update_id", "published_at", "type", is_new.alias("is_new")).alias("added"),
+        F.struct("update_id", "published_at", "type", "is_new").alias("added"),
     )
     corrections = halves.where("NOT is_add").select(
         "crime_id",
         period.alias("period"),
-        F.struct("type", is_new.alias("is_new")).alias("kind"),
+        F.struct("type", "is_new").alias("kind"),
         F.struct("update_id", "published_at").alias("corrected"),
     )
     added, kind, corrected = F.col("added"), F.col("kind"), F.col("corrected")
@@ -102,8 +107,8 @@ def _new_reclassifications(halves: DataFrame, batch_no: int, within: timedelta)
     kinds = corrections.groupBy(*keys).agg(
         F.min(corrected["published_at"]).alias("first"), F.max(corrected["published_at"]).alias("last")
     )
-    is_news = ~added["type"].eqNullSafe(kind["type"]) & (added["is_new"] | kind["is_new"])
-    leads = pair_join(additions, kinds, keys[:2], is_news & is_timely(F.col("first"), F.col("last")))
+    is_wanted = ~added["type"].eqNullSafe(kind["type"]) & (added["is_new"] | kind["is_new"])
+    leads = pair_join(additions, kinds, keys[:2], is_wanted & is_timely(F.col("first"), F.col("last")))
     moment = corrected["published_at"]
     return pair_join(cut_lineage(leads), corrections, keys, is_timely(moment, moment)).select(
         added["update_id"].alias("add_id"),

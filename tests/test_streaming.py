@@ -1,7 +1,9 @@
 """Streams give the batch result whatever the arrival order, batch boundaries and restarts."""
 
 import random
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
@@ -47,7 +49,8 @@ class Landing:
 
     def land(self, *records):
         name = f"{len(list(self.folder.iterdir()))}.parquet"
-        pq.write_table(arrow(records, self.schema), self.folder / name)
+        pq.write_table(arrow(records, self.schema), self.folder / f".{name}")
+        (self.folder / f".{name}").rename(self.folder / name)
 
     def stream(self):
         return read_arrivals(self.spark, str(self.folder), self.schema, files_per_batch=1)
@@ -92,7 +95,7 @@ def test_shuffled_batches_and_stops_give_the_batch_result(spark, warehouse, tmp_
 def test_a_late_update_joins_two_episodes_and_leaves_other_months_alone(spark, warehouse, tmp_path):
     table, landing = warehouse.table("episodes"), Landing(spark, tmp_path, UPDATE)
     times = ["2023-01-28", "2023-01-29", "2023-02-04", "2023-02-05", "2023-06-01"]
-    landing.land(*(update(no, "add", "a", time=time) for no, time in enumerate(times)))
+    landing.land(*(update(no, "add", "a", time=moment) for no, moment in enumerate(times)))
     episodes.keep_address_episodes(landing.stream(), table)
     assert episodes.repeat_episodes(table).count() == 2
     june = {path for path in data_files(table) if "2023-06" in path.parent.name}
@@ -103,6 +106,18 @@ def test_a_late_update_joins_two_episodes_and_leaves_other_months_alone(spark, w
     assert june and june < data_files(table)
 
 
+def test_a_correction_waits_for_its_addition_and_other_months_are_not_reread(spark, warehouse, tmp_path):
+    table, landing = warehouse.table("reclassified"), Landing(spark, tmp_path, UPDATE)
+    landing.land(update(1, "add", "a", "2023-01-15"), update(2, "correct", "a", "2023-07-01", crime_type="Robbery"))
+    logs.log_reclassifications(landing.stream(), table)
+    (january,) = [path for path in data_files(table.companion("seen")) if "=2023-01" in str(path)]
+    january.write_bytes(b"spoiled by the test")
+
+    landing.land(update(3, "add", "a", "2023-06-01"))
+    logs.log_reclassifications(landing.stream(), table)
+    assert_same_rows(table.read().drop("batch_no"), [(3, 2, "a", "Shoplifting", "Robbery", 30 * 24 * 60)])
+
+
 def test_ingest_quarantines_corrupt_lines_and_goes_on_after_a_compaction(spark, warehouse, tmp_path):
     table, landing = warehouse.table("landed"), Landing(spark, tmp_path, LINE)
     for no in range(3):
@@ -118,6 +133,23 @@ def test_ingest_quarantines_corrupt_lines_and_goes_on_after_a_compaction(spark,
     assert_same_rows(table.companion("quarantine").read().select("line_id", "payload"), [(4, "{")])
 
 
+def test_a_polling_stream_takes_in_files_that_land_while_it_runs(spark, warehouse, tmp_path):
+    table, landing = warehouse.table("log"), Landing(spark, tmp_path, UPDATE)
+    job = ThreadPoolExecutor(1).submit(logs.log_updates, landing.stream(), table, every="100 milliseconds")
+    while not (spark.streams.active or job.done()):
+        time.sleep(0.05)
+    (query,) = spark.streams.active
+    try:
+        for batch_no, update_id in enumerate([1, 1, 2]):
+            landing.land(update(update_id, "add", "a"))
+            while warehouse.table("log").note().get("batch_no") != batch_no:
+                query.processAllAvailable()
+    finally:
+        query.stop()
+    job.result(timeout=60)
+    assert_same_rows(table.read().select("update_id"), [(1,), (2,)])
+
+
 def test_a_stream_that_starts_over_fails_instead_of_skipping_batches(spark, warehouse):
     table = warehouse.table("log")
     for batch_no in (0, 1, 1):
