@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.joins import lookup_join
 from blotter.schemas import struct_of
-from blotter.session import cut_lineage
+from blotter.session import cut_and_measure
 
 EDGES_PER_PIECE = 1_000_000
 
@@ -33,15 +33,15 @@ def connected_components(
     pass then goes by those, and leaves much less for the others.
     """
     passes = []
-    pieces = _grouped_by(edges, locality) if locality else _grouped_by_ends(edges)
+    pieces = _grouped_by(edges, locality) if locality else _grouped_by_ends(edges, edges_per_piece)
     while True:
-        roots = cut_lineage(_contract(pieces, len(passes), edges_per_piece))
-        component = F.array_min("roots")
+        component, shared = F.array_min("roots"), F.size("roots") > 1
+        roots, shared_nodes = cut_and_measure(_contract(pieces, len(passes), edges_per_piece), F.count_if(shared))
         passes.append(roots.select("node", component.alias("component")))
-        links = roots.where(F.size("roots") > 1).select(component, F.explode(F.array_remove("roots", component)))
-        if links.isEmpty():
+        if not shared_nodes:
             break
-        pieces = _grouped_by_ends(links.toDF("source", "target").distinct())
+        links = roots.where(shared).select(component, F.explode(F.array_remove("roots", component)))
+        pieces = _grouped_by_ends(links.toDF("source", "target").distinct(), edges_per_piece)
 
     labels = passes.pop()
     for earlier in reversed(passes):
@@ -54,7 +54,11 @@ def _grouped_by(edges: DataFrame, columns: Sequence[str]) -> DataFrame:
     return edges.hint("rebalance", *columns).sortWithinPartitions(*columns)
 
 
-def _grouped_by_ends(edges: DataFrame) -> DataFrame:
+def _grouped_by_ends(edges: DataFrame, edges_per_piece: int) -> DataFrame:
+    """Edges that share a node, side by side. A graph that has shrunk to one piece is finished in one pass."""
+    edges, count = cut_and_measure(edges, F.count("*"))
+    if count < edges_per_piece:
+        return edges.coalesce(1)
     return _grouped_by(edges.withColumn("end", F.explode(F.array("source", "target"))), ["end"])
 
 

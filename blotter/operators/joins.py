@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from blotter.functions.numbers import total
-from blotter.session import cut_lineage, local_rows, shuffle_partitions
+from blotter.session import cut_and_measure, shuffle_partitions
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -40,9 +40,10 @@ def lookup_join(
     `right` is computed and measured first. Up to `broadcast_bytes` it is broadcast, unless the session
     has turned broadcasts off, and `left` is not shuffled at all. Beyond that this is a `salted_join`.
     """
-    right = cut_lineage(right.select(*keys) if how in ("left_semi", "left_anti") else right)
+    right = right.select(*keys) if how in ("left_semi", "left_anti") else right
+    right, size = cut_and_measure(right, total(_row_bytes(right)))
     may_broadcast = not left.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if may_broadcast and right.agg(total(_row_bytes(right))).first()[0] <= broadcast_bytes:
+    if may_broadcast and size <= broadcast_bytes:
         return left.join(F.broadcast(right), list(keys), how)
     return salted_join(left, right, keys, how)
 
@@ -129,10 +130,10 @@ def _hot_keys(sides: Mapping[str, DataFrame], keys: Sequence[str], rows_per_task
         .where(F.array_max(F.array(*sides)) > 1)
         .orderBy(F.desc("probes"))
         .drop("probes")
-        .take(MAX_HOT_KEYS)
+        .limit(MAX_HOT_KEYS)
     )
-    columns = ", ".join(f"{name} long" for name in ("_key", *sides))
-    return F.broadcast(local_rows(spark, heaviest, columns)) if heaviest else None
+    heaviest, found = cut_and_measure(heaviest, F.count("*"))
+    return F.broadcast(heaviest) if found else None
 
 
 def _salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame, dealt: str | None) -> DataFrame:

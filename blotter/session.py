@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from blotter.sources.files import Folder
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -63,15 +65,12 @@ def local_rows(spark: SparkSession, rows: Iterable[tuple], columns: str) -> Data
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`, which every executor can reach.
 
-    A local session without one gets a temporary folder. On a cluster that would not be shared, so
-    there the setting is required.
+    A session without one uses a folder in `spark.sql.warehouse.dir`, which executors share as well.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="blotter-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/blotter-checkpoints"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -82,7 +81,23 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/blotter-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def staging_folder(spark: SparkSession) -> Iterator[str]:
+    """A `scratch_folder` for files that only the block needs. It is removed when the block ends."""
+    folder = Folder(spark, scratch_folder(spark))
+    try:
+        yield folder.uri
+    finally:
+        folder.remove()
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def cut_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """`cut_lineage`, and the value of the aggregate `measure` over the same rows, in one pass."""
+    observation = Observation()
+    return cut_lineage(rows.observe(observation, measure.alias("measure"))), observation.get["measure"]

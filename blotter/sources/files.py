@@ -35,6 +35,10 @@ class Folder:
         """Whether a file or folder of that name exists here."""
         return self._files.exists(self._path_type(f"{self.uri}/{name}"))
 
+    def remove(self) -> None:
+        """Remove the folder with its contents. This is only for a folder that the same run has made."""
+        self._files.delete(self._path_type(self.uri), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path_type(f"{self.uri}/{name}"))

@@ -82,14 +82,14 @@ def test_top_rows_per_group_are_limited_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in physical_plan(top_rows_per_group(skewed, ["key"], 3, [F.desc("value")]))
 
 
-@pytest.mark.parametrize("locality", [[], ["source"]])
-def test_components_of_chains_stars_loops_and_repeats(spark, as_on_a_cluster, locality):
+@pytest.mark.parametrize("locality, edges_per_piece", [([], 200), (["source"], 200), ([], 10_000)])
+def test_components_of_chains_stars_loops_and_repeats(spark, as_on_a_cluster, locality, edges_per_piece):
     chance = random.Random(1)
     chain = [(f"c{no:04d}", f"c{no + 1:04d}") for no in range(400)]
     star = [("hub", f"s{no}") for no in range(300)]
     scattered = [(f"r{chance.randrange(300)}", f"r{chance.randrange(300)}") for _ in range(140)]
     edges = chain + star + scattered * 2 + [("alone", "alone"), ("", "é")]
-    labels = connected_components(local_rows(spark, edges, "source string, target string"), locality)
+    labels = connected_components(local_rows(spark, edges, "source string, target string"), locality, edges_per_piece)
     groups = dict(labels.groupBy("component").agg(F.collect_list("node")).collect())
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, connected_sets(edges)))
     assert all(component in members for component, members in groups.items())

@@ -1,5 +1,4 @@
 from datetime import date
-from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -124,15 +123,11 @@ def test_default_settings_yield_to_the_session_and_are_undone(spark):
     assert (spark.conf.get(own), spark.conf.get(unset, None)) == ("8", None)
 
 
-def test_only_a_local_session_may_go_without_a_shared_folder(tmp_path):
-    def session(master, folder):
-        spark = mock.Mock()
-        spark.conf.get.return_value = spark.sparkContext.getCheckpointDir.return_value = folder
-        spark.sparkContext.master = master
+def test_the_shared_folder_falls_back_to_the_warehouse():
+    def session(settings):
+        spark = mock.Mock(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse", **settings})
+        spark.sparkContext.getCheckpointDir.return_value = None
         return spark
 
-    assert shared_folder(session("yarn", "hdfs:///checkpoints/")) == "hdfs:///checkpoints"
-    with mock.patch("tempfile.tempdir", str(tmp_path)):
-        assert Path(shared_folder(session("local[2]", None))).parent == tmp_path
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session("yarn", None))
+    assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///checkpoints/"})) == "hdfs:///checkpoints"
+    assert shared_folder(session({})) == "hdfs:///warehouse/blotter-checkpoints"
