@@ -73,7 +73,7 @@ def _best_windows(documents: DataFrame, benchmark: DataFrame, rules: LeakRules)
     items, sizes = cut_and_measure(_items(lookup_join(item_shingles, weights, ["shingle"])), F.collect_set("size"))
 
     shingles = _shingles(documents.select(document_key(), "text"), rules.shingle_words)
-    hits = lookup_join(shingles, weights, ["shingle"])
+    hits = lookup_join(shingles, weights, ["shingle"]).distinct()
     windows = _windows(hits, sorted(sizes) or [1], n_items.bit_length(), rules.threshold)
     candidates = rules.index.join(windows, items.select("item", "size", "fingerprint"), ["size"])
 
@@ -108,7 +108,7 @@ def _weighted_shingle() -> Column:
 
 
 def _weight_of(shingles: Column) -> Column:
-    return F.aggregate(shingles, F.lit(0).cast("long"), lambda so_far, shingle: so_far + shingle.bitwiseAND(WEIGHT_BITS))
+    return F.aggregate(shingles, F.lit(0).cast("long"), lambda so_far, each: so_far + each.bitwiseAND(WEIGHT_BITS))
 
 
 def _items(shingles: DataFrame) -> DataFrame:
@@ -161,7 +161,8 @@ def _stretches(hits: DataFrame, longest: int) -> DataFrame:
     `hits_through[d]` counts the hits up to d words after the first one.
     """
     position = F.col("position")
-    reached_from = F.sequence(F.floor(F.greatest(position - longest + 1, F.lit(0)) / STRETCH), F.floor(position / STRETCH))
+    earliest_start = F.greatest(position - longest + 1, F.lit(0))
+    reached_from = F.sequence(F.floor(earliest_start / STRETCH), F.floor(position / STRETCH))
     in_order = Window.partitionBy("key", "size", "stretch").orderBy("position")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     gap = F.coalesce(F.lead("position").over(in_order) - position, F.lit(1))
