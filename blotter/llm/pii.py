@@ -1,7 +1,8 @@
 """Finding and masking personal data: fixed patterns, and a conditional random field for what they miss.
 
-The field tags the words of each line as outside, beginning or inside a span of some kind. It sees the
-shapes of a word and its neighbors, their punctuation, and the few words common enough in training to be cues.
+The field tags each word of a line as lying outside all spans, or as the first, second, ... word of a span
+of some kind. It sees the shapes of a word and its neighbors, their punctuation, and the few words that are
+common enough in training to be cues.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import Batches, find, mix, run_starts, slices
@@ -23,8 +24,13 @@ from blotter.llm.rows import document_id, whole_text
 from blotter.llm.training import Adam, Weights
 from blotter.llm.words import Words, span_hashes
 
-# Each attribute of a word is a feature of the words that lie these many places before it.
+# A word's features are these attributes of the words at these distances from it.
 CONTEXT = {"term": (-2, -1, 0, 1), "shape": (-1, 0, 1), "makeup": (-1, 0, 1), "edges": (-1, 0)}
+FEATURES = {f"{attribute}{shift:+}": (attribute, shift) for attribute in CONTEXT for shift in CONTEXT[attribute]}
+
+# From this place in a span on, words share a state.
+LAST_PLACE = 5
+OUTSIDE = ("", 0)
 
 # Word lengths are exact up to 12, and then fall into these ranges.
 LENGTH_STEPS = np.array([*range(2, 14), 16, 20, 28])
@@ -32,6 +38,9 @@ LENGTH_STEPS = np.array([*range(2, 14), 16, 20, 28])
 # A value that is rarer in training counts as unknown, which teaches the model what to do with new ones.
 MIN_OCCURRENCES = 5
 
+# The score of entering the middle of a span in a way that no example does.
+IMPOSSIBLE = -200.0
+
 SPANS = pa.list_(
     pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_pattern", pa.bool_())])
 )
@@ -40,9 +49,10 @@ SPANS_DDL = "array<struct<kind: string, start: long, end: long, by_pattern: bool
 
 @dataclass(frozen=True)
 class Tagger:
-    """A fitted field. State 0 is outside, and kind i begins with state 2i + 1 and goes on with 2i + 2."""
+    """A fitted field. State i stands for word `places[i]` of a span of `kinds[i]`, and state 0 for the outside."""
 
-    kinds: tuple[str, ...]
+    kinds: np.ndarray
+    places: np.ndarray
     known: dict[str, np.ndarray]
     weights: Weights
 
@@ -52,9 +62,7 @@ class Tagger:
         weights = {name: values.astype(np.float32) for name, values in self.weights.items()}
         states = words.chains().viterbi(_emissions(weights, words.features(self.known)), weights["transitions"])
         tagged = np.flatnonzero(states)
-        kinds = (states[tagged] - 1) // 2
-        goes_on = (states[tagged] % 2 == 0) & (np.diff(tagged, prepend=-2) == 1) & ~run_starts(kinds)
-        firsts = np.flatnonzero(~goes_on | run_starts(words.line[tagged]))
+        firsts = np.flatnonzero(self.places[states[tagged]] == 0)
 
         found = [[] for _ in texts]
         for first, last in zip(tagged[firsts], tagged[np.append(firsts, len(tagged))[1:] - 1]):
@@ -62,7 +70,7 @@ class Tagger:
             while start > words.starts[first] and first < last and chr(words.points[start - 1]) in "(+":
                 start -= 1
             bounds = (int(place - words.text_starts[text]) for place in (start, words.core_ends[last]))
-            found[text].append(Span(self.kinds[(states[first] - 1) // 2], *bounds))
+            found[text].append(Span(str(self.kinds[states[first]]), *bounds))
         return found
 
 
@@ -104,41 +112,53 @@ def redacted(text: str, spans: Sequence[tuple]) -> str:
     return "".join([*pieces, text[done:]])
 
 
-def fit_tagger(examples: DataFrame, max_examples: int = 5_000, steps: int = 80, penalty: float = 0.05) -> Tagger:
+def fit_tagger(
+    examples: DataFrame, max_examples: int = 5_000, steps: int = 80, penalty: float = 0.05, caution: float = 3.0
+) -> Tagger:
     """Fit a tagger to a small labelled table of short texts, by maximum likelihood with an L2 `penalty`.
 
     `examples` has `text` and its `spans` (`kind`, `start`, `end`). At most `max_examples` rows are used,
     drawn by a hash. Null texts and spans are empty. A table without spans gives a tagger that finds nothing.
+
+    Personal data is far rarer in a corpus than among examples. So in training, every tag of a word that lies
+    outside all spans gets a head start of `caution` log odds, which the weights must learn to overcome.
     """
     sample = examples.select(whole_text(), "spans").orderBy(F.xxhash64("text", "spans")).take(max_examples)
     words = TaggedWords([row["text"] for row in sample])
-    given = ((text, span) for text, row in enumerate(sample) for span in row["spans"] or () if span)
-    spans = [(text, Span(span["kind"], span["start"], span["end"])) for text, span in given if None not in tuple(span)]
-    kinds = tuple(sorted({span.kind for _, span in spans}))
-    n_states = 2 * len(kinds) + 1
-
-    states = np.zeros(len(words), np.int64)
-    for text, span in spans:
-        first = np.searchsorted(words.ends, words.text_starts[text] + span.start, "right")
-        end = min(np.searchsorted(words.starts, words.text_starts[text] + span.end), words.offsets[text + 1])
-        states[first:end] = 2 * kinds.index(span.kind) + 1 + (np.arange(first, end) > first)
+    tags = _tags(words, [row["spans"] or () for row in sample])
+    numbers = {tag: number for number, tag in enumerate(sorted({OUTSIDE, *tags}))}
+    states, n_states = np.array([numbers[tag] for tag in tags], np.int64), len(numbers)
+    kinds, places = map(np.array, zip(*numbers))
     seen_moves = np.zeros((n_states, n_states))
     np.add.at(seen_moves, (np.where(run_starts(words.line), 0, np.roll(states, 1)), states), 1)
 
     counted = {name: np.unique(values, return_counts=True) for name, values in words.attributes().items()}
     known = {name: values[counts >= MIN_OCCURRENCES] for name, (values, counts) in counted.items()}
     features, chains = words.features(known), words.chains()
-    weights = {f"{name}{shift:+}": np.zeros((len(known[name]) + 2, n_states)) for name in CONTEXT for shift in CONTEXT[name]}
-    weights["transitions"] = np.zeros((n_states, n_states))
+    weights = {name: np.zeros((len(known[attribute]) + 2, n_states)) for name, (attribute, _) in FEATURES.items()}
+    weights["transitions"] = np.where((places == 0) | (seen_moves > 0), 0.0, IMPOSSIBLE)
+    head_start = caution * np.outer(states == 0, np.arange(n_states) > 0)
     optimizer = Adam(weights, 0.4, steps)
-    for _ in range(steps if kinds else 0):
-        excess, moves = chains.expectations(_emissions(weights, features), weights["transitions"])
+    for _ in range(steps if n_states > 1 else 0):
+        excess, moves = chains.expectations(_emissions(weights, features) + head_start, weights["transitions"])
         excess[np.arange(len(states)), states] -= 1
         slopes = {"transitions": moves - seen_moves}
         for name, rows in features.items():
             slopes[name] = np.column_stack([np.bincount(rows, column, len(weights[name])) for column in excess.T])
         optimizer.step({name: slope + penalty * weights[name] for name, slope in slopes.items()})
-    return Tagger(kinds, known, weights)
+    return Tagger(kinds, places, known, weights)
+
+
+def _tags(words: Words, spans: Sequence[Sequence[Row]]) -> list[tuple[str, int]]:
+    """For each word, the kind of the span that it lies in and its place there. Incomplete spans are ignored."""
+    tags = [OUTSIDE] * len(words)
+    for text, text_start in enumerate(words.text_starts[:-1]):
+        for span in spans[text]:
+            if span and span["kind"] and None not in (span["start"], span["end"]):
+                first = np.searchsorted(words.ends, text_start + span["start"], "right")
+                end = min(np.searchsorted(words.starts, text_start + span["end"]), words.offsets[text + 1])
+                tags[first:end] = [(span["kind"], min(place, LAST_PLACE)) for place in range(end - first)]
+    return tags
 
 
 def _emissions(weights: Weights, features: dict[str, np.ndarray]) -> np.ndarray:
@@ -176,7 +196,7 @@ class TaggedWords(Words):
 
     def features(self, known: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
         """Per attribute and shift, each word's row of weights: 0 beyond the line, and 1 for an unknown value."""
-        shifts = {shift for shifts in CONTEXT.values() for shift in shifts}
+        shifts = {shift for _, shift in FEATURES.values()}
         reach = max(map(abs, shifts))
 
         def shifted(values: np.ndarray, shift: int) -> np.ndarray:
@@ -184,4 +204,4 @@ class TaggedWords(Words):
 
         in_line = {shift: shifted(self.line, shift) == self.line for shift in shifts}
         rows = {name: find(known[name], values) + 2 for name, values in self.attributes().items()}
-        return {f"{name}{shift:+}": shifted(rows[name], shift) * in_line[shift] for name in CONTEXT for shift in CONTEXT[name]}
+        return {name: shifted(rows[attribute], shift) * in_line[shift] for name, (attribute, shift) in FEATURES.items()}

@@ -44,13 +44,25 @@ LOOKALIKES = [
     "the {Word} {Word} {Word}", "the {WORD} {Word} {Word} {Word},", "this is {Word} {Word}", "by {Word} {word}",
     "{Word} {Street}", "at {word}", "a dot", "the name {word}", "{word} = {word}", 'mode = "{word}"', "({word})",
     "[{word}]", "{word}-{word}", "{word}.{tld}", "call {word}", "{word}{word}{word}", "dear {word}", "key {word}",
+    "{word} dot {word}", "to {word} at {word}", "{Letter}. {Word}. {Word}", "{Word}. {Word} {Word}",
+    "{Common} {Word}. {Word}", "to {word} at {word} {common} {word}", "{word} at {word} {common} {common}",
 ]
 
+# Headlines, lists and shouting: runs of words of one form.
+RUNS = ["{common}", "{Common}", "{Word}", "{Word}.", "{Letter}", "{Letter},", "{WORD}{mark}", "{common}{mark}"]
+LOOKALIKES += [" ".join([form] * 6) for form in RUNS]
+
+# The words around them, each form with its frequency.
+FILLER = {
+    "{word}": 20, "{common}": 16, "{word},": 3, "{word}. {Word}": 3, "{Common}": 1, "{WORD}": 1, "{word}{mark}": 1,
+    "{WORD}{mark}": 1, "|": 1,
+}
+
 COMMON_WORDS = "the of and to a in is it that for was on with as by at this are be from or my".split()
 STREETS = ["Street", "St", "Avenue", "Ave", "Road", "Rd", "Lane", "Drive", "Boulevard"]
 
 
-def example_table(spark: SparkSession, count: int = 2_000, seed: int = 0) -> DataFrame:
+def example_table(spark: SparkSession, count: int = 4_000, seed: int = 0) -> DataFrame:
     """`count` short lines of `text`, each with its `spans`."""
     rows = [(text, [span._asdict() for span in spans]) for text, spans in made_up_examples(count, seed)]
     return local_rows(spark, rows, EXAMPLE_SCHEMA)
@@ -72,8 +84,8 @@ def made_up_examples(count: int, seed: int) -> list[tuple[str, list[Span]]]:
 
 
 def _filler(chance: random.Random) -> list[str]:
-    forms = ["{word}", "{common}", "{word},", "{word}. {Word}", "{Word}.", "{WORD}", "{word}{mark}", "{WORD}{mark}", "|"]
-    return [_filled(form, chance) for form in chance.choices(forms, [20, 16, 3, 3, 1, 1, 1, 1, 1], k=chance.randrange(6))]
+    forms = chance.choices(list(FILLER), list(FILLER.values()), k=chance.randrange(6))
+    return [_filled(form, chance) for form in forms]
 
 
 def _filled(form: str, chance: random.Random) -> str:
@@ -82,14 +94,15 @@ def _filled(form: str, chance: random.Random) -> str:
 
     makers = {
         "#": lambda: run(string.digits, 1, 1),
-        "{word}": lambda: run(string.ascii_lowercase, 1, 14),
-        "{Word}": lambda: run(string.ascii_lowercase, 2, 14).title(),
-        "{WORD}": lambda: run(string.ascii_uppercase, 1, 14),
+        "{word}": lambda: run(string.ascii_lowercase, 1, chance.choice([5, 16])),
+        "{Word}": lambda: run(string.ascii_lowercase, 2, chance.choice([5, 16])).title(),
+        "{WORD}": lambda: run(string.ascii_uppercase, 1, chance.choice([5, 16])),
         "{Letter}": lambda: run(string.ascii_uppercase, 1, 1),
         "{hex}": lambda: run("0123456789abcdef", 24, 64),
         "{key}": lambda: run(string.ascii_letters + string.digits, 20, 44),
         "{mark}": lambda: run(string.punctuation, 1, 1),
         "{common}": lambda: chance.choice(COMMON_WORDS),
+        "{Common}": lambda: chance.choice(COMMON_WORDS).title() + chance.choice(["", "."]),
         "{Street}": lambda: chance.choice(STREETS),
         "{tld}": lambda: chance.choice(["com", "org", "net", "edu"]),
     }
