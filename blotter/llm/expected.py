@@ -23,8 +23,9 @@ WITH RECURSIVE texts AS (
     ) AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest(list_transform(range(greatest(len(words) - 3, 1)), i -> array_to_string(words[i + 1:i + 4], ' '))) AS shingle
+    SELECT DISTINCT doc_id, unnest(
+        list_transform(range(greatest(len(words) - 3, 1)), i -> array_to_string(words[i + 1:i + 4], ' '))
+    ) AS shingle
     FROM texts
     WHERE len(words) > 0
 ), sizes AS (

@@ -196,7 +196,7 @@ def _with_floors(queries: DataFrame, seeds: pa.Table, block_lengths: pa.Table, b
             vectors = Vectors.of(batch, basis)
             floors = search(vectors, longest, np.full(len(batch), NO_FLOOR), k)[-1]
             needed = np.maximum(floors, 0) / np.maximum(vectors.lengths, 1) * (1 - SLACK)
-            reached = np.searchsorted(-lengths, -needed, "right")
-            yield batch.append_column("floor", pa.array(floors)).append_column("last_block", pa.array(numbers[reached - 1]))
+            last = numbers[np.searchsorted(-lengths, -needed, "right") - 1]
+            yield batch.append_column("floor", pa.array(floors)).append_column("last_block", pa.array(last))
 
     return queries.drop("length").mapInArrow(seed, "vec_id long, vector array<long>, floor long, last_block int")

@@ -80,7 +80,7 @@ def _parsed_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
     candidates = candidates.withColumn("variant", F.xxhash64("line"))
 
     generalised = lookup_join(candidates, _constant_places(candidates, rules), ["leaf", "variant"], "left")
-    template = F.zip_with(F.split("line", " "), "constant", lambda token, stays: F.when(stays, token).otherwise(WILDCARD))
+    template = F.zip_with(F.split("line", " "), "constant", lambda token, kept: F.when(kept, token).otherwise(WILDCARD))
     return generalised.select("key", "line_no", F.coalesce(F.array_join(template, " "), "line").alias("template"))
 
 

@@ -79,7 +79,7 @@ def _classes(documents: DataFrame, likeness: Likeness, bands: int, rows_per_band
         .agg(F.min(seniority).alias("senior"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    labelled = lookup_join(nodes.select("node", "digest", "senior", "copies"), _labels(nodes, texts, likeness), ["node"], "left")
+    labelled = lookup_join(nodes.drop("buckets"), _labels(nodes, texts, likeness), ["node"], "left")
     grouped = labelled.where(F.col("component").isNotNull() | (F.col("copies") > 1))
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
     keepers = grouped.groupBy("component").agg(F.min("senior")["key"].alias("keeper"))

@@ -65,7 +65,8 @@ class HammingIndex:
             .drop("flips")
         )
         lookups = probes.selectExpr("*", f"explode(array({', '.join(masks)})) AS mask")
-        pairs = lookup_join(lookups.withColumn("block", F.expr("fingerprint & mask")), entries, [*keys, "mask", "block"])
+        lookups = lookups.withColumn("block", F.expr("fingerprint & mask"))
+        pairs = lookup_join(lookups, entries, [*keys, "mask", "block"])
         differing = "(fingerprint ^ indexed_fingerprint)"
         first_near_block = " ".join(f"WHEN bit_count({differing} & {mask}) <= {reach} THEN {mask}" for mask in masks)
         return (

@@ -88,7 +88,8 @@ def read_token_files(spark: SparkSession, location: str) -> DataFrame:
         for batch in slices(batches, "payload"):
             counts, checkpoints = batch["n_tokens"].to_numpy(), batch["checkpoints"].flatten().to_numpy()
             ids = code.decode(*unpack(batch["payload"], np.uint8), checkpoints, counts).astype("<u4", copy=False)
-            yield batch.select(["doc_id", "start", "n_tokens"]).append_column("token_ids", pack(ids, offsets_of(counts)))
+            places = batch.select(["doc_id", "start", "n_tokens"])
+            yield places.append_column("token_ids", pack(ids, offsets_of(counts)))
 
     shards = spark.read.parquet(f"{location}/shards")
     return shards.mapInArrow(decode, "doc_id long, start long, n_tokens long, token_ids binary")
@@ -109,7 +110,8 @@ def _tokenized(documents: DataFrame, definition: str, end_id: int) -> DataFrame:
             ended = pack(np.insert(ids, offsets[1:], end_id), offsets_of(counts))
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": counts, "ids": ended})
 
-    tokenized = documents.select(document_id(), whole_text()).mapInArrow(tokenize, "doc_id long, n_tokens long, ids binary")
+    texts = documents.select(document_id(), whole_text())
+    tokenized = texts.mapInArrow(tokenize, "doc_id long, n_tokens long, ids binary")
     order = F.coalesce("doc_id", F.lit(-(2**63))), F.xxhash64("ids"), F.monotonically_increasing_id()
     return tokenized.withColumns(dict(zip(ORDER, order)))
 
