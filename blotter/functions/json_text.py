@@ -16,53 +16,95 @@ STANDARD_JSON = {
     "columnNameOfCorruptRecord": "error",
 }
 
+# The field that marks the items around a text in its envelope.
+SEAL = "_seal"
+
+# Spark rewrites numbers with a fraction or an exponent, and -0. This also matches inside a few strings.
+MAY_HOLD_DECIMAL = r'(?:"\s*+:|[\[,])\s*+(?:-0|-?[0-9]++[.eE])'
+
+# From the end of the last match: all that precedes the next number outside a string, and that number.
+NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
+)
+
+Step = Callable[[Column], Column]
+
 
 def parse_record(text: Column, fields: Sequence[str]) -> Column:
     """The named top-level fields of a JSON object, as a struct of text.
 
     Absent and null fields are null, other fields are skipped, and a value that is no string comes
-    as compact JSON text.
+    as compact JSON text, with its numbers as the source wrote them.
     """
-    return _parse_whole(text, _text_struct(fields))
+    return _parse_whole(text, _text_struct(fields), lambda record, restore: _fields_of(record, fields, restore))
 
 
 def parse_records(text: Column, fields: Sequence[str]) -> Column:
     """A JSON array of objects as an array of records (see `parse_record`)."""
-    return _once(
-        _parse_whole(text, ArrayType(_text_struct(fields))),
-        lambda records: F.when(F.forall(records, lambda record: record.isNotNull()), records),
-    )
+
+    def finish(records: Column, restore: Step) -> Column:
+        are_objects = F.forall(records, lambda record: record.isNotNull())
+        return F.when(are_objects, F.transform(records, lambda record: _fields_of(record, fields, restore)))
+
+    return _parse_whole(text, ArrayType(_text_struct(fields)), finish)
 
 
 def parse_text_map(text: Column) -> Column:
     """All entries of a JSON object as a map of text. Of a repeated key, the last value counts."""
-    return _once(_parse_whole(text, MapType(StringType(), StringType())), _last_value_per_key)
+
+    def finish(entries: Column, restore: Step) -> Column:
+        return F.transform_values(_last_value_per_key(entries), lambda _, value: restore(value))
+
+    return _parse_whole(text, MapType(StringType(), StringType()), finish)
 
 
 def _text_struct(fields: Sequence[str]) -> StructType:
-    return struct_of(**dict.fromkeys(fields, StringType()))
+    return struct_of(**dict.fromkeys([*fields, SEAL], StringType()))
+
+
+def _fields_of(record: Column, fields: Sequence[str], restore: Step) -> Column:
+    return F.struct(*(restore(record[name]).alias(name) for name in fields))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+def _once(value: Column, use: Step) -> Column:
     """`use(value)`, with `value` evaluated once however often `use` mentions it."""
     return F.transform(F.array(value), use)[0]
 
 
-def _parse_whole(text: Column, data_type: DataType) -> Column:
-    """Parse `text` as the first of two items in an envelope.
+def _parse_whole(text: Column, data_type: DataType, finish: Callable[[Column, Step], Column]) -> Column:
+    """Parse `text` as the middle one of three items in an envelope, and give `finish(value, restore)`.
 
     On its own, `from_json` ignores whatever follows the first value, takes a lone object for an
     array and returns what it could read of a damaged one. In the envelope each of these is an error.
+    The outer items carry the text's own hash, so a text that closes the envelope early cannot supply them.
+
+    In a text with decimals, numbers are parsed as strings marked with that hash. `restore` undoes this.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(",null]}")),
-        struct_of(items=ArrayType(data_type), error=StringType()),
-        STANDARD_JSON,
-    )
-    return _once(
-        envelope,
-        lambda parsed: F.when(parsed["error"].isNull() & (F.size(parsed["items"]) == 2), parsed["items"][0]),
-    )
+    in_array = isinstance(data_type, ArrayType)
+
+    def parse(about: Column) -> Column:
+        seal, has_decimals = about["seal"], about["has_decimals"]
+        marked_number = F.concat(F.lit('"?'), seal, F.lit('([-+.0-9eE]+)"?'))
+        marked = F.regexp_replace(text, F.lit(NEXT_NUMBER), F.concat(F.lit('$1"'), seal, F.lit('$2"')))
+        item = F.concat(F.lit("[" * in_array + f'{{"{SEAL}":"'), seal, F.lit('"}' + "]" * in_array))
+        items = F.concat(item, F.lit(","), F.when(has_decimals, marked).otherwise(text), F.lit(","), item)
+
+        def restore(value: Column) -> Column:
+            return F.when(has_decimals, F.regexp_replace(value, marked_number, "$1")).otherwise(value)
+
+        def unwrap(parsed: Column) -> Column:
+            found = parsed["items"]
+            first, last = ((F.get(found[no], 0) if in_array else found[no])[SEAL] for no in (0, 2))
+            is_whole = parsed["error"].isNull() & (F.size(found) == 3) & (first == seal) & (last == seal)
+            return F.when(is_whole & found[1].isNotNull(), finish(found[1], restore))
+
+        envelope = F.concat(F.lit('{"items":['), items, F.lit("]}"))
+        schema = struct_of(items=ArrayType(data_type), error=StringType())
+        return _once(F.from_json(envelope, schema, STANDARD_JSON), unwrap)
+
+    seal = F.concat(F.lit("#"), F.hex(F.xxhash64(text)), F.lit("#"))
+    return _once(F.struct(seal.alias("seal"), text.rlike(MAY_HOLD_DECIMAL).alias("has_decimals")), parse)
 
 
 def _last_value_per_key(entries: Column) -> Column:

@@ -12,7 +12,7 @@ from blotter.operators.cleaning import DEFAULT_RULES, CleaningRules, clean, vali
 from blotter.schemas import INCIDENT
 from blotter.session import cut_lineage
 from blotter.sources.layouts import Layout
-from blotter.sources.lines import line_records, quarantine_lines, without_blanks
+from blotter.sources.lines import parse_and_quarantine
 from blotter.sources.pages import choose_pages, unpack_pages
 from blotter.sources.tables import Table
 
@@ -68,11 +68,11 @@ def ingest_lines(
 ) -> dict[str, Any]:
     """Like `ingest_pages`, for JSON lines. Corrupt lines go to the snapshot's quarantine."""
     quarantine = snapshot.companion("quarantine")
-    quarantine_lines(without_blanks(lines), quarantine)
+    records = parse_and_quarantine(lines, quarantine).where("NOT is_corrupt")
     corrupt = quarantine.read().count()
     if strict and corrupt:
         raise RejectedBatch(f"{snapshot.name} was not replaced: {corrupt} lines are corrupt")
-    return {**_publish(line_records(lines), snapshot, rules, strict), "corrupt_lines": corrupt}
+    return {**_publish(records, snapshot, rules, strict), "corrupt_lines": corrupt}
 
 
 def publish_if_valid(raw: DataFrame, snapshot: Table, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

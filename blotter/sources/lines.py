@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from blotter.functions.json_text import parse_record
 from blotter.schemas import SOURCE_FIELDS
+from blotter.session import cut_lineage
 from blotter.sources.tables import Table
 
 
@@ -24,22 +25,21 @@ def without_blanks(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
-    """Add `is_corrupt` and the record's `fields` to each line.
+    """Add `is_corrupt` and the record's `fields` to each line. Only corrupt lines keep their `payload`.
 
     A line is corrupt, and its fields are null, unless its `payload` is exactly one complete JSON object.
     """
+    is_corrupt = F.col("record").isNull()
     parsed = lines.withColumn("record", parse_record(F.col("payload"), fields))
-    return parsed.select(*lines.columns, F.col("record").isNull().alias("is_corrupt"), "record.*")
+    parsed = parsed.withColumn("payload", F.when(is_corrupt, F.col("payload")))
+    return parsed.select(*lines.columns, is_corrupt.alias("is_corrupt"), "record.*")
 
 
-def quarantine_lines(lines: DataFrame, quarantine: Table) -> None:
-    """Replace the quarantine with the corrupt ones of `lines`. No field is extracted to find them."""
-    corrupt = parse_lines(lines, fields=()).where("is_corrupt").drop("is_corrupt")
-    quarantine.replace(corrupt.hint("rebalance"))
+def parse_and_quarantine(lines: DataFrame, quarantine: Table, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
+    """Parse the lines that are not blank, once, and replace the quarantine with the corrupt ones.
 
-
-def line_records(lines: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
-    """The sound lines, with the record's `fields` in place of the payload."""
-    # Unlike a filter, a generator does not make Spark parse each line a second time.
-    records = F.array_compact(F.array(parse_record(F.col("payload"), fields)))
-    return lines.select("*", F.inline(records)).drop("payload")
+    Returns all of them, with `is_corrupt` and the record's `fields` in place of the payload.
+    """
+    parsed = cut_lineage(parse_lines(without_blanks(lines), fields))
+    quarantine.replace(parsed.where("is_corrupt").select(*lines.columns).hint("rebalance"))
+    return parsed.drop("payload")

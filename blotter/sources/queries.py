@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 from blotter.operators.cleaning import clean, flatten_location, unpack_location
 from blotter.schemas import CRIME_TYPE, INCIDENT, without
 from blotter.sources.inputs import input_path, read_input, read_parquet
-from blotter.sources.lines import parse_lines, quarantine_lines, without_blanks
+from blotter.sources.lines import parse_and_quarantine
 from blotter.sources.pages import first_records, page_records
 from blotter.sources.tables import Warehouse
 
@@ -26,9 +26,8 @@ def trial_fetch(spark: SparkSession, data_dir: str, limit: int = 300) -> DataFra
 
 def source_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed JSON lines as raw records. Corrupt lines are marked, and copied to a quarantine."""
-    lines = without_blanks(read_input(spark, data_dir, "export_lines"))
-    quarantine_lines(lines, Warehouse.scratch(spark).table("corrupt_lines"))
-    return flatten_location(parse_lines(lines).drop("payload"))
+    quarantine = Warehouse.scratch(spark).table("corrupt_lines")
+    return flatten_location(parse_and_quarantine(read_input(spark, data_dir, "export_lines"), quarantine))
 
 
 def scan_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:

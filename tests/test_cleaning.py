@@ -58,6 +58,36 @@ def test_json_must_be_one_whole_standard_value(spark):
     assert list(arrays.values()) == [[], [("1",)], None, None, None]
 
 
+def test_json_that_closes_brackets_around_itself_is_corrupt(spark):
+    # Tails of split exports and other damage, made up for the test.
+    damaged = [
+        '{"a":"a"},{"a":"b"}]}',
+        '[{"a":"bad"}],null]} junk',
+        '{"a":"y"},null],"z":[1',
+        '{"a":"y"}],"items":[{},{"a":"z"}',
+        '[{}]],"items":[[],[{}]',
+        '{"a":"y"},{"_seal":"#0#"}]}',
+        '{"a":1.5,2.5:1}',
+        '{"a":1.5,"b":01}',
+        '{"a":1.}',
+    ]
+    for parse in (parse_text_map, lambda text: parse_record(text, ["a"]), lambda text: parse_records(text, ["a"])):
+        assert list(evaluate(spark, parse, damaged).values()) == [None] * len(damaged)
+
+
+def test_bare_numbers_keep_their_text(spark):
+    numbers = ["1.50", "0.0001", "1e3", "-0", "12345678.5", "0.12345678901234567890123", "-2E+07", "7"]
+    nested = f'{{"latitude":0.0001,"all":[{",".join(numbers)}],"note":"\\":1.0, 2.50"}}'
+    records = [f'{{"a" : {number}, "b":{nested}, "c": "{"x" * 20_000}"}}' for number in numbers]
+    parsed = evaluate(spark, lambda text: parse_record(text, ["a", "b"]), records)
+    assert list(parsed.values()) == [(number, nested) for number in numbers]
+    page = f"[{','.join(records)}]"
+    assert evaluate(spark, lambda text: parse_records(text, ["a", "b"]), [page])[page] == list(parsed.values())
+    entries = {"latitude": "0.0001", "all": f"[{','.join(numbers)}]", "note": '":1.0, 2.50'}
+    assert evaluate(spark, parse_text_map, [nested])[nested] == entries
+    assert evaluate(spark, lambda text: parse_decimal(parse_record(text, ["a"])["a"]), records)[records[1]] == 0.0001
+
+
 def test_map_values_are_text_and_the_last_of_a_repeated_key_counts(spark):
     text = '{"a": "1", "b": {"c": [1, true]}, "a": null, "d": "\\u00e9", "d": "\\u00e8"}'
     entries = evaluate(spark, lambda text: F.map_entries(parse_text_map(text)), [text])[text]
