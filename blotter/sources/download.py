@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from blotter.functions.numbers import total
 from blotter.schemas import RESPONSE, SOURCE_FIELDS
 from blotter.session import cut_lineage
 from blotter.sources.pages import choose_pages
@@ -36,7 +37,8 @@ class PagedSource:
 
     `url` may use `{page}` (from 0), `{offset}`, `{limit}` and `{fields}`. It must order the records
     by a unique key, or pages fetched side by side can repeat or miss records. `connections` is the
-    most requests that are in flight at once, however large the cluster.
+    most requests that are in flight at once, however large the cluster. A stray page can be empty,
+    so the end is only believed after `empty_pages_at_end` empty pages in a row.
     """
 
     url: str
@@ -46,6 +48,7 @@ class PagedSource:
     retries: int = 3
     retry_wait_seconds: float = 1.0
     timeout_seconds: float = 60.0
+    empty_pages_at_end: int = 3
 
     def responses(self, page_no: int) -> Iterator[tuple]:
         """Request a page until it is usable or the retries are spent, and yield every attempt."""
@@ -96,22 +99,23 @@ def read_pages(spark: SparkSession, source: PagedSource, start: int, stop: int)
 def download(spark: SparkSession, source: PagedSource, record_limit: int | None = None) -> DataFrame:
     """The responses of a whole download, or of enough pages for a trial of `record_limit` records.
 
-    The source does not say how many pages it has, and a stray page can be empty, so pages are fetched
-    in waves until a whole wave holds no record. Waves grow with the download, which keeps both their
-    number and the requests past the end small. Each is checkpointed, so a lost executor never causes
-    a second, different download.
+    The source does not say how many pages it has, so pages are fetched in waves until the last waves
+    are wholly usable and empty. A wave without records in which a page failed proves no end, and raises
+    `DownloadError`. Waves grow with the download, which keeps both their number and the requests past
+    the end small. Each is checkpointed, so a lost executor never causes a second, different download.
     """
-    responses, start, pages, records = None, 0, source.connections, 0
+    responses, start, pages, records, empty_pages = None, 0, source.connections, 0, 0
     while True:
         wave = cut_lineage(read_pages(spark, source, start, start + pages))
         responses = wave if responses is None else responses.unionByName(wave)
         size = F.when(F.col("usable_count") > 0, F.size("records"))
-        usable_page = F.when(size.isNotNull(), F.col("page_no"))
-        wave_records, last_size = choose_pages(wave, ()).agg(F.sum(size), F.max_by(size, usable_page)).first()
-        if wave_records is None:
-            raise DownloadError(f"None of the {pages} pages from page {start} on could be fetched")
+        last_size = F.max_by(size, F.when(size.isNotNull(), F.col("page_no")))
+        usable, wave_records, ends_with = choose_pages(wave, ()).agg(F.count(size), total(size), last_size).first()
+        if not wave_records and usable < pages:
+            raise DownloadError(f"Of {pages} pages from page {start} on, {pages - usable} failed and none has records")
         records += wave_records
-        if wave_records == 0 or (record_limit is not None and records >= record_limit):
+        empty_pages = 0 if wave_records else empty_pages + pages
+        if empty_pages >= source.empty_pages_at_end or (record_limit is not None and records >= record_limit):
             return responses
         start += pages
-        pages = max(source.connections, start // 4 if last_size else 0)
+        pages = max(source.connections, start // 4 if ends_with else 0)

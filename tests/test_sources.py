@@ -1,13 +1,14 @@
 import io
 import json
 import urllib.error
+from dataclasses import replace
 from unittest import mock
 
 import pytest
 
 from blotter.schemas import LINE, RESPONSE
 from blotter.sources.download import DownloadError, PagedSource, download, read_pages
-from blotter.sources.lines import line_records, quarantine_lines, without_blanks
+from blotter.sources.lines import parse_and_quarantine, parse_lines
 from blotter.sources.pages import first_records, page_records
 from tests.support import assert_same_rows, frame, physical_plan, response
 
@@ -45,15 +46,16 @@ def test_lines_are_split_into_records_and_a_quarantine(spark, warehouse):
     # Damaged lines, made up for the test.
     payloads = [' {"crime_id": "a"} ', "{}", " \t", '{"crime_id": "b"', "[]"]
     lines = frame(spark, [{"line_id": no, "file_name": "f", "payload": text} for no, text in enumerate(payloads)], LINE)
-    assert_same_rows(line_records(lines, ["crime_id"]), [(0, "f", "a"), (1, "f", None)])
-    quarantine_lines(without_blanks(lines), warehouse.table("corrupt"))
+    parsed = parse_and_quarantine(lines, warehouse.table("corrupt"), ["crime_id"])
+    assert_same_rows(parsed.where("NOT is_corrupt").drop("is_corrupt"), [(0, "f", "a"), (1, "f", None)])
+    assert "from_json" not in physical_plan(parsed)
     assert_same_rows(warehouse.table("corrupt").read(), [(3, "f", payloads[3]), (4, "f", "[]")])
 
 
 def test_bodies_and_lines_are_parsed_once(spark, small_data):
     responses, lines = (spark.read.parquet(f"{small_data}/{name}.parquet") for name in ("api_pages", "export_lines"))
     assert physical_plan(page_records(responses)).count("from_json") == 1
-    assert physical_plan(line_records(lines)).count("from_json") == 1
+    assert physical_plan(parse_lines(lines)).count("from_json") == 1
 
 
 def test_a_request_is_retried_until_its_answer_is_usable():
@@ -89,3 +91,16 @@ def test_a_download_that_breaks_off_fails_unless_a_trial_has_enough(spark, tmp_p
     assert download(spark, source, record_limit=5).count() == 3
     with pytest.raises(DownloadError):
         download(spark, source)
+
+
+@pytest.mark.parametrize("connections", [1, 2])
+def test_stray_empty_pages_do_not_end_a_download(spark, tmp_path, connections):
+    source = source_on_disk(tmp_path, [page("a"), page("b"), page(), page(), page("c", "d"), *[page()] * 8])
+    responses = download(spark, replace(source, connections=connections))
+    assert sorted(row.crime_id for row in page_records(responses).collect()) == list("abcd")
+
+
+def test_an_empty_page_among_lost_ones_is_not_taken_for_the_end(spark, tmp_path):
+    bodies = [*[page("a", "b")] * 3, None, page(), None, *[page("c", "d")] * 3, *[page()] * 3]
+    with pytest.raises(DownloadError):
+        download(spark, source_on_disk(tmp_path, bodies))
