@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import CITY, Bounds, map_cell
-from blotter.functions.numbers import total
+from blotter.operators.joins import lookup_join
+from blotter.operators.ordering import scan_in_order
+from blotter.schemas import struct_of
 from blotter.session import cut_lineage
 from blotter.spatial.grid import CELL, located_cases
 
-# k-means sees the shares of this many categories, the weightiest. Distances are reported over all.
-MOST_DIMENSIONS = 512
-
-# Its start depends on how rows are partitioned, so that is fixed and not left to the cluster.
+# The start of k-means depends on how rows are partitioned, so that is fixed and not left to the cluster.
 PROFILE_PARTITIONS = 8
 MOST_STARTS = 10
 
@@ -41,26 +40,34 @@ def cluster_areas(
 
 def _assign(shares: DataFrame, clusters: int, seed: int) -> DataFrame:
     """The `cluster_no` of each cell."""
-    weights = shares.groupBy("category").agg(F.sum("share").alias("weight"))
-    categories = sorted(row.category for row in weights.orderBy(F.desc("weight")).take(MOST_DIMENSIONS))
-    profile = F.array(*(total("share", F.col("category") == category) for category in categories))
-    cells = shares.groupBy(*CELL).agg(profile.cast("array<double>").alias("profile"))
+    categories = shares.select(F.lit(0).alias("city"), "category").distinct()
+    places = scan_in_order(categories, ["city"], ["category"], peek="category")
+    places = places.select("category", (F.col("running_count") - 1).alias("place"))
+    profile = F.sort_array(F.collect_list(F.struct("place", "share")))
+    cells = lookup_join(shares, places, ["category"]).groupBy(*CELL).agg(profile.alias("profile"))
     cells = cut_lineage(cells.repartition(PROFILE_PARTITIONS, *CELL).sortWithinPartitions(*CELL))
     clusters = min(clusters, cells.select("profile").distinct().count())
     if clusters < 2:
         return cells.select(*CELL, F.lit(1).alias("cluster_no"))
-    vectors = cells.select(*CELL, array_to_vector("profile").alias("features"))
+    vectors = cells.select(*CELL, _sparse_vector(F.col("profile"), places.count()).alias("features"))
     assigned = _fit_all_clusters(vectors, clusters, seed).transform(vectors)
     return assigned.select(*CELL, (F.col("prediction") + 1).alias("cluster_no"))
 
 
+def _sparse_vector(profile: Column, size: int) -> Column:
+    """The sorted (place, share) entries as an ML vector. Spark SQL can make a sparse one only from its JSON form."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": profile["place"], "values": profile["share"]}
+    written = F.to_json(F.struct(F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")))
+    return F.from_json(written, struct_of(vector=VectorUDT()))["vector"]
+
+
 def _fit_all_clusters(vectors: DataFrame, clusters: int, seed: int) -> KMeansModel:
     """Run k-means to convergence, starting anew in the rare case that a cluster stays empty."""
     for start in range(MOST_STARTS):
         model = KMeans(k=clusters, seed=seed + start, initSteps=2 + start, maxIter=100).fit(vectors)
         if all(model.summary.clusterSizes):
-            break
-    return model
+            return model
+    raise RuntimeError(f"k-means left one of {clusters} clusters empty in {MOST_STARTS} starts; try another seed")
 
 
 def _distances_to_means(members: DataFrame) -> DataFrame:

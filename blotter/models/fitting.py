@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NEWTON_STEPS = 200
-NEWTON_TOLERANCE = 1e-10
+NEWTON_TOLERANCE = 1e-6
 
 # How far a category is expected to stray from the city's pattern: standard deviations, log scale.
 YEARLY_TREND_SPREAD = 0.04
@@ -19,19 +19,30 @@ QUARTERLY_DRIFT_SPREAD = 0.025
 SEASON_SPREAD = 0.1
 SINGLE_MONTH_SPREAD = 0.01
 
-# A count above BULK_RATIO * (usual + BULK_MARGIN) is taken for a bulk entry, and forecasts learn only that much.
-BULK_RATIO = 3
-BULK_MARGIN = 5
+# The level may drift in this many recent quarters, and the trend levels off over about as many years.
+DRIFTING_QUARTERS = 40
+TREND_YEARS = 10
+
+# Huber's loss: beyond this many standard deviations from its fitted mean, a count pulls no harder. Counts
+# are taken to vary as Poisson counts do, and by a share of their mean besides.
+HUBER_DEVIATIONS = 3.0
+EXTRA_VARIATION = 0.15
+REWEIGHTINGS = 12
 
 
 def fit_poisson(
-    design: np.ndarray, counts: np.ndarray, offset: np.ndarray | float = 0.0, ridge: np.ndarray | float = 0.0
+    design: np.ndarray,
+    counts: np.ndarray,
+    offset: np.ndarray | float = 0.0,
+    ridge: np.ndarray | float = 0.0,
+    weights: np.ndarray | float = 1.0,
 ) -> np.ndarray:
     """The coefficients of a Poisson regression with log link, by Newton's method.
 
     The first column of `design` is the intercept. `ridge` is each coefficient's prior precision; 0
-    gives plain maximum likelihood.
+    gives plain maximum likelihood. Raises ArithmeticError if the fit does not converge.
     """
+    counts, offset = counts * weights, offset + np.log(weights)
     ridge = np.broadcast_to(ridge, design.shape[1])
     coefficients = np.zeros(design.shape[1])
     coefficients[0] = np.log(counts.mean() / np.mean(np.exp(offset)))
@@ -44,8 +55,8 @@ def fit_poisson(
         # No mean may grow by more than a factor of e at once, or a spike could make the step overshoot.
         coefficients += step / max(1.0, change.max())
         if np.abs(change).max() < NEWTON_TOLERANCE:
-            break
-    return coefficients
+            return coefficients
+    raise ArithmeticError(f"The Poisson regression did not converge in {NEWTON_STEPS} steps")
 
 
 def median_polish(table: np.ndarray, sweeps: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,26 +73,68 @@ def median_polish(table: np.ndarray, sweeps: int) -> tuple[np.ndarray, np.ndarra
     return row_effects, column_effects, residuals
 
 
-def without_bulk(counts: np.ndarray) -> np.ndarray:
-    """`counts`, with those far above their median cut back."""
-    return np.minimum(counts, BULK_RATIO * (np.median(counts) + BULK_MARGIN))
+def huber_weights(counts: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """The weight of each count in the next round of a robust fit: 1, unless it lies far from its mean."""
+    limit = HUBER_DEVIATIONS * np.sqrt(1 + means + (EXTRA_VARIATION * means) ** 2)
+    return limit / np.maximum(np.abs(counts - means), limit)
+
 
+def levels_and_season(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A robust fit of a table of years by months as each year's level times each month's share.
+
+    A peak that returns every year becomes part of the season. A single bulk entry hardly moves either.
+    """
+    levels, season = 12 * np.median(table, axis=1) + 1, np.full(12, 1 / 12)
+    for _ in range(REWEIGHTINGS):
+        weights = huber_weights(table, np.outer(levels, season))
+        season = ((weights * table).sum(axis=0) + 1) / (levels @ weights + 12)
+        season /= season.sum()
+        levels = (weights * table).sum(axis=1) / (weights @ season)
+    return levels, season
+
+
+def robust_shares(counts: np.ndarray, exposures: np.ndarray, fading: np.ndarray) -> np.ndarray:
+    """For each row of yearly `counts`, its share of the years' `exposures`, each year weighted by `fading`."""
+    shares = counts[:, -1] / exposures[-1]
+    for _ in range(REWEIGHTINGS):
+        weights = fading * huber_weights(counts, np.outer(shares, exposures))
+        shares = (weights * counts).sum(axis=1) / (weights @ exposures)
+    return shares
+
+
+def next_twelve_months(
+    years: np.ndarray, table: np.ndarray, city_levels: np.ndarray, city_season: np.ndarray
+) -> np.ndarray:
+    """The expected monthly counts of year 0, from a category's `table` of the negative `years` by months.
 
-def next_twelve_months(past: np.ndarray, counts: np.ndarray, city_season: np.ndarray) -> np.ndarray:
-    """The expected counts of months 0 to 11, from the `counts` of the negative months `past`."""
-    if not counts.any():
-        return np.zeros(12)
-    months = np.concatenate([past, np.arange(12)])
+    The city's level and season are the exposure, and the city is expected to stay at its latest level.
+    """
+    months = (12 * np.append(years, 0)[:, None] + np.arange(12)).reshape(-1)
+    offset = np.log(np.outer(np.append(city_levels, city_levels[-1]), city_season)).reshape(-1)
+    levels, season = levels_and_season(table)
+    # A month, or the step to a new year, may stray further where the category departs from the city beyond chance.
+    own_season = _beyond_chance(np.log(season / city_season), levels.sum() * np.maximum(season, city_season))
+    shares = (levels + 0.5) / city_levels
+    evidence = np.maximum(shares[1:], shares[:-1]) * np.minimum(city_levels[1:], city_levels[:-1])
+    breaks = _beyond_chance(np.diff(np.log(shares)), evidence)
     angle = 2 * np.pi * months / 12
     terms = [
         (np.ones((len(months), 1)), np.inf),
-        (months[:, None] / 12, YEARLY_TREND_SPREAD),
-        (months[:, None] >= past[3::3], QUARTERLY_DRIFT_SPREAD),
+        (TREND_YEARS * np.tanh(months[:, None] / (12 * TREND_YEARS)), YEARLY_TREND_SPREAD),
+        (months[:, None] >= -3 * np.arange(1, DRIFTING_QUARTERS + 1), QUARTERLY_DRIFT_SPREAD),
         (np.column_stack([np.sin(angle), np.cos(angle)]), SEASON_SPREAD),
-        (np.eye(12)[months % 12], SINGLE_MONTH_SPREAD),
+        (np.eye(12)[months % 12], np.hypot(SINGLE_MONTH_SPREAD, own_season)),
+        (months[:, None] >= 12 * years[1:][breaks > 0], breaks[breaks > 0]),
     ]
     design = np.hstack([columns for columns, _ in terms])
-    ridge = np.concatenate([np.full(columns.shape[1], spread**-2) for columns, spread in terms])
-    offset = np.log(city_season)[months % 12]
-    coefficients = fit_poisson(design[:-12], without_bulk(counts), offset[:-12], ridge)
-    return np.exp(offset[-12:] + design[-12:] @ coefficients)
+    ridge = np.concatenate([np.broadcast_to(spread**-2, columns.shape[1]) for columns, spread in terms])
+    counts, means = table.reshape(-1), np.outer(levels, season).reshape(-1)
+    for _ in range(REWEIGHTINGS):
+        coefficients = fit_poisson(design[:-12], counts, offset[:-12], ridge, huber_weights(counts, means))
+        means, expected = np.split(np.exp(offset + design @ coefficients), [len(counts)])
+    return expected
+
+
+def _beyond_chance(log_ratios: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The size of each log ratio, less what the variation of the `counts` behind it can explain."""
+    return np.sqrt(np.maximum(log_ratios**2 - HUBER_DEVIATIONS**2 / counts - EXTRA_VARIATION**2, 0))

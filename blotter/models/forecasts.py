@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import offense_month
 from blotter.functions.geo import CITY, Bounds, map_cell
 from blotter.functions.numbers import total
-from blotter.models.fitting import BULK_MARGIN, BULK_RATIO, next_twelve_months, without_bulk
+from blotter.models.fitting import levels_and_season, next_twelve_months, robust_shares
 from blotter.operators.counts import count_dated_cases
 from blotter.schemas import REPORT_YEAR
 from blotter.session import cut_lineage
@@ -26,15 +26,15 @@ MONTHLY_SCHEMA = "category string, offense_month date, forecast_count double, ac
 
 
 def forecast_categories(incidents: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
-    """Each category's twelve months of `year`, forecast from the well-recorded years before it.
+    """Each category's twelve months of `year`, forecast from all the years before it.
 
-    The model is a Poisson regression around the whole city's seasonal pattern, with a trend, a
-    drifting level and a season of the category's own. All three are shrunk towards zero, so a rare
-    category follows the city and a common one follows its own history.
+    The model is a robust Poisson regression with the whole city's level and season as exposure, so a
+    thinly recorded year weighs little. It has a trend, a drifting level and a season of the category's
+    own. All three are shrunk towards zero, so a rare category follows the city and a common one follows
+    its own history.
     """
     counts = cut_lineage(count_dated_cases(incidents, "category", offense_month()))
-    city = _city_history(counts, year)
-    seasons = [(months + 1) / (months + 1).sum() for months in city.values()]
+    years, city_levels, city_season = _city_history(counts, year)
 
     def forecast(key: tuple, observed: pd.DataFrame) -> pd.DataFrame:
         target = np.datetime64(f"{year:04d}-01") + np.arange(12)
@@ -42,8 +42,9 @@ def forecast_categories(incidents: DataFrame, year: int = REPORT_YEAR) -> DataFr
         series = observed["incident_count"].set_axis(since_january)
         if series.index.min() >= 0:
             return pd.DataFrame()
-        past = np.concatenate([12 * (past_year - year) + np.arange(12) for past_year in city])
-        expected = next_twelve_months(past, series.reindex(past, fill_value=0).to_numpy(), np.median(seasons, axis=0))
+        past = 12 * (years[:, None] - year) + np.arange(12)
+        table = series.reindex(past.reshape(-1), fill_value=0).to_numpy().reshape(past.shape)
+        expected = next_twelve_months(years - year, table, city_levels, city_season)
         naive, actual = np.split(series.reindex(range(-12, 12), fill_value=0).to_numpy(), 2)
         return pd.DataFrame(zip([key[0]] * 12, target.tolist(), expected, actual, naive))
 
@@ -51,13 +52,13 @@ def forecast_categories(incidents: DataFrame, year: int = REPORT_YEAR) -> DataFr
 
 
 def forecast_cells(incidents: DataFrame, year: int = REPORT_YEAR, bounds: Bounds = CITY) -> DataFrame:
-    """Each map cell's count in `year`, forecast from the well-recorded years before it.
+    """Each map cell's count in `year`, forecast from all the years before it.
 
-    A cell is expected to keep its share of the city's incidents, averaged over those years with
+    A cell is expected to keep its share of the city's incidents, a robust average over those years with
     fading weights. How fast they fade is chosen by forecasting the last of them from the others.
     """
     counts = cut_lineage(count_dated_cases(located_cases(incidents, bounds), *map_cell(), offense_month()))
-    city = {past_year: float(months.sum()) for past_year, months in _city_history(counts, year).items()}
+    years, levels, _ = _city_history(counts, year)
     cells = (
         counts.groupBy(*CELL, F.year("offense_month").alias("year"))
         .agg(total("incident_count").alias("incident_count"))
@@ -66,41 +67,39 @@ def forecast_cells(incidents: DataFrame, year: int = REPORT_YEAR, bounds: Bounds
         .where(F.array_min(F.map_keys("history")) < year)
     )
     decay = YEARLY_DECAYS[0]
-    if len(city) > 2:
-        trial = max(city)
-        errors = [total(F.abs(_cell_forecast(city, trial, each) - _count_in(trial))) for each in YEARLY_DECAYS]
-        decay = YEARLY_DECAYS[np.argmin(cells.agg(*errors).first())]
+    if len(years) > 2:
+        trials = cells.withColumn("trials", _cell_forecasts(years[:-1], levels[:-1], YEARLY_DECAYS))
+        errors = [total(F.abs(F.col("trials")[no] - _count_in(years[-1]))) for no in range(len(YEARLY_DECAYS))]
+        decay = YEARLY_DECAYS[np.argmin(trials.agg(*errors).first())]
     return cells.select(
         *CELL,
-        _cell_forecast(city, year, decay).alias("forecast_count"),
+        _cell_forecasts(years, levels, [decay])[0].alias("forecast_count"),
         _count_in(year).alias("actual_count"),
         _count_in(year - 1).alias("naive_count"),
     )
 
 
-def _city_history(counts: DataFrame, year: int) -> dict[int, np.ndarray]:
-    """The twelve monthly totals of each year before `year` that has at least half the busiest one's."""
-    years = defaultdict(lambda: np.zeros(12))
+def _city_history(counts: DataFrame, year: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The years before `year` that have incidents, the city's level in each, and its season."""
+    by_year = defaultdict(lambda: np.zeros(12))
     totals = counts.where(F.year("offense_month") < year).groupBy("offense_month").agg(total("incident_count"))
     for month, count in totals.collect():
-        years[month.year][month.month - 1] = count
-    history = {past_year: without_bulk(years[past_year]) for past_year in sorted(years)}
-    busiest = max((months.sum() for months in history.values()), default=0)
-    return {past_year: months for past_year, months in history.items() if 2 * months.sum() >= busiest}
+        by_year[month.year][month.month - 1] = count
+    years = np.array(sorted(by_year), int)
+    return years, *levels_and_season(np.reshape([by_year[past] for past in years], (-1, 12)))
 
 
 def _count_in(year: int) -> Column:
-    return F.coalesce(F.col("history")[year], F.lit(0))
-
-
-def _cell_forecast(city: Mapping[int, float], year: int, decay: float) -> Column:
-    """A cell's weighted share of the `city` totals before `year`, applied to the latest of them."""
-    earlier = sorted((past for past in city if past < year), reverse=True)
-    if not earlier:
-        return F.lit(0.0)
-    weights = {past: decay**age for age, past in enumerate(earlier)}
-    scale = city[earlier[0]] / sum(weight * city[past] for past, weight in weights.items())
-    bulk = BULK_RATIO * (_count_in(earlier[0]) + BULK_MARGIN)
-    mean = sum(F.least(_count_in(past), bulk) * (weight * scale) for past, weight in weights.items())
-    # Close to the median of a Poisson count with that mean, which has the least absolute error.
-    return F.floor(mean + 1 / 3).cast("double")
+    return F.coalesce(F.col("history")[int(year)], F.lit(0))
+
+
+def _cell_forecasts(years: np.ndarray, levels: np.ndarray, decays: Sequence[float]) -> Column:
+    """For each of `decays`, a cell's share of the city's `levels` in `years`, applied to the latest of them."""
+
+    def forecast(histories: pd.Series) -> pd.Series:
+        counts = np.stack(histories)
+        shares = [robust_shares(counts, levels, decay ** (years[-1] - years)) for decay in decays]
+        # Close to the median of a Poisson count with that mean, which has the least absolute error.
+        return pd.Series(list(np.floor(np.column_stack(shares) * levels[-1] + 1 / 3)))
+
+    return F.pandas_udf(forecast, "array<double>")(F.array(*map(_count_in, years)).cast("array<long>"))

@@ -129,6 +129,29 @@ def test_forecasts_are_not_misled_by_one_record_entered_in_bulk(spark, medium_da
     assert error < sum(abs(row.naive_count - row.actual_count) for row in rows)
 
 
+def test_a_peak_that_returns_every_year_is_forecast(spark):
+    months = [f"{year}-{month:02d}-10" for year in range(2018, 2023) for month in range(1, 13)]
+    records = [incident(time=day, category="Fireworks") for day in months for _ in range(200 if "-07-" in day else 2)]
+    records += [incident(time=day) for day in months for _ in range(300)]
+    rows = forecast_categories(frame(spark, records)).collect()
+    assert all(row.forecast_count == pytest.approx(row.actual_count, rel=0.1, abs=1) for row in rows)
+
+
+def test_forecasts_learn_from_quiet_years_after_a_busy_one(spark):
+    quiet = [incident(time=f"{year}-{no % 12 + 1:02d}-10", coord1=38.2) for year in (2020, 2021) for no in range(120)]
+    busy = [incident(time=f"2019-{no % 12 + 1:02d}-10", category="Riot") for no in range(1200)]
+    incidents = frame(spark, quiet + busy)
+    theft = forecast_categories(incidents).where("category = 'Theft'").agg(F.sum("forecast_count")).first()[0]
+    assert theft == pytest.approx(120, rel=0.25)
+    assert forecast_cells(incidents).where("cell_row = 7640").first().forecast_count == pytest.approx(120, rel=0.25)
+
+
+def test_a_poisson_fit_without_an_optimum_fails():
+    design = np.column_stack([np.ones(4), [0, 0, 1, 1]])
+    with pytest.raises(ArithmeticError):
+        fit_poisson(design, np.array([5.0, 7.0, 0.0, 0.0]))
+
+
 def test_forecasts_cover_what_has_any_history_and_nothing_else(spark):
     records = [
         *[incident(time="2021-03-05")] * 4,
@@ -209,3 +232,10 @@ def test_as_many_clusters_are_used_as_there_are_profiles(spark, kinds):
     records = [incident(coord1=38.0025 + no / 200, category=name) for no, name in enumerate(categories)] * 10
     clusters = cluster_areas(frame(spark, records)).select("cluster_no", "squared_distance").distinct()
     assert_same_rows(clusters, [(no + 1, 0.0) for no in range(kinds)])
+
+
+def test_areas_that_differ_only_in_the_rarest_of_many_categories_are_told_apart(spark):
+    common = [f"Common {no}" for no in range(512)]
+    records = [incident(coord1=38.0025 + no / 200, category=name) for no in range(8) for name in [*common, str(no % 4)]]
+    clusters = cluster_areas(frame(spark, records)).select(F.col("cell_row") % 4, "cluster_no").distinct().collect()
+    assert sorted(row.cluster_no for row in clusters) == [1, 2, 3, 4]
