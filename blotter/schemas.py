@@ -62,6 +62,9 @@ INCIDENT = struct_of(
     offense_date_datetime=TimestampNTZType(),
 )
 
+# An offense of the snapshot's last quarter that the snapshot itself does not hold.
+RECENT_INCIDENT = StructType([*struct_of(record_id=LongType()), *INCIDENT])
+
 # One delivery of the update feed. `change_kind` is 'add', 'correct' or 'withdraw'.
 UPDATE = StructType(
     [*struct_of(update_id=LongType(), published_at=TimestampNTZType(), change_kind=StringType()), *INCIDENT]

@@ -9,6 +9,7 @@ from blotter import schemas
 
 INPUT_SCHEMAS = {
     "incidents": schemas.INCIDENT,
+    "recent_incidents": schemas.RECENT_INCIDENT,
     "raw_incidents": schemas.RAW_INCIDENT,
     "api_pages": schemas.RESPONSE,
     "export_lines": schemas.LINE,

@@ -18,9 +18,6 @@ from blotter.spatial.grid import CELL, located_cases, spread_to_neighbors
 RECENT_DAYS = (7, 14, 28, 56, 91, 182)
 ZONE_REACHES = (0, 1, 2)
 
-# A day this long after 99% of the incidents is taken for a typing error, not for the present.
-MOST_DAYS_PAST_BULK = 366
-
 
 def emerging_clusters(
     incidents: DataFrame,
@@ -33,9 +30,10 @@ def emerging_clusters(
     """Zones in which a category has had significantly more incidents lately than expected.
 
     A zone is the square of cells up to one of `zone_reaches` steps from a center, and a period is one
-    of `recent_days` ending on `as_of` (by default the last day of the data). The expected count is the
-    zone's count over all history, which allows for the place, times the share of the category's
-    city-wide incidents that fell in the period, which allows for season and trend.
+    of `recent_days` ending on `as_of`. That defaults to the day of the latest offense, where a day in the
+    future, which can only be mistyped, does not count. The expected count is the zone's count over all
+    history, which allows for the place, times the share of the category's city-wide incidents that fell
+    in the period, which allows for season and trend.
 
     `p_value` is an upper bound on the chance of such an excess anywhere in the category's scan: a
     Chernoff bound times the number of zones and periods tried, so it needs no simulation. A zone is
@@ -87,10 +85,7 @@ def emerging_clusters(
 
 
 def _last_day(cases: DataFrame) -> date | None:
-    days = cut_lineage(cases.groupBy(F.unix_date(offense_day()).alias("day")).count())
-    bulk_end = days.agg(F.percentile("day", 0.99, F.col("count"))).scalar()
-    plausible = days.where(F.col("day") <= bulk_end + MOST_DAYS_PAST_BULK)
-    return plausible.agg(F.date_from_unix_date(F.max("day"))).first()[0]
+    return cases.where(offense_day() <= F.current_date()).agg(F.max(offense_day())).first()[0]
 
 
 def _outcome(observed: Column, expected: Column, ever: Column, days: int) -> Column:

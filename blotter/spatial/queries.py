@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.sources.inputs import read_input
@@ -40,6 +42,12 @@ def service_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     return centers.place_centers(read_input(spark, data_dir, "incidents"))
 
 
-def emerging_cluster_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Areas with significantly more recent incidents of a category than place and season predict."""
-    return emerging.emerging_clusters(read_input(spark, data_dir, "incidents"))
+def emerging_cluster_scan(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """Areas with significantly more incidents of a category, up to `as_of`, than place and season predict."""
+    return emerging.emerging_clusters(read_input(spark, data_dir, "incidents"), as_of)
+
+
+def recent_surge_scan(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """The same scan, with the last quarter's further records added to the snapshot."""
+    recent = read_input(spark, data_dir, "recent_incidents").drop("record_id")
+    return emerging.emerging_clusters(read_input(spark, data_dir, "incidents").unionByName(recent), as_of)

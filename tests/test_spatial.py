@@ -16,6 +16,7 @@ from blotter.spatial.centers import place_centers
 from blotter.spatial.emerging import emerging_clusters
 from blotter.spatial.grid import hotspots
 from blotter.spatial.near_repeats import repeat_rates, repeat_series
+from blotter.spatial.queries import emerging_cluster_scan, recent_surge_scan
 from tests.awkward import awkward_inputs
 from tests.support import assert_same_rows, at, connected_sets, frame, incident, metres_apart, on_data, select
 
@@ -136,3 +137,26 @@ def test_a_planted_cluster_is_found_once_despite_a_mistyped_year(spark):
     assert (cluster.first_day, cluster.last_day) == (date(2022, 7, 18), date(2022, 7, 31))
     assert (cluster.latitude, cluster.longitude) == pytest.approx((38.1325, -44.2325), abs=0.006)
     assert cluster.incident_count >= 36 and cluster.relative_risk > 3 and cluster.p_value < 1e-6
+
+
+def test_an_outbreak_long_after_the_other_records_is_found(spark):
+    outbreak = [incident(f"new{no}", "2023-10-01", coord1=38.1275, coord2=-44.2325) for no in range(100)]
+    (cluster,) = emerging_clusters(frame(spark, steady_city() + outbreak)).collect()
+    assert (cluster.last_day, cluster.incident_count) == (date(2023, 10, 1), 100)
+
+
+def test_the_local_surges_of_the_last_quarter_are_found_and_the_city_wide_one_is_not(spark, large_data):
+    surges = [
+        ("Burglary", 38.10, -44.30),
+        ("Vehicle Theft", 38.20, -44.10),
+        ("Property Damage", 38.22, -44.28),
+        ("Theft", 38.08, -44.13),
+        ("Theft", 38.15, -44.20),
+    ]
+    found = recent_surge_scan(spark, large_data).orderBy("p_value").collect()
+    for category, *place in surges:
+        near = [row for row in found[:5] if math.dist(place, (row.latitude, row.longitude)) < 0.01]
+        assert [row.category for row in near] == [category]
+    # The snapshot has small Fraud clusters of its own, and the rise all over the city must add none to them.
+    known = {row[:3] for row in emerging_cluster_scan(spark, large_data).collect()}
+    assert {row[:3] for row in found if row.category == "Fraud"} <= known
