@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,11 +98,13 @@ def category_shares_from_sample(scan: DataFrame, one_in: int = 10, seed: int = 0
     """Category counts and shares, with standard errors, from a random 1 in `one_in` of the rows.
 
     `scan` is read straight from Parquet files or a table over them. A row is drawn by a hash of its
-    place in its file, so copies are drawn independently and the sample does not depend on how the
-    files are split into tasks.
+    place in its file and of that file's path below the table's root. So copies are drawn independently,
+    and the sample depends neither on where the table lies nor on how its files are split into tasks.
     """
+    paths = [path.split("/") for path in scan.inputFiles()]
+    depth = max(map(len, paths), default=0) - len(commonprefix([path[:-1] for path in paths]))
     place = scan.metadataColumn("_metadata")
-    draw = F.xxhash64(F.lit(seed), place["file_name"], place["row_index"], "crime_id")
+    draw = F.xxhash64(F.lit(seed), F.substring_index(place["file_path"], "/", -depth), place["row_index"], "crime_id")
     counts = cut_lineage(
         scan.where(F.col("crime_id").isNotNull() & (F.pmod(draw, one_in) == 0))
         .groupBy("category")

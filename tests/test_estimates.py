@@ -124,3 +124,12 @@ def test_a_nowcast_foresees_most_of_the_records_that_came_later(spark, large_dat
     nowcast = revisions.nowcast_months(updates, as_of=date(2023, 6, 30)).where(month).first()
     final = revisions.lag_triangle(updates).where(month).agg(F.sum("added_count")).first()[0]
     assert abs(nowcast.expected_count - final) < 0.25 * (final - nowcast.known_count)
+
+
+def test_copies_in_equally_named_files_are_drawn_independently(spark, tmp_path):
+    columns = "'PENDING' AS crime_id", "'Theft' AS category", "id % 400 AS month"
+    rows = spark.range(1200, numPartitions=1).selectExpr(*columns)
+    rows.write.partitionBy("month").parquet(str(tmp_path / "table"))
+    scan = spark.read.parquet(str(tmp_path / "table"))
+    for seed in range(4):
+        assert abs(estimates.category_shares_from_sample(scan, seed=seed).first().sample_rows - 120) <= 54
