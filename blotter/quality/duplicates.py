@@ -22,13 +22,16 @@ GAPS_PER_INTERVAL = 4
 def collapse_repeats(incidents: DataFrame) -> DataFrame:
     """One row per set of rows that agree in every column, with their number in `copies`.
 
-    Spark cannot group by a map, so locations are compared as their sorted entries.
+    Spark cannot group by a map, so locations are compared as their sorted entries. Grouping also turns
+    -0.0 into 0.0, so coordinates are taken from the rows and not from the key.
     """
+    doubles = [name for name, data_type in incidents.dtypes if data_type == "double"]
     return (
         incidents.withColumn("location", F.sort_array(F.map_entries("location")))
         .groupBy(*incidents.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("location", F.map_from_entries("location"))
+        .agg(F.count("*").alias("copies"), F.struct(*(F.min(name).alias(name) for name in doubles)).alias("_stored"))
+        .withColumns({"location": F.map_from_entries("location"), **{name: F.col("_stored")[name] for name in doubles}})
+        .drop("_stored")
     )
 
 
