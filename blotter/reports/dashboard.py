@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,9 +12,39 @@ from blotter.functions.numbers import commonest, total
 from blotter.operators.ordering import top_rows
 
 
+def of_period(report: DataFrame, start: date, end: date) -> DataFrame:
+    """The report's months from `start` up to but excluding `end`, to restrict any of the figures to them."""
+    return report.where((F.col("offense_month") >= start) & (F.col("offense_month") < end))
+
+
 def of_year(report: DataFrame, year: int) -> DataFrame:
-    """The report's rows of one year, to restrict any of the figures to it."""
-    return report.where(F.col("offense_month").between(date(year, 1, 1), date(year, 12, 1)))
+    """The report's months of one year."""
+    return of_period(report, date(year, 1, 1), date(year + 1, 1, 1))
+
+
+def panels(report: DataFrame) -> DataFrame:
+    """The whole dashboard as one table: the `panel`s 'total', 'category', 'month' and 'type'.
+
+    Each panel's rows are ranked by their incidents, so the first month is the peak, and have their `share`
+    of the total. `report` is read several times.
+    """
+    by_category = report.groupBy(F.col("crime_type_category").alias("category")).agg(_incident_count())
+    figures = {
+        "total": report.agg(_incident_count()),
+        "category": by_category,
+        "month": monthly_trend(report),
+        "type": top_types(report).drop("rank_no"),
+    }
+    named = (rows.withColumn("panel", F.lit(name)) for name, rows in figures.items())
+    values = ("category", "offense_month", "crime_type")
+    ranking = Window.partitionBy("panel").orderBy(F.desc("incident_count"), *map(F.asc_nulls_last, values))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named).select(
+        "panel",
+        F.row_number().over(ranking).alias("rank_no"),
+        *values,
+        "incident_count",
+        F.try_divide("incident_count", grand_total(report).scalar()).alias("share"),
+    )
 
 
 def grand_total(report: DataFrame) -> DataFrame:

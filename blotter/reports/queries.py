@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.counts import daily_counts, heaviest_days, monthly_counts
@@ -44,6 +46,13 @@ def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.drill_down(cut_lineage(_monthly_report(spark, data_dir)))
 
 
+def dashboard_for_period(
+    spark: SparkSession, data_dir: str, start: date = date(2021, 7, 1), end: date = date(2023, 2, 1)
+) -> DataFrame:
+    """The total, categories, monthly trend and top crime types of the months from `start` up to `end`."""
+    return dashboard.panels(cut_lineage(dashboard.of_period(_monthly_report(spark, data_dir), start, end)))
+
+
 def sql_over_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's incidents and cases, asked in Spark SQL of the view that the report jobs offer."""
     offer_view(read_input(spark, data_dir, "incidents"))
