@@ -5,29 +5,33 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter import schemas
 from blotter.operators.cleaning import CITY_NAMES, CleaningRules
-from blotter.plans import incremental, ingest, load, refresh, report
+from blotter.plans import incremental, ingest, load, maintenance, refresh, report
 from blotter.plans.refresh import INCIDENTS, MONTHLY_REPORT, SNAPSHOT
 from blotter.registry import QUERIES
 from blotter.reports import dashboard
 from blotter.session import build_session
+from blotter.sources.batches import BATCH_NO, compact_batches
 from blotter.sources.download import DownloadError, PagedSource, download
 from blotter.sources.inputs import read_parquet
+from blotter.sources.layouts import MB
 from blotter.sources.lines import read_line_files
 from blotter.sources.pages import first_records
 from blotter.sources.tables import Warehouse
-from blotter.streaming import counts, episodes, logs
-from blotter.streaming.runner import compact_batches, read_arrivals, read_line_arrivals
+from blotter.streaming import closed_days, counts, episodes, logs
+from blotter.streaming.runner import read_arrivals, read_line_arrivals
 
 log = logging.getLogger(__name__)
 
 LAYOUTS = {**load.CANDIDATE_LAYOUTS, "daily": load.BY_DAY}
 
 FIGURES = {
+    "all": dashboard.panels,
     "total": dashboard.grand_total,
     "categories": dashboard.category_distribution,
     "trend": dashboard.monthly_trend,
@@ -44,6 +48,7 @@ STREAMS = {
     "current-counts": (counts.keep_current_counts, schemas.UPDATE),
     "sliding-counts": (counts.keep_sliding_counts, schemas.UPDATE),
     "volume-alerts": (counts.keep_volume_alerts, schemas.UPDATE),
+    "closed-days": (closed_days.publish_closed_days, schemas.UPDATE),
     "episodes": (episodes.keep_address_episodes, schemas.UPDATE),
     "reclassifications": (logs.log_reclassifications, schemas.UPDATE),
 }
@@ -56,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("blotter").setLevel(logging.INFO)
     try:
         args.run(build_session(f"blotter {args.command}"), args)
-    except (ingest.RejectedBatch, DownloadError, FileNotFoundError) as failure:
+    except (ingest.RejectedBatch, load.RejectedSnapshot, DownloadError, FileNotFoundError) as failure:
         log.error("%s", failure)
         return 1
     return 0
@@ -141,20 +146,26 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files of a table that a stream appends to."""
-    compact_batches(_warehouse(spark, args).table(args.table))
+    """Merge the small files of a table that runs or a stream append to."""
+    table = _warehouse(spark, args).table(args.table)
+    if BATCH_NO in table.read().columns:
+        compact_batches(table)
+    else:
+        maintenance.compact_months(table, args.target_mb * MB)
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the files and folders that no table needs any more."""
     for table in _warehouse(spark, args).tables():
-        for path in table.unused_paths():
+        for path in table.unused_paths(timedelta(days=args.retention_days)):
             print(path)
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Compute one of the dashboard's figures from the stored monthly report."""
     monthly = _warehouse(spark, args).table(args.table).read()
+    if args.start or args.end:
+        monthly = dashboard.of_period(monthly, args.start or date.min, args.end or date.max)
     _deliver(FIGURES[args.figure](dashboard.of_year(monthly, args.year) if args.year else monthly), args)
 
 
@@ -245,12 +256,18 @@ def _parser() -> ArgumentParser:
     option("--table", required=True, help="table to keep current; it also holds the stream's progress")
     option("--every", help="keep polling at this interval, such as '1 minute', instead of ending")
 
-    command("compact", _compact, _warehouse_options)("--table", required=True)
-    command("unused", _unused, _warehouse_options)
+    option = command("compact", _compact, _warehouse_options)
+    option("--table", required=True)
+    option("--target-mb", type=int, default=maintenance.TARGET_FILE_BYTES // MB, help="size of a month's files")
+
+    option = command("unused", _unused, _warehouse_options)
+    option("--retention-days", type=float, default=0, help="list only what has been unused for this long")
 
     option = command("dashboard", _dashboard, _warehouse_options, _output_options, table=MONTHLY_REPORT)
     option("figure", choices=FIGURES)
     option("--year", type=int, help="restrict the figure to one year")
+    option("--start", type=date.fromisoformat, help="first month of the period, such as 2021-07-01")
+    option("--end", type=date.fromisoformat, help="first month after the period")
 
     command("sql", _sql, _warehouse_options, _output_options)("statement")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ def parse_time(text: Column, time_format: str | None = None) -> Column:
     return F.when(F.try_to_timestamp(text, pattern).isNotNull(), F.to_timestamp_ntz(text, pattern))
 
 
+def date_literal(day: date) -> Column:
+    """A day as a column. Unlike `F.lit`, this also takes the years before 1000, which typing errors produce."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def month_start(time: Column) -> Column:
     """The first day of the month of a time or date."""
     return F.trunc(time.cast("date"), "month")

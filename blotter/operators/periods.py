@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.dates import date_literal
 from blotter.schemas import OFFENSE_TIME
 
 
@@ -32,7 +33,7 @@ def in_year(incidents: DataFrame, year: int) -> DataFrame:
 
 def among_months(months: Collection[date | None], column: str = "offense_month") -> Column:
     """Whether `column` is one of `months`, where None stands for the rows without a time."""
-    listed = F.col(column).isin([month for month in months if month is not None])
+    listed = F.col(column).isin([date_literal(month) for month in months if month is not None])
     return listed | F.col(column).isNull() if None in months else listed
 
 

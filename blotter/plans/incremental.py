@@ -19,8 +19,10 @@ from blotter.operators.changes import (
 )
 from blotter.operators.joins import lookup_join
 from blotter.operators.periods import among_months, months_of
+from blotter.plans.load import BACKFILLS
 from blotter.schemas import INCIDENT
 from blotter.session import cut_lineage
+from blotter.sources.batches import BATCH_NO, append_batch, next_batch_no
 from blotter.sources.layouts import Layout
 from blotter.sources.tables import Table
 
@@ -52,9 +54,11 @@ def merge_updates(updates: DataFrame, table: Table) -> set[date | None]:
     """Merge added, corrected and withdrawn cases into a month-partitioned table.
 
     Only the months that a case leaves or enters are rewritten, and these are returned. Updates
-    without a case number go to `<table>_quarantine`. `<table>_merged` keeps the latest update seen
-    of each case, withdrawals included, so the feed may come in any pieces, in any order and more
-    than once. It is written last: after a stop the same updates are merged again, to the same rows.
+    without a case number go to `<table>_quarantine`. The ledger `<table>_merged` lists the updates that
+    were applied, withdrawals included, so the feed may come in any pieces, in any order and more than
+    once. Only the batch's cases are looked up in it, and only its changes are appended. That happens
+    last: after a stop the same updates are merged again, to the same rows. A backfill may bring back what
+    an update replaced, so after one, a case's latest update applies once more.
     """
     stored = table.read()
     _quarantine(updates.where(F.col("crime_id").isNull()), table.companion("quarantine"))
@@ -62,21 +66,26 @@ def merge_updates(updates: DataFrame, table: Table) -> set[date | None]:
     # A full reload clears the table's note, and with it the link to what was merged before.
     link = {"merge_id": table.note().get("merge_id") or uuid.uuid4().hex}
     ledger = table.companion("merged")
-    offered = updates.withColumn("is_new", F.lit(True))
-    if ledger.note() == link:
-        merged = ledger.read()
-        unseen = lookup_join(offered, merged.select("update_id"), ["update_id"], "left_anti")
-        offered = unseen.unionByName(merged, allowMissingColumns=True)
-    standing = cut_lineage(latest_updates(offered).withColumn("offense_month", offense_month()))
-    latest = standing.where("is_new")
+    is_linked = link.items() <= ledger.note().items()
+    rank = F.struct(*UPDATE_ORDER, F.lit(table.note().get(BACKFILLS, 0)).alias(BACKFILLS))
+    latest = cut_lineage(latest_updates(updates).withColumns({"offense_month": offense_month(), "rank": rank}))
+    if is_linked:
+        applied = lookup_join(ledger.read(), latest, ["crime_id"], "left_semi")
+        standing = applied.groupBy("crime_id").agg(F.max("rank").alias("standing"))
+        is_newer = F.col("standing").isNull() | (F.col("rank") > F.col("standing"))
+        latest = cut_lineage(latest.join(standing, "crime_id", "left").where(is_newer))
 
     outdated = lookup_join(stored.select("crime_id", "offense_month"), latest, ["crime_id"], "left_semi")
     months = months_of(outdated.unionByName(latest.where(~is_withdrawal()).select(*outdated.columns)))
     if "update_id" not in stored.columns:
         stored = stored.withColumn("update_id", F.lit(None).cast("long"))
-    rewritten = apply_updates(stored.where(among_months(months)), latest)
+    rewritten = apply_updates(stored.where(among_months(months)), latest.drop("rank", "standing"))
     table.replace_partitions(rewritten, "offense_month", months, link)
-    ledger.replace(standing.select("crime_id", *UPDATE_ORDER), note=link)
+    entries = latest.select("crime_id", "rank")
+    if is_linked:
+        append_batch(ledger, entries, next_batch_no(ledger))
+    else:
+        ledger.replace(entries.withColumn(BATCH_NO, F.lit(0)), Layout(partition_by=(BATCH_NO,)), {**link, BATCH_NO: 0})
     return months
 
 
@@ -91,6 +100,11 @@ def _append_run(rows: DataFrame, table: Table, run_no: int) -> None:
 
 
 def _quarantine(rejected: DataFrame, quarantine: Table) -> None:
+    """Append the `rejected` updates that the quarantine does not hold yet."""
+    rejected = rejected.dropDuplicates(["update_id"])
     if quarantine.current():
-        rejected = quarantine.read().unionByName(rejected)
-    quarantine.replace(rejected.dropDuplicates(["update_id"]))
+        if rejected.isEmpty():
+            return
+        held = lookup_join(quarantine.read().select("update_id"), rejected, ["update_id"], "left_semi")
+        rejected = rejected.join(held, "update_id", "left_anti")
+    append_batch(quarantine, rejected, next_batch_no(quarantine))

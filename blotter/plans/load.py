@@ -5,11 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from blotter.functions.dates import offense_day, offense_month
 from blotter.operators.cleaning import DEFAULT_RULES, CleaningRules, clean
 from blotter.operators.periods import in_year
-from blotter.schemas import INCIDENT
+from blotter.schemas import INCIDENT, OFFENSE_TIME
 from blotter.sources import catalog
 from blotter.sources.layouts import PLAIN, Layout
 from blotter.sources.tables import Table
@@ -27,24 +29,67 @@ CANDIDATE_LAYOUTS = {
 
 PERIOD_COLUMNS = {"offense_month": offense_month, "offense_day": offense_day}
 
+# The entry of a table's note that counts its backfills.
+BACKFILLS = "backfills"
+
+
+class RejectedSnapshot(ValueError):
+    """The snapshot cannot be partitioned or clustered because of `column`. The table stays as it was."""
+
+    def __init__(self, column: str, fault: str):
+        super().__init__(f"The snapshot was not loaded: its column {column} {fault}")
+        self.column = column
+
+
+def check_snapshot(schema: StructType) -> None:
+    """Raise `RejectedSnapshot` unless there is a category, and an offense time that is a timestamp."""
+    for column in (OFFENSE_TIME, "category"):
+        if column not in schema.names:
+            raise RejectedSnapshot(column, "is missing")
+    time_type = schema[OFFENSE_TIME].dataType
+    if not isinstance(time_type, (TimestampNTZType, TimestampType)):
+        raise RejectedSnapshot(OFFENSE_TIME, f"is {time_type.simpleString()} and not a timestamp")
+
 
 def store_incidents(incidents: DataFrame, table: Table, layout: Layout = BY_MONTH) -> None:
-    """Replace the table whole with `incidents`. Rows without a time go to the null partition."""
-    periods = [PERIOD_COLUMNS[column]() for column in layout.partition_by]
-    table.replace(incidents.select(*INCIDENT.names, *periods), layout)
+    """Replace the table's rows and columns by those of `incidents`. Rows without a time go to the null partition."""
+    table.replace(incidents.withColumns({column: PERIOD_COLUMNS[column]() for column in layout.partition_by}), layout)
 
 
 def load_snapshot(snapshot_location: str, table: Table, layout: Layout = BY_MONTH) -> None:
-    """Name the snapshot's files as the external table `<table>_source`, and load `table` from it."""
+    """Name the snapshot's files as the external table `<table>_source`, and load `table` from it.
+
+    Both take the columns that the files have, so a new column is carried along and a dropped one goes.
+    Those columns are checked before anything is replaced.
+    """
+    schema = table.spark.read.parquet(snapshot_location, mergeSchema=True).schema
+    check_snapshot(schema)
     source = f"{table.name}_source"
-    catalog.create_external_table(table.spark, source, snapshot_location, INCIDENT)
+    catalog.create_external_table(table.spark, source, snapshot_location, schema)
     store_incidents(catalog.read_table(table.spark, source), table, layout)
 
 
+def column_summary(table: Table) -> DataFrame:
+    """What a load left in the table: each column but the partition columns, with its type and how filled it is."""
+    rows = table.read().drop(*table.current().layout.partition_by)
+    columns = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(column_type).alias("column_type"),
+            F.count("*").alias("row_count"),
+            F.count(f"column_{place}").alias("non_null_count"),
+        )
+        for place, (name, column_type) in enumerate(rows.dtypes)
+    )
+    numbered = rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))
+    return numbered.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
 def backfill_year(raw: DataFrame, table: Table, year: int, rules: CleaningRules = DEFAULT_RULES) -> None:
     """Replace one year of a month-partitioned table with that year's rows of a fresh download.
 
     A month that the download lacks ends up empty. The files of other years are not touched.
     """
     rows = in_year(clean(raw, rules), year).select(*INCIDENT.names, offense_month())
-    table.replace_partitions(rows, "offense_month", [date(year, month, 1) for month in range(1, 13)])
+    months = [date(year, month, 1) for month in range(1, 13)]
+    table.replace_partitions(rows, "offense_month", months, {BACKFILLS: table.note().get(BACKFILLS, 0) + 1})

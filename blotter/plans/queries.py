@@ -11,11 +11,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.changes import versions_as_of
+from blotter.functions.dates import date_literal, month_start
+from blotter.operators.changes import is_addition, versions_as_of
 from blotter.operators.cleaning import flatten_location
 from blotter.operators.joins import join_with_nulls
-from blotter.operators.periods import in_year
-from blotter.plans import incremental, ingest, load, refresh, report
+from blotter.operators.periods import in_year, months_of
+from blotter.plans import incremental, ingest, load, maintenance, refresh, report
 from blotter.plans.refresh import INCIDENTS, MONTHLY_REPORT, SNAPSHOT
 from blotter.schemas import CRIME_TYPE, INCIDENT, OFFENSE_TIME, REPORT_YEAR
 from blotter.session import cut_lineage
@@ -143,6 +144,26 @@ def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compact_incident_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's rows, and its files before and after compacting a table that was appended to monthly."""
+    table = Warehouse.scratch(spark).table(INCIDENTS)
+    additions = read_input(spark, data_dir, "incident_updates").where(is_addition())
+    published = month_start(F.col("published_at"))
+    incremental.load_first_run(read_input(spark, data_dir, "incidents"), table)
+    for month in sorted(months_of(additions.select(published.alias("month")), "month")):
+        incremental.append_additions(additions.where(published == date_literal(month)), table)
+
+    before = cut_lineage(maintenance.month_files(table).toDF("offense_month", "files_before", "bytes_before"))
+    maintenance.compact_months(table)
+    table.expire()
+    after = maintenance.month_files(table).select("offense_month", F.col("files").alias("files_after"))
+    counts = F.count("*").alias("row_count"), F.count("crime_id").alias("id_count")
+    summary = table.read().groupBy("offense_month").agg(*counts)
+    for files in (before, after):
+        summary = join_with_nulls(summary, files, ["offense_month"])
+    return summary.select("offense_month", "row_count", "id_count", "files_before", "files_after", "bytes_before")
+
+
 def merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored incidents after additions, corrections and withdrawals were merged in."""
     table = _loaded_table(spark, data_dir)

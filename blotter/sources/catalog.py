@@ -56,7 +56,7 @@ def create_external_table(
     schema = schema or spark.read.parquet(location).schema
     if partitions is None:
         partitions = find_partitions(spark, location, partition_by)
-    columns = ", ".join(f"{quote_name(field.name)} {field.dataType.simpleString()}" for field in schema)
+    columns = schema.toNullable().toDDL()
     partitioning = f"PARTITIONED BY ({', '.join(map(quote_name, partition_by))})" if partition_by else ""
     draft = f"{name}__draft"
     drop_external_table(spark, draft)

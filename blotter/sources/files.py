@@ -22,10 +22,12 @@ class Folder:
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._files.makeQualified(root).toString()
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths that match `pattern`, relative to this folder and sorted."""
-        found = self._files.globStatus(self._path_type(f"{escape_glob(self.uri)}/{pattern}"))
-        return sorted(status.getPath().toString().removeprefix(f"{self.uri}/") for status in found or ())
+    def glob(self, pattern: str, older_than: float | None = None) -> list[str]:
+        """The paths that match `pattern`, relative to this folder and sorted. `older_than` is a Unix time."""
+        found = self._files.globStatus(self._path_type(f"{escape_glob(self.uri)}/{pattern}")) or ()
+        if older_than is not None:
+            found = [status for status in found if status.getModificationTime() <= 1000 * older_than]
+        return sorted(status.getPath().toString().removeprefix(f"{self.uri}/") for status in found)
 
     def is_file(self) -> bool:
         """Whether the location turns out to name a single file."""

@@ -34,16 +34,21 @@ class Layout:
 PLAIN = Layout()
 
 
-def write_parquet(rows: DataFrame, location: str, layout: Layout = PLAIN, append: bool = False) -> None:
+def write_parquet(
+    rows: DataFrame, location: str, layout: Layout = PLAIN, append: bool = False, rebalance: bool = True
+) -> None:
     """Write `rows` in the given layout, to a new folder unless `append` is set.
 
     A rebalance gives a small partition one file and splits a large one over many tasks, so a month
-    or category that holds a third of the rows does not hold up the write.
+    or category that holds a third of the rows does not hold up the write. Without `rebalance`, each
+    of the caller's tasks writes its own files.
     """
     spark, settings, options = rows.sparkSession, {}, {"compression": layout.compression}
-    if keys := layout.partition_by or layout.cluster_by:
+    keys = layout.partition_by or layout.cluster_by
+    if keys and rebalance:
         settings = _rebalance_settings(rows)
         rows = rows.hint("rebalance", max(shuffle_partitions(spark), LEAST_SHUFFLE_PARTITIONS), *keys)
+    if keys:
         # The writer sorts by partition again, and loses the clustering, unless that order leads.
         rows = rows.sortWithinPartitions(*layout.partition_by, *layout.cluster_by)
     if layout.cluster_by:

@@ -6,15 +6,17 @@ file record which folders make up the table. That file is the commit: a stopped
 as it was, and a job may read the table that it replaces. The catalog entry is derived from it, so
 tables also outlive a session that has no lasting metastore.
 
-A table has one writer at a time. Nothing is ever deleted; see `Table.unused_paths`.
+A table has one writer at a time. Writing deletes nothing; see `Table.unused_paths` and `Table.expire`.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,9 @@ from blotter.sources.layouts import PLAIN, Layout, write_parquet
 # Unless this is set, Spark starts one task per partition just to list a table's files.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# How long superseded files stay readable for jobs that began on an earlier version.
+RETENTION = timedelta(days=30)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -47,6 +52,12 @@ class Version:
         """The value of a partition column, as text, in each partition path."""
         return {part: catalog.partition_values(part)[column] for part in self.parts}
 
+    def parts_without(self, column: str, values: Iterable[Any]) -> dict[str, str]:
+        """The `parts` whose partition `column` has none of `values`."""
+        unwanted = {None if value is None else str(value) for value in values}
+        stored = self.partition_values(column)
+        return {part: folder for part, folder in self.parts.items() if stored[part] not in unwanted}
+
     def only_adds_to(self, earlier: Version) -> bool:
         """Whether this is the non-empty version `earlier` with, at most, further partitions."""
         return bool(earlier.parts) and earlier.schema == self.schema and earlier.parts.items() <= self.parts.items()
@@ -65,6 +76,7 @@ class Table:
         self._versions = Folder(spark, f"{location}/_versions")
         self.location = self._versions.uri.removesuffix("/_versions")
         self._latest: Version | None = None
+        self._written: set[str] = set()
 
     def companion(self, suffix: str) -> Table:
         """A table next to this one, for a job's quarantine or bookkeeping."""
@@ -75,8 +87,7 @@ class Table:
         known = self._latest.number if self._latest else 0
         is_latest = self._versions.has(_version_file(known)) and not self._versions.has(_version_file(known + 1))
         if not is_latest and (names := self._versions.glob("*.json")):
-            fields = json.loads(self._versions.read_text(names[-1]))
-            self._latest = Version(**{**fields, "layout": Layout(**fields["layout"])})
+            self._latest = self._read_version(names[-1])
         return self._latest
 
     def note(self) -> dict[str, Any]:
@@ -125,29 +136,51 @@ class Table:
         read as null in the older files.
         """
         previous = self._existing()
-        replaced = {None if value is None else str(value) for value in values}
-        stored = previous.partition_values(column)
-        kept = {part: folder for part, folder in previous.parts.items() if stored[part] not in replaced}
-        self._extend(previous, kept, rows, previous.layout, note)
+        written = self._write(rows, previous.layout)
+        self._extend(previous, previous.parts_without(column, values), written, rows.schema, previous.layout, note)
+
+    def rewrite_partitions(self, rows: DataFrame, column: str, values: Iterable[Any]) -> None:
+        """`replace_partitions` for a compaction, whose rows are divided into the wanted files already.
+
+        The note lists the folders written this way as `compacted`.
+        """
+        previous = self._existing()
+        kept, written = previous.parts_without(column, values), self._write(rows, previous.layout, rebalance=False)
+        compacted = set(kept.values()).intersection(previous.note.get("compacted", ())).union(written.values())
+        self._extend(previous, kept, written, rows.schema, previous.layout, {"compacted": sorted(compacted)})
 
     def append(self, rows: DataFrame, layout: Layout, note: Mapping[str, Any] | None = None) -> None:
         """Add rows as new partitions; `layout` therefore partitions by a run or batch number too."""
         previous = self.current()
         if previous and list(previous.layout.partition_by) != list(layout.partition_by):
             raise ValueError(f"{self.name} is not partitioned by {', '.join(layout.partition_by)}")
-        self._extend(previous, previous.parts if previous else {}, rows, layout, note)
-
-    def unused_paths(self) -> list[str]:
-        """What is left of earlier versions and failed writes: safe to expire while no job is running."""
-        version = self._existing()
-        pattern = "/".join(["data-*", *(f"{column}=*" for column in version.layout.partition_by)])
-        root = Folder(self.spark, self.location)
-        live = set(version.parts.values())
-        used = {f"{folder}/{partition}".rstrip("/") for partition, folder in version.parts.items()}
-        whole = [folder for folder in root.glob("data-*") if folder not in live]
-        partial = [path for path in root.glob(pattern) if path.split("/")[0] in live and path not in used]
-        commits = [f"_versions/{name}" for name in self._versions.glob("*.json")[:-1]]
-        return [f"{self.location}/{path}" for path in whole + partial + commits]
+        self._extend(previous, previous.parts if previous else {}, self._write(rows, layout), rows.schema, layout, note)
+
+    def unused_paths(self, retention: timedelta = timedelta(0)) -> list[str]:
+        """What no version has used for `retention`, and failed writes that old. No job may run longer than that."""
+        self._existing()
+        root, cutoff = Folder(self.spark, self.location), time.time() - retention.total_seconds()
+        commits = self._versions.glob("*.json")
+        outdated = commits[: max(len(self._versions.glob("*.json", older_than=cutoff)) - 1, 0)]
+        retained = [self._read_version(name) for name in commits[len(outdated) :]]
+        layouts = {folder: version.layout for version in retained for folder in version.parts.values()}
+        used = {f"{folder}/{part}".rstrip("/") for version in retained for part, folder in version.parts.items()}
+        unused = [folder for folder in root.glob("data-*", older_than=cutoff) if folder not in layouts]
+        for folder, layout in layouts.items():
+            pattern = "/".join([folder, *(f"{column}=*" for column in layout.partition_by)])
+            unused += [path for path in root.glob(pattern) if path not in used]
+        return [f"{self.location}/{path}" for path in [*unused, *(f"_versions/{name}" for name in outdated)]]
+
+    def expire(self, retention: timedelta = RETENTION) -> list[str]:
+        """Remove the `unused_paths` that this very object wrote, and return the others for the operator to remove."""
+        unused = self.unused_paths(retention)
+        for path in self._written.intersection(unused):
+            Folder(self.spark, path).remove()
+        return [path for path in unused if path not in self._written]
+
+    def _read_version(self, name: str) -> Version:
+        fields = json.loads(self._versions.read_text(name))
+        return Version(**{**fields, "layout": Layout(**fields["layout"])})
 
     def _existing(self) -> Version:
         version = self.current()
@@ -155,27 +188,27 @@ class Table:
             raise FileNotFoundError(f"{self.name} has not been written to {self.location} yet")
         return version
 
-    def _write(self, rows: DataFrame, layout: Layout) -> dict[str, str]:
+    def _write(self, rows: DataFrame, layout: Layout, rebalance: bool = True) -> dict[str, str]:
         folder = f"data-{uuid.uuid4().hex}"
         location = f"{self.location}/{folder}"
-        write_parquet(rows, location, layout)
-        if not layout.partition_by:
-            return {"": folder}
-        return dict.fromkeys(catalog.find_partitions(self.spark, location, layout.partition_by), folder)
+        write_parquet(rows, location, layout, rebalance=rebalance)
+        partitions = catalog.find_partitions(self.spark, location, layout.partition_by)
+        self._written.update([location, *partitions.values()])
+        return dict.fromkeys(partitions if layout.partition_by else [""], folder)
 
     def _extend(
         self,
         previous: Version | None,
         kept: Mapping[str, str],
-        rows: DataFrame,
+        written: Mapping[str, str],
+        written_schema: StructType,
         layout: Layout,
         note: Mapping[str, Any] | None,
     ) -> None:
-        written = self._write(rows, layout)
         if clashes := sorted(kept.keys() & written.keys()):
             raise ValueError(f"New rows of {self.name} would hide stored ones in {clashes}")
         stored = StructType.fromJson(previous.schema) if previous else StructType()
-        schema = StructType([*stored, *(field for field in rows.schema if field.name not in stored.names)])
+        schema = StructType([*stored, *(field for field in written_schema if field.name not in stored.names)])
         note = {**(previous.note if previous else {}), **(note or {})}
         self._commit(previous, schema, layout, {**kept, **written}, note)
 

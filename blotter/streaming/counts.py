@@ -8,21 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import offense_day, offense_month
-from blotter.operators.changes import UPDATE_ORDER, is_addition, is_withdrawal
+from blotter.operators.changes import is_addition, is_withdrawal
 from blotter.operators.counts import count_dated_cases, dated_cases, fold_categories, monthly_category_counts
-from blotter.operators.joins import lookup_join
 from blotter.operators.periods import in_year
 from blotter.schemas import REPORT_YEAR
 from blotter.session import cut_lineage
 from blotter.sources.tables import Table
-from blotter.streaming.runner import (
-    BATCH_NO,
-    add_counts,
-    append_batch,
-    first_deliveries,
-    holds_batch,
-    run_stream,
-)
+from blotter.streaming.cases import state_changes
+from blotter.streaming.runner import add_counts, first_deliveries, run_stream
 
 # A day raises an alert with this many incidents or more, if that is over this multiple of the mean.
 ALERT_MIN_INCIDENTS = 2
@@ -78,36 +71,17 @@ def keep_volume_alerts(
 def keep_current_counts(updates: DataFrame, table: Table, every: str | None = None) -> None:
     """Keep the number of live cases per category and month, as cases are corrected and withdrawn.
 
-    Spark's state holds each case's latest update. It does not say what that update replaced, so
-    every change of state is logged in `<table>_moves`, from where the next one finds the group that
-    the case leaves. The counts then change by -1 and +1, without a recount.
+    A case that changes leaves one group and enters another, so the counts change by -1 and +1, without a
+    recount and without reading anything of the cases that a batch does not name.
     """
-    moves = table.companion("moves")
-    state = F.struct(*UPDATE_ORDER, (~is_withdrawal()).alias("is_live"), "category", offense_month())
-    states = updates.where(F.col("crime_id").isNotNull()).groupBy("crime_id").agg(F.max(state).alias("after"))
-
-    def write(touched: DataFrame, batch_no: int) -> None:
-        if not holds_batch(moves, batch_no):
-            append_batch(moves, _moves(touched, moves), batch_no)
-        steps = F.array(
-            F.struct(F.col("before").alias("state"), F.lit(-1).alias("case_count")),
-            F.struct(F.col("after").alias("state"), F.lit(1).alias("case_count")),
-        )
-        changes = moves.read().where(F.col(BATCH_NO) == batch_no).select(F.inline(steps)).where("state.is_live")
-        add_counts(
-            table, changes.select("state.category", "state.offense_month", "case_count"), "case_count", batch_no
-        )
-
-    run_stream(states, table, write, every=every)
-
-
-def _moves(touched: DataFrame, moves: Table) -> DataFrame:
-    """The `touched` cases whose state is not the one last logged, which is added as `before`."""
-    if moves.current() is None:
-        return touched.withColumn("before", F.lit(None).cast(touched.schema["after"].dataType))
-    logged = lookup_join(moves.read().select("crime_id", "after"), touched, ["crime_id"], "left_semi")
-    before = logged.groupBy("crime_id").agg(F.max("after").alias("before"))
-    return touched.join(before, "crime_id", "left").where(~F.col("after").eqNullSafe(F.col("before")))
+    state = F.struct((~is_withdrawal()).alias("is_live"), "category", offense_month())
+    steps = F.array(
+        F.struct(F.col("before").alias("state"), F.lit(-1).alias("case_count")),
+        F.struct(F.col("after").alias("state"), F.lit(1).alias("case_count")),
+    )
+    live = state_changes(updates, state).select(F.inline(steps)).where("state.is_live")
+    changes = live.select("state.category", "state.offense_month", "case_count")
+    run_stream(changes, table, lambda batch, batch_no: add_counts(table, batch, "case_count", batch_no), every=every)
 
 
 def _new_incidents(updates: DataFrame) -> DataFrame:

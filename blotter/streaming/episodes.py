@@ -7,20 +7,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import month_start, time_bucket
+from blotter.functions.dates import date_literal, month_start, time_bucket
 from blotter.functions.text import is_known_address, normalize_address
 from blotter.operators.changes import is_addition
 from blotter.operators.counts import dated_cases
 from blotter.operators.periods import among_months, months_of
 from blotter.schemas import OFFENSE_TIME
 from blotter.session import cut_lineage
+from blotter.sources.batches import BATCH_NO, holds_batch
 from blotter.sources.layouts import Layout
 from blotter.sources.tables import Table
-from blotter.streaming.runner import BATCH_NO, first_deliveries, holds_batch, run_stream
+from blotter.streaming.runner import first_deliveries, run_stream
 
 EPISODE_GAP = timedelta(hours=72)
 EPISODE_COLUMNS = ["address", "first_offense", "last_offense", "incident_count"]
-BY_LAST_MONTH = Layout(partition_by=("last_month",))
+BY_MONTHS_SPANNED = Layout(partition_by=("last_month", "first_month"))
 
 
 def keep_address_episodes(
@@ -28,23 +29,28 @@ def keep_address_episodes(
 ) -> None:
     """Keep each address's episodes: runs of new incidents with no pause longer than `gap`.
 
-    Lone incidents are stored too, since a late record can extend one or join two. A batch rewrites
-    only the months in which a changed episode ended or now ends.
+    Lone incidents are stored too, since a late record can extend one or join two. A batch reads only
+    the episodes that span a month within its reach, and rewrites only the months in which a changed
+    episode ended or now ends.
     """
     additions = dated_cases(updates.where(is_addition()))
     located = additions.select("update_id", normalize_address(F.col("masked_address")).alias("address"), OFFENSE_TIME)
+    month = F.make_ym_interval(months=F.lit(1))
 
     def write(fresh: DataFrame, batch_no: int) -> None:
         if holds_batch(table, batch_no):
             return
-        spans = _spans(fresh, gap)
+        spans = cut_lineage(_spans(fresh, gap))
         if table.current() is None:
-            table.replace(_join_spans(spans, gap), BY_LAST_MONTH, {BATCH_NO: batch_no})
+            table.replace(_join_spans(spans, gap), BY_MONTHS_SPANNED, {BATCH_NO: batch_no})
             return
         stored = table.read()
-        since = fresh.agg(month_start(F.min(OFFENSE_TIME) - gap)).first()[0]
-        reachable = stored.where(F.col("last_month") >= F.lit(since)).join(spans, "address", "left_semi")
-        rejoined = _join_spans(reachable.select(*EPISODE_COLUMNS).unionByName(spans), gap)
+        reach = F.sequence(month_start(F.col("first_offense") - gap), month_start(F.col("last_offense") + gap), month)
+        reached = months_of(spans.select(F.explode(reach).alias("offense_month")))
+        reached = F.array(*map(date_literal, reached)).cast("array<date>")
+        nearby = stored.where(F.exists(reached, lambda each: each.between(F.col("first_month"), F.col("last_month"))))
+        reachable = cut_lineage(nearby.join(spans, "address", "left_semi"))
+        rejoined = cut_lineage(_join_spans(reachable.select(*EPISODE_COLUMNS).unionByName(spans), gap))
         added, superseded = cut_lineage(rejoined.subtract(reachable)), cut_lineage(reachable.subtract(rejoined))
         months = months_of(added.unionByName(superseded), "last_month")
         kept = stored.where(among_months(months, "last_month")).join(superseded, EPISODE_COLUMNS, "left_anti")
@@ -83,4 +89,5 @@ def _join_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
         .drop("episode")
         .toDF(*EPISODE_COLUMNS)
         .withColumn("last_month", month_start(F.col("last_offense")))
+        .withColumn("first_month", month_start(F.col("first_offense")))
     )

@@ -14,10 +14,11 @@ from blotter.operators.joins import lookup_join, pair_join
 from blotter.plans.load import BY_MONTH
 from blotter.schemas import CRIME_TYPE, OFFENSE_TIME
 from blotter.session import cut_lineage
+from blotter.sources.batches import BATCH_NO, append_batch
 from blotter.sources.layouts import Layout
 from blotter.sources.lines import parse_lines
 from blotter.sources.tables import Table
-from blotter.streaming.runner import BATCH_NO, append_batch, first_deliveries, run_stream
+from blotter.streaming.runner import first_deliveries, run_stream
 
 LATE_AFTER = timedelta(days=30)
 RECLASSIFIED_WITHIN = timedelta(days=30)
@@ -37,8 +38,7 @@ def ingest_lines(
         incidents = clean(records, rules).drop(*MALFORMED_FLAGS)
         append_batch(table, incidents.withColumn("offense_month", offense_month()), batch_no, BY_MONTH)
 
-    parsed = parse_lines(lines).withColumn("payload", F.when(F.col("is_corrupt"), F.col("payload")))
-    run_stream(parsed, table, write, every=every)
+    run_stream(parse_lines(lines), table, write, every=every)
 
 
 def log_updates(

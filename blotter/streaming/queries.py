@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.cleaning import flatten_location
+from blotter.sources.batches import BATCH_NO
 from blotter.sources.inputs import INPUT_SCHEMAS, input_path, read_input
 from blotter.sources.tables import Warehouse
-from blotter.streaming import counts, episodes, logs
-from blotter.streaming.runner import BATCH_NO, read_arrivals
+from blotter.streaming import closed_days, counts, episodes, logs
+from blotter.streaming.runner import FILES_PER_BATCH, read_arrivals
 
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,5 +72,13 @@ def stream_reclassifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop(BATCH_NO)
 
 
-def _arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_arrivals(spark, input_path(data_dir, name), INPUT_SCHEMAS[name])
+def stream_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final counts of each day whose reporting deadline has passed, and how many records missed it."""
+    table = Warehouse.scratch(spark).table("closed_days")
+    # The files of a data folder are in no order of publication, so they all arrive together.
+    closed_days.publish_closed_days(_arrivals(spark, data_dir, "incident_updates", files_per_batch=2**31 - 1), table)
+    return closed_days.closed_days(table)
+
+
+def _arrivals(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    return read_arrivals(spark, input_path(data_dir, name), INPUT_SCHEMAS[name], files_per_batch)

@@ -7,19 +7,17 @@ the last batch that it holds along with the rows, and skips a batch that it has
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.session import cut_lineage, default_settings, is_local
+from blotter.sources.batches import BATCH_NO, holds_batch
 from blotter.sources.files import Folder, escape_glob
-from blotter.sources.layouts import PLAIN, Layout
 from blotter.sources.lines import read_line_files
 from blotter.sources.tables import Table
 
-BATCH_NO = "batch_no"
 FILES_PER_BATCH = 10_000
 
 # State without a watermark keeps growing, so it lives on disk and not in the executors' heaps.
@@ -96,21 +94,6 @@ def first_deliveries(updates: DataFrame) -> DataFrame:
     )
 
 
-def holds_batch(table: Table, batch_no: int) -> bool:
-    """Whether the table has committed this batch already. Only its latest batch can come again."""
-    latest = table.note().get(BATCH_NO, -1)
-    if batch_no < latest:
-        raise RuntimeError(f"The stream is at batch {batch_no}, but {table.name} at {latest}: its progress was lost")
-    return batch_no == latest
-
-
-def append_batch(table: Table, rows: DataFrame, batch_no: int, layout: Layout = PLAIN) -> None:
-    """Append `rows` as the partitions of this batch, unless the table has them."""
-    if not holds_batch(table, batch_no):
-        by_batch = replace(layout, partition_by=(*layout.partition_by, BATCH_NO))
-        table.append(rows.withColumn(BATCH_NO, F.lit(batch_no)), by_batch, {BATCH_NO: batch_no})
-
-
 def add_counts(table: Table, changes: DataFrame, count: str, batch_no: int) -> None:
     """Add this batch's `changes` to the column `count` of a small table keyed by its other columns.
 
@@ -122,16 +105,3 @@ def add_counts(table: Table, changes: DataFrame, count: str, batch_no: int) -> N
         changes = table.read().unionByName(changes)
     totals = changes.groupBy(*changes.drop(count).columns).agg(F.sum(count).alias(count))
     table.replace(totals.where(F.col(count) != 0), note={BATCH_NO: batch_no})
-
-
-def compact_batches(table: Table) -> None:
-    """Fold the batches appended since the last compaction into one. Stop the table's stream first.
-
-    The folded batch gets a negative number. The latest one is left out, as it may yet be replayed.
-    """
-    rows, version = table.read(), table.current()
-    stored = set(map(int, version.partition_values(BATCH_NO).values()))
-    batches = [batch_no for batch_no in stored if 0 <= batch_no < version.note[BATCH_NO]]
-    if len(batches) > 1:
-        folded = rows.where(F.col(BATCH_NO).between(0, max(batches))).withColumn(BATCH_NO, F.lit(-max(batches)))
-        table.replace_partitions(folded, BATCH_NO, batches)

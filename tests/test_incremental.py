@@ -66,6 +66,25 @@ def test_a_merge_stopped_at_any_write_can_be_rerun(spark, table):
     assert table.companion("quarantine").read().count() == 1
 
 
+def test_a_small_merge_only_appends_to_the_ledger_and_the_quarantine(spark, table):
+    merge_updates(feed(spark, update(1, "correct", "a"), update(2, "withdraw", "c"), update(3, "add", None)), table)
+    ledger, quarantine = table.companion("merged"), table.companion("quarantine")
+    before = data_files(ledger), data_files(quarantine)
+    merge_updates(feed(spark, update(4, "correct", "b"), update(3, "add", None), update(5, "add", None)), table)
+    assert before[0] < data_files(ledger) and before[1] < data_files(quarantine)
+    assert_same_rows(ledger.read().select("crime_id", "batch_no"), [("a", 0), ("c", 0), ("b", 1)])
+    assert_same_rows(quarantine.read().select("update_id"), [(3,), (5,)])
+
+
+def test_merging_again_withdraws_a_case_that_a_backfill_brought_back(spark, table):
+    updates = feed(spark, update(2, "withdraw", "b"), update(4, "correct", "a", time="2021-11-01"))
+    merge_updates(updates, table)
+    backfill_year(frame(spark, [{"crime_id": "b", "offense_date": "2022-05-01T00:00:00"}], RAW_INCIDENT), table, 2022)
+    assert merge_updates(feed(spark, update(3, "withdraw", "a")), table) == set()
+    merge_updates(updates, table)
+    assert months_by_case(table) == [("a", 11), ("c", None)]
+
+
 def test_appends_load_each_addition_once_and_rewrite_nothing(spark, warehouse):
     table = warehouse.table("appended")
     first = [update(5, "add", "d", "2023-06-01")] * 2 + [update(6, "correct", "a")]

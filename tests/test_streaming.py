@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -13,10 +14,13 @@ import pytest
 from blotter.expected import expected_sql
 from blotter.operators.cleaning import flatten_location
 from blotter.schemas import LINE, UPDATE
+from blotter.sources import batches
+from blotter.sources.batches import append_batch, compact_batches
 from blotter.sources.inputs import INPUT_SCHEMAS, read_input
 from blotter.sources.tables import Table
 from blotter.streaming import counts, episodes, logs
-from blotter.streaming.runner import append_batch, compact_batches, read_arrivals
+from blotter.streaming.closed_days import closed_days, publish_closed_days
+from blotter.streaming.runner import read_arrivals
 from tests.awkward import awkward_inputs
 from tests.support import arrow, assert_same_rows, at, data_files, select, stopped_before_commit, update
 
@@ -157,3 +161,58 @@ def test_a_stream_that_starts_over_fails_instead_of_skipping_batches(spark, ware
     assert table.read().count() == 2
     with pytest.raises(RuntimeError, match="progress was lost"):
         append_batch(table, spark.range(1), 0)
+
+
+def test_appended_batches_are_folded_as_they_come(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_FOLD", 3)
+    table, sizes = warehouse.table("log"), []
+    for batch_no in range(11):
+        if batch_no == 3:
+            with stopped_before_commit(table, after=1):
+                append_batch(table, spark.range(1), batch_no)
+        append_batch(table, spark.range(batch_no, batch_no + 1, numPartitions=1), batch_no)
+        sizes.append(len(table.current().parts))
+    assert sizes == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert sorted(row.id for row in table.read().collect()) == list(range(11))
+
+
+def test_a_very_old_offense_opens_only_the_episodes_that_span_its_month(spark, warehouse, tmp_path):
+    table, landing = warehouse.table("episodes"), Landing(spark, tmp_path, UPDATE)
+    winter = [f"1990-{month:02d}-{day:02d}" for month in (1, 2, 3) for day in range(1, 31 if month != 2 else 29, 2)]
+    landing.land(*(update(no, "add", "a", time=moment) for no, moment in enumerate([*winter, "2005-06-15"])))
+    episodes.keep_address_episodes(landing.stream(), table)
+    (between,) = [path for path in data_files(table) if "=2005-06" in str(path)]
+    between.write_bytes(b"spoiled by the test")
+
+    landing.land(update(100, "add", "b", time="1990-02-14"), update(101, "add", "c", time="2023-04-01"))
+    episodes.keep_address_episodes(landing.stream(), table)
+    counts_by_month = table.read().where("last_month != '2005-06-01'").select("last_month", "incident_count")
+    assert_same_rows(counts_by_month, [(date(1990, 3, 1), len(winter) + 1), (date(2023, 4, 1), 1)])
+
+
+def test_current_counts_keep_no_log_of_cases_to_read_back(spark, warehouse, tmp_path):
+    table, landing = warehouse.table("counts"), Landing(spark, tmp_path, UPDATE)
+    landing.land(update(1, "add", "A01"), update(2, "add", "A02"), update(3, "add", ""))
+    landing.land(update(5, "correct", "A01", category="Fraud"), update(4, "withdraw", "A01"), update(0, "withdraw", ""))
+    counts.keep_current_counts(landing.stream(), table)
+    assert_same_rows(table.read().drop("offense_month"), [("Theft", 2), ("Fraud", 1)])
+    assert [stored.name for stored in warehouse.tables()] == [table.name]
+
+
+def test_closed_days_are_final_across_redeliveries_and_stops(spark, warehouse, tmp_path):
+    table, landing = warehouse.table("days"), Landing(spark, tmp_path, UPDATE)
+    timely = update(1, "add", "a", "2023-03-31T23:59:59.999", time="2023-03-01T23:00")
+    late = update(3, "add", "c", "2023-04-01", time="2023-03-01", category=None)
+    landing.land(timely, update(2, "add", "b", "2023-03-31", time="2023-03-02"))
+    landing.land(timely, late, late)
+    landing.land(late, update(4, "add", "d", "2023-04-01", time="2023-03-30"), update(5, "withdraw", "a", "2023-04-02"))
+    for stopped, commits in [(table, 1), (table.companion("open"), 1)]:
+        with stopped_before_commit(stopped, after=commits):
+            publish_closed_days(landing.stream(), table)
+    published = data_files(table)
+    publish_closed_days(landing.stream(), table)
+
+    first, second = date(2023, 3, 1), date(2023, 3, 2)
+    assert_same_rows(closed_days(table), [("Theft", first, 1, 0), (None, first, 0, 1), ("Theft", second, 1, 0)])
+    assert published and published < data_files(table)
+    assert_same_rows(table.companion("open").read().select("update_id"), [(4,)])
