@@ -2,16 +2,36 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from unittest import mock
 
 import pytest
 
 from blotter.expected import expected_sql
 from blotter.registry import QUERIES
+from blotter.session import cut_lineage
 from tests.support import assert_matches_sql, on_data, physical_plan
 
 STATEMENTS = expected_sql()
 
 
+@pytest.fixture(scope="module", autouse=True)
+def every_plan_is_checked(spark):
+    """Fail a query if any plan that it checkpoints, collects or writes pairs all rows or calls Python per row."""
+    frame_type = type(spark.range(0))
+
+    def checking(action):
+        def checked(rows, *args, **kwargs):
+            plan = physical_plan(rows)
+            assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
+            return action(rows, *args, **kwargs)
+
+        return checked
+
+    actions = {name: checking(getattr(frame_type, name)) for name in ("checkpoint", "collect", "count", "isEmpty")}
+    with mock.patch.multiple(frame_type, write=property(checking(frame_type.write.fget)), **actions):
+        yield
+
+
 @pytest.fixture(scope="module")
 def run_query(spark, request):
     """Runs a query on a data folder. The first call starts all the selected queries side by side, to save time."""
@@ -30,10 +50,12 @@ def run_query(spark, request):
 @on_data("small", "awkward")
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(run_query, data, name):
-    result = run_query(name, data)
-    assert_matches_sql(result, data, STATEMENTS[name])
-    plan = physical_plan(result)
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
+    assert_matches_sql(run_query(name, data), data, STATEMENTS[name])
+
+
+def test_a_cross_join_behind_a_checkpoint_would_be_noticed(spark):
+    with pytest.raises(AssertionError):
+        cut_lineage(spark.range(2).crossJoin(spark.range(2)))
 
 
 @pytest.mark.parametrize("name", ["merge_updates", "coordinate_repair", "tract_incident_rates", "page_fetch_audit"])
@@ -41,7 +63,9 @@ def test_results_are_the_same_without_broadcasts(spark, awkward_data, as_on_a_cl
     assert_matches_sql(QUERIES[name](spark, awkward_data), awkward_data, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", ["report_total", "dashboard_rollup", "snapshot_column_profile", "full_refresh"])
+@pytest.mark.parametrize(
+    "name", ["report_total", "dashboard_rollup", "dashboard_for_period", "snapshot_column_profile", "full_refresh"]
+)
 def test_fixed_rows_appear_even_for_empty_inputs(spark, empty_data, name):
     assert_matches_sql(QUERIES[name](spark, empty_data), empty_data, STATEMENTS[name])
 
