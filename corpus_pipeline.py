@@ -6,6 +6,8 @@ benchmark. All but the last return documents with the columns that they were giv
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.llm import queries
@@ -13,7 +15,7 @@ from blotter.llm.decontamination import drop_leaks
 from blotter.llm.mixing import cycled_weights, mixed_documents
 from blotter.llm.near_duplicates import drop_near_duplicates
 from blotter.llm.quality import fit_quality_model
-from blotter.session import scratch_folder
+from blotter.session import build_session, scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir, **destination).write.parquet(f"{output_dir}/{name}")
         docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Prepare a corpus for training, from raw documents to token files.")
+    parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for each stage's documents and the token files")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.corpus, arguments.output)
