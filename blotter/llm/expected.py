@@ -2,12 +2,12 @@
 
 NEAREST_EMBEDDINGS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scores AS (
     SELECT q.vec_id AS query_id, c.vec_id,
-        coalesce(list_sum(list_transform(list_zip(q.vector, c.vector), x -> x[1] * x[2])), 0)::BIGINT AS score
+        coalesce(list_sum(list_transform(list_zip(q.vector, c.vector), lambda x: x[1] * x[2])), 0)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
     WHERE q.vec_id % 100 = 0
 )
@@ -24,7 +24,7 @@ WITH RECURSIVE texts AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(
-        list_transform(range(greatest(len(words) - 3, 1)), i -> array_to_string(words[i + 1:i + 4], ' '))
+        list_transform(range(greatest(len(words) - 3, 1)), lambda i: array_to_string(words[i + 1:i + 4], ' '))
     ) AS shingle
     FROM texts
     WHERE len(words) > 0
