@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from blotter.functions.numbers import is_finite
 from blotter.llm.arrays import Batches, owners, ranges
 from blotter.operators.ordering import top_rows_per_group
-from blotter.session import cut_and_measure, cut_lineage, shuffle_partitions
+from blotter.session import cut_and_measure, local_rows, shuffle_partitions
 
 NO_FLOOR = np.iinfo(np.int64).min
 
@@ -62,20 +62,18 @@ def top_inner_products(
     are fewer than `k`. Rows whose id, vector or any component is null take no part, and identical rows count
     once. A shorter vector is padded with zeros. Vectors so long that a score could overflow raise ValueError.
     """
-    spark = candidates.sparkSession
-    extent = F.array(F.count("*"), F.max(F.size("vector")), F.max("length"))
+    spark, by_length = candidates.sparkSession, [F.desc("length"), F.asc("vec_id")]
+    blocks = _usable(candidates).repartitionByRange(candidates.count() // plan.candidates_per_block + 1, *by_length)
+    extent = F.struct(F.count("*"), F.max(F.size("vector")), F.max("length"))
     queries, (n_queries, query_width, longest_query) = cut_and_measure(_usable(queries), extent)
-    candidates, (n_candidates, width, longest) = cut_and_measure(_usable(candidates), extent)
+    blocks, (n_candidates, width, longest) = cut_and_measure(blocks.withColumn("block", F.spark_partition_id()), extent)
     if not n_queries or not n_candidates:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+        return local_rows(spark, [], "query_id long, rank int, vec_id long, score long")
     if longest_query * longest >= 2.0**63 * (1 - SLACK):
         raise ValueError("The vectors are too long for their inner products to fit in 64 bits")
 
-    by_length = [F.desc("length"), F.asc("vec_id")]
-    blocks = candidates.repartitionByRange(math.ceil(n_candidates / plan.candidates_per_block), *by_length)
-    blocks = cut_lineage(blocks.withColumn("block", F.spark_partition_id()))
-    basis = _leading_basis(candidates, int(max(width, query_width, 1)), plan.leading_share)
-    seeds = candidates.orderBy(*by_length).limit(plan.seed_candidates).toArrow()
+    basis = _leading_basis(blocks, max(width, query_width, 1), plan.leading_share)
+    seeds = blocks.orderBy(*by_length).limit(plan.seed_candidates).toArrow()
     block_lengths = blocks.groupBy("block").agg(F.max("length").alias("length")).toArrow().sort_by("block")
     queries, last_block = cut_and_measure(_with_floors(queries, seeds, block_lengths, basis, k), F.max("last_block"))
 
