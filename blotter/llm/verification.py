@@ -42,8 +42,8 @@ def verified_links(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
     members = cut_lineage(members)
 
     def blocks(chosen: Column) -> Column:
-        shingles = F.sum(F.when(chosen, F.col("n_shingles")))
-        return F.ceil(F.greatest(F.count_if(chosen) / TEXTS_PER_BLOCK, shingles / SHINGLES_PER_BLOCK))
+        count, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_shingles")))
+        return F.least(count, F.ceil(F.greatest(count / TEXTS_PER_BLOCK, shingles / SHINGLES_PER_BLOCK)))
 
     probing, block, other = F.col("probing"), F.col("block"), F.col("other_block")
     grids = members.groupBy("group").agg(
