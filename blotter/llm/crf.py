@@ -6,6 +6,8 @@ begins as if after state 0.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from blotter.llm.arrays import offsets_of, owners, ranges
@@ -18,22 +20,17 @@ class Chains:
         by_length = np.argsort(-lengths, kind="stable")
         running = np.searchsorted(-lengths[by_length], -np.arange(lengths.max(initial=0)))
         self._tokens = offsets_of(lengths)[by_length[ranges(0, running)]] + owners(running)
-        bounds = offsets_of(running).tolist()
-        # Each step's rows, and those rows of the step before whose sequences go on.
+        self._bounds = offsets_of(running).tolist()
         self._first = slice(0, running[0] if len(running) else 0)
-        self._steps = [
-            (slice(before, before + end - start), slice(start, end))
-            for before, start, end in zip(bounds, bounds[1:], bounds[2:])
-        ]
 
     def viterbi(self, emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
         """The state of each token on the best path through its sequence."""
         best = np.ascontiguousarray(emissions[self._tokens].T)
         best[:, self._first] += transitions[0][:, None]
-        for before, step in self._steps:
+        for before, step in self._steps(1):
             best[:, step] += (best[:, None, before] + transitions[:, :, None]).max(axis=0)
         path = best.argmax(axis=0)
-        for before, step in reversed(self._steps):
+        for before, step in self._steps(-1):
             path[before] = (best[:, before] + transitions[:, path[step]]).argmax(axis=0)
         return self._in_token_order(path)
 
@@ -42,10 +39,10 @@ class Chains:
         odds, moves = np.exp(emissions - emissions.max(axis=1, keepdims=True))[self._tokens], np.exp(transitions)
         forward, backward = np.empty_like(odds), np.ones_like(odds)
         forward[self._first] = _normalized(moves[0] * odds[self._first])
-        for before, step in self._steps:
+        for before, step in self._steps(1):
             forward[step] = _normalized(forward[before] @ moves * odds[step])
         counts = np.zeros_like(moves)
-        for before, step in reversed(self._steps):
+        for before, step in self._steps(-1):
             ahead = odds[step] * backward[step]
             behind = ahead @ moves.T
             whole = (forward[before] * behind).sum(axis=1, keepdims=True)
@@ -55,6 +52,12 @@ class Chains:
         counts[0] += marginals[self._first].sum(axis=0)
         return self._in_token_order(marginals), counts
 
+    def _steps(self, direction: int) -> Iterator[tuple[slice, slice]]:
+        """For each step but the first: those rows of the step before whose sequences go on, and its own rows."""
+        for number in range(len(self._bounds) - 2)[::direction]:
+            before, start, end = self._bounds[number : number + 3]
+            yield slice(before, before + end - start), slice(start, end)
+
     def _in_token_order(self, by_step: np.ndarray) -> np.ndarray:
         ordered = np.empty_like(by_step)
         ordered[self._tokens] = by_step
