@@ -17,15 +17,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.rows import document_key, packed, unpacked
-from blotter.llm.simhash import TALLIES, HammingIndex, fingerprint, votes
+from blotter.llm.simhash import TALLIES, HammingIndex, votes, with_fingerprint
 from blotter.operators.joins import lookup_join
-from blotter.session import cut_and_measure, cut_lineage
+from blotter.session import cut_and_measure, cut_lineage, shuffle_partitions
 
 BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 
 # A text's windows are built in stretches of this many starts, so that a very long text fills no single row.
 STRETCH = 2048
 
+# The Bloom filter over the benchmark's shingles has at most 2^21 words of 64 bits.
+FILTER_ADDRESS_BITS = 21
+
 # A weighted shingle is one long: the shingle's hash, with its weight in place of these low bits.
 WEIGHT_BITS = 63
 
@@ -47,7 +50,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = Le
     Similarity is the weighted Jaccard index of the shingles. A shingle weighs 1 + log2(items / items that
     have it), rounded down, so instructions that many items share count for little; one that no item has
     weighs the most, each time it occurs. A verbatim copy is always found, and an edited one if its
-    fingerprint stays within the index's radius, which at the defaults over 99% do.
+    fingerprint stays within the index's radius, as about 99% do even at the threshold.
 
     A text shorter than a shingle is one shingle, so so short an item matches only a document that says
     nothing else. Null texts and texts without words match nothing. Identical rows count once, and other
@@ -73,7 +76,7 @@ def _best_windows(documents: DataFrame, benchmark: DataFrame, rules: LeakRules)
     items, sizes = cut_and_measure(_items(lookup_join(item_shingles, weights, ["shingle"])), F.collect_set("size"))
 
     shingles = _shingles(documents.select(document_key(), "text"), rules.shingle_words)
-    hits = lookup_join(shingles, weights, ["shingle"]).distinct()
+    hits = lookup_join(cut_lineage(_probably_known(shingles, weights).distinct()), weights, ["shingle"])
     windows = _windows(hits, sorted(sizes) or [1], n_items.bit_length(), rules.threshold)
     candidates = rules.index.join(windows, items.select("item", "size", "fingerprint"), ["size"])
 
@@ -103,6 +106,18 @@ def _shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
+def _probably_known(shingles: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows whose `shingle` is `known`, and a few others, by a Bloom filter that sets three bits of one word.
+
+    Its size is bounded, so the corpus's shingles are not shuffled even for a benchmark too large to broadcast.
+    """
+    word_no = F.shiftrightunsigned("shingle", 64 - FILTER_ADDRESS_BITS).alias("word_no")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(shingle, {place}) & 63))" for place in (0, 6, 12)))
+    words = F.broadcast(known.groupBy(word_no).agg(F.bit_or(bits).alias("word")))
+    probed = shingles.select("*", word_no).join(words, "word_no")
+    return probed.where(F.col("word").bitwiseAND(bits) == bits).select(*shingles.columns)
+
+
 def _weighted_shingle() -> Column:
     return F.col("shingle").bitwiseAND(~WEIGHT_BITS).bitwiseOR(F.col("weight"))
 
@@ -114,12 +129,9 @@ def _weight_of(shingles: Column) -> Column:
 def _items(shingles: DataFrame) -> DataFrame:
     """Each `item` with its `size`, `fingerprint` and weighted `shingles`."""
     tallies = F.array(*(F.sum(vote) for vote in votes("shingle", "weight")))
-    return (
-        shingles.groupBy(F.col("key").alias("item"), "size")
-        .agg(tallies.alias("tallies"), F.collect_set(_weighted_shingle()).alias("shingles"))
-        .withColumn("fingerprint", fingerprint([f"tallies[{no}]" for no in range(TALLIES)]))
-        .drop("tallies")
-    )
+    by_item = shingles.groupBy(F.col("key").alias("item"), "size")
+    items = by_item.agg(tallies.alias("tallies"), F.collect_set(_weighted_shingle()).alias("shingles"))
+    return with_fingerprint(items, lambda no: F.get("tallies", no)).drop("tallies")
 
 
 def _windows(hits: DataFrame, sizes: list[int], foreign_weight: int, threshold: float) -> DataFrame:
@@ -128,42 +140,37 @@ def _windows(hits: DataFrame, sizes: list[int], foreign_weight: int, threshold:
     `hits` are the shingles of the texts that the benchmark has too. Only windows that start at a hit are
     needed: moving any other forward to its first hit can only exchange foreign shingles for hits.
     """
-
-    def tally(no: int) -> str:
-        return f"(tallies[end_hit][{no}] - tallies[first_hit][{no}])"
-
     reach = F.least(F.col("first_word") + F.col("size") - F.col("positions")[0], F.size("hits_through"))
     n_hits = F.col("end_hit") - F.col("first_hit")
-    known_weight = F.expr(tally(TALLIES - 1))
-    return (
-        _stretches(hits, max(sizes))
+    before, through = F.get("tallies", "first_hit"), F.get("tallies", "end_hit")
+    known_weight = F.get(through, TALLIES - 1) - F.get(before, TALLIES - 1)
+    shingles = F.slice("shingles", F.col("first_hit") + 1, n_hits)
+    window = F.struct(shingles.alias("shingles"), before.alias("before"), through.alias("through"))
+    windows = (
+        _stretches(hits, sizes, threshold)
         .select("*", F.posexplode("positions").alias("first_hit", "first_word"))
         .where(F.floor(F.col("first_word") / STRETCH) == F.col("stretch"))
         .withColumn("size", F.explode(F.lit(sizes)))
         .withColumn("end_hit", F.col("hits_through")[reach - 1])
         .withColumn("foreign_weight", (F.least("size", "text_size") - n_hits) * foreign_weight)
         .where(known_weight / (known_weight + F.col("foreign_weight")) >= threshold)
-        .select(
-            "key",
-            "first_word",
-            "size",
-            "foreign_weight",
-            F.slice("shingles", F.col("first_hit") + 1, n_hits).alias("shingles"),
-            fingerprint([tally(no) for no in range(TALLIES)]).alias("fingerprint"),
-        )
+        # The generator leaves the stretch's long arrays behind.
+        .select("key", "first_word", "size", "foreign_weight", F.inline(F.array(window)))
     )
+    return with_fingerprint(windows, lambda no: F.get("through", no) - F.get("before", no)).drop("before", "through")
 
 
-def _stretches(hits: DataFrame, longest: int) -> DataFrame:
-    """One row per stretch of a text, with the hits that windows starting in it can reach.
+def _stretches(hits: DataFrame, sizes: list[int], threshold: float) -> DataFrame:
+    """One row per stretch of a text, with the hits that windows starting in it can reach, unless they are too few.
 
     `positions` and `shingles` list the hits in order, and `tallies[i]` sums the votes of the first i.
     `hits_through[d]` counts the hits up to d words after the first one.
     """
     position = F.col("position")
-    earliest_start = F.greatest(position - longest + 1, F.lit(0))
+    earliest_start = F.greatest(position - max(sizes) + 1, F.lit(0))
     reached_from = F.sequence(F.floor(earliest_start / STRETCH), F.floor(position / STRETCH))
-    in_order = Window.partitionBy("key", "size", "stretch").orderBy("position")
+    stretch = Window.partitionBy("key", "size", "stretch")
+    in_order = stretch.orderBy("position")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     gap = F.coalesce(F.lead("position").over(in_order) - position, F.lit(1))
     hit = F.struct(
@@ -174,6 +181,10 @@ def _stretches(hits: DataFrame, longest: int) -> DataFrame:
     )
     return (
         hits.withColumn("stretch", F.explode(reached_from))
+        # A fixed count, or Spark would merge the partitions for being small in bytes.
+        .repartition(shuffle_partitions(hits.sparkSession), "key", "size", "stretch")
+        .withColumn("n_hits", F.count("*").over(stretch))
+        .where(F.col("n_hits") >= F.floor(threshold * F.least("size", F.lit(min(sizes)))))
         .withColumn("hit", hit)
         .groupBy("key", "size", "stretch")
         .agg(F.sort_array(F.collect_list("hit")).alias("hits"))

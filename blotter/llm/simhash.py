@@ -7,7 +7,7 @@ add and subtract, so the tally of any window is the difference of two running su
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -28,12 +28,21 @@ def votes(feature: str, weight: str) -> list[Column]:
     return [*halves, F.col(weight).cast("long")]
 
 
-def fingerprint(tallies: Sequence[str]) -> Column:
-    """The fingerprint of the summed `votes`, given as one SQL expression each."""
-    *halves, weight = tallies
-    bias = f"({2**30 - 1} - shiftright({weight}, 1)) * {BOTH_HALVES}"
-    bits = (f"shiftleft(shiftright({half} + {bias}, 30) & {BOTH_HALVES}, {bit})" for bit, half in enumerate(halves))
-    return F.expr(" | ".join(bits))
+def with_fingerprint(rows: DataFrame, tally: Callable[[int], Column]) -> DataFrame:
+    """Add the `fingerprint` of each row, whose summed `votes` are `tally(0)`, `tally(1)` and so on.
+
+    The bits are set in a few steps, kept apart by generators. As one expression, they would make a method too
+    long for the JVM to compile, which then runs some twenty times slower.
+    """
+    bias = (2**30 - 1 - F.shiftright(tally(TALLIES - 1), 1)) * BOTH_HALVES
+    rows = rows.withColumn("_bias", F.explode(F.array(bias))).withColumn("fingerprint", F.lit(0).cast("long"))
+    for first in range(0, 32, 8):
+        bits = F.col("fingerprint")
+        for bit in range(first, first + 8):
+            majority = F.shiftright(tally(bit) + F.col("_bias"), 30).bitwiseAND(BOTH_HALVES)
+            bits = bits.bitwiseOR(F.shiftleft(majority, bit))
+        rows = rows.withColumn("fingerprint", F.explode(F.array(bits)))
+    return rows.drop("_bias")
 
 
 @dataclass(frozen=True)
@@ -44,8 +53,8 @@ class HammingIndex:
     side is indexed under every value that near to each of its blocks, and the other looks up its own.
     """
 
-    radius: int = 14
-    blocks: int = 5
+    radius: int = 17
+    blocks: int = 6
 
     def join(self, probes: DataFrame, indexed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Each pair of rows, once, whose `fingerprint` lies within the radius and whose `keys` are equal."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm import queries
 from blotter.llm.decontamination import STRETCH, drop_leaks, find_leaks
-from blotter.llm.simhash import TALLIES, HammingIndex, fingerprint, votes
+from blotter.llm.simhash import HammingIndex, votes, with_fingerprint
 from blotter.session import local_rows
 from tests.llm.support import DOCUMENT, corpus, edited, odd_rows, prose, stored, with_clashing_columns
 from tests.support import assert_same_rows
@@ -49,7 +49,7 @@ def test_a_fingerprint_is_the_weighted_majority_of_each_bit(spark):
     rows = local_rows(spark, [(signed(bits), weight) for bits, weight in features], "feature long, weight int")
     tallies = rows.agg(F.array(*map(F.sum, votes("feature", "weight"))).alias("tallies"))
     expected = sum(1 << bit for bit in range(64) if sum(w if bits >> bit & 1 else -w for bits, w in features) > 0)
-    assert tallies.select(fingerprint([f"tallies[{no}]" for no in range(TALLIES)])).first()[0] == signed(expected)
+    assert with_fingerprint(tallies, lambda no: F.get("tallies", no)).first().fingerprint == signed(expected)
 
 
 @pytest.mark.parametrize("index", [HammingIndex(), HammingIndex(radius=3, blocks=4)])
@@ -57,7 +57,7 @@ def test_the_index_finds_exactly_the_pairs_within_its_radius(spark, index):
     chance = random.Random(1)
     stored_prints = [chance.getrandbits(64) for _ in range(20)]
     flips = [chance.sample(range(64), chance.randint(0, index.radius + 2)) for _ in range(2000)]
-    flips += [range(first, first + index.radius) for first in range(50)]
+    flips += [range(first, first + index.radius) for first in range(65 - index.radius)]
     probes = [chance.choice(stored_prints) ^ sum(1 << bit for bit in bits) for bits in flips]
     pairs = product(enumerate(probes), enumerate(stored_prints))
     distances = [(a, b, (one ^ other).bit_count()) for (a, one), (b, other) in pairs]
@@ -84,7 +84,8 @@ def test_edited_cut_and_templated_items_match_brute_force(spark):
 def test_leaks_are_found_across_stretches_whatever_their_case_punctuation_and_length(spark, as_on_a_cluster):
     items = [prose("short", 30), prose("long item", STRETCH + 500), "Yes.", None, "", "?!"]
     starts = [0, STRETCH - 15, STRETCH, 20 * STRETCH - 1]
-    texts = [f"{prose(start, start)} {items[0].upper().replace(' ', ',\n')}" for start in starts]
+    reformatted = items[0].upper().replace(" ", ",\n")
+    texts = [f"{prose(start, start)} {reformatted}" for start in starts]
     texts += [f"{prose(1, 2000)} {items[1]}", "yes", "yes and no"]
     found = find_leaks(corpus(spark, texts), benchmark_of(spark, items))
     expected = [*((no, 0, start) for no, start in enumerate(starts)), (4, 1, 2000), (5, 2, 0)]
