@@ -8,7 +8,7 @@ Texts that share a bucket are candidates. Instead of listing all pairs of a buck
    all others. Before that, members with too many shingles of their own to resemble anyone are set aside,
    which empties the large buckets that a widely shared passage makes.
 
-The classes are exactly those that verifying every pair of every bucket would give.
+Every link is verified, and no class is split that verifying every pair of every bucket would join.
 """
 
 from __future__ import annotations
@@ -154,9 +154,10 @@ def _unsettled(members: DataFrame, texts: DataFrame, likeness: Likeness) -> Data
     most_shared = F.col("n_shingles") - F.coalesce(F.when(F.col("large"), F.col("own")), F.lit(0))
     least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - most_shared, F.lit(0))
     probing = F.col("label") != F.col("leader_label")
-    return members.where(100 * most_shared >= likeness.percent * least_union).select(
-        F.col("bucket").alias("group"), "node", "label", "n_shingles", probing.alias("probing")
-    )
+    hopeful = members.where(100 * most_shared >= likeness.percent * least_union)
+    # Buckets with one leader hold much the same members, so they are compared as one group.
+    group = F.col("leader").alias("group")
+    return hopeful.select(group, "node", "label", "n_shingles", probing.alias("probing")).distinct()
 
 
 def _own_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
