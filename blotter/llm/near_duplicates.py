@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import Batches, offsets_of, slices
-from blotter.llm.rows import document_key, packed, unpacked, whole_text
+from blotter.llm.rows import document_key, in_small_batches, packed, unpacked, whole_text
 from blotter.llm.sketches import band_buckets, shingle_sets, similarity_sketches
 from blotter.llm.verification import Likeness, verified_links
 from blotter.operators.components import connected_components
@@ -70,7 +70,7 @@ def drop_near_duplicates(
 
 def _classes(documents: DataFrame, likeness: Likeness, bands: int, rows_per_band: int) -> DataFrame:
     """The `key` and `n_shingles` of every row, and the key of its class's `keeper`."""
-    texts = documents.select(document_key(), whole_text())
+    texts = in_small_batches(documents).select(document_key(), whole_text())
     sketched = cut_lineage(_sketched(texts, likeness.shingle_words, bands, rows_per_band))
     seniority = F.struct(F.col("key.doc_id").isNull().alias("nameless"), "key")
     nodes = cut_lineage(

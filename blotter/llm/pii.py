@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from blotter.llm.arrays import Batches, find, mix, run_starts, slices
 from blotter.llm.crf import Chains
 from blotter.llm.pii_patterns import PATTERNS, Span, pattern_spans
-from blotter.llm.rows import document_id, whole_text
+from blotter.llm.rows import document_id, in_small_batches, whole_text
 from blotter.llm.training import Adam, Weights
 from blotter.llm.words import Words, span_hashes
 
@@ -98,7 +98,7 @@ def find_personal_data(documents: DataFrame, tagger: Tagger, redact: bool = True
             masked = pa.array(map(redacted, texts, spans), pa.string()) if redact else pa.nulls(len(texts), pa.string())
             yield pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(spans, SPANS), "redacted": masked})
 
-    texts = documents.select(document_id(), whole_text())
+    texts = in_small_batches(documents).select(document_id(), whole_text())
     return texts.mapInArrow(scan, f"doc_id long, spans {SPANS_DDL}, redacted string")
 
 

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from blotter.llm.arrays import distinct, mix, offsets_of, owners, ranges, run_starts
-from blotter.llm.rows import document_id
+from blotter.llm.rows import document_id, in_small_batches
 from blotter.llm.training import Adam, SampleBound, Weights, encoded_sample, score_column, sigmoid
 from blotter.llm.words import DIGIT, SYMBOL, UPPER, Words, span_hashes
 
@@ -39,11 +39,11 @@ class QualityModel:
         Every row gives one row, repeats and null ids included. A null or blank text is scored as one
         passage without words. Columns other than `doc_id` and `text` are not read.
         """
-        return documents.select(document_id(), score_column(self.probabilities).alias("score"))
+        return in_small_batches(documents).select(document_id(), score_column(self.probabilities).alias("score"))
 
     def keep(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows of `documents`, unchanged, whose score reaches `threshold`."""
-        return documents.where(score_column(self.probabilities) >= threshold)
+        return in_small_batches(documents).where(score_column(self.probabilities) >= threshold)
 
     def probabilities(self, texts: Sequence[str]) -> np.ndarray:
         """The score of each text."""

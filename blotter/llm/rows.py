@@ -1,10 +1,22 @@
-"""Column helpers that let operators work on documents with any extra columns, nulls and repeats."""
+"""Helpers that let operators work on documents with any extra columns, nulls and repeats."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4MB"
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """`rows`, whose session from now on sends Python small Arrow batches, unless it has a size of its own.
+
+    At Spark's default of 64 MB, the copies of a batch of texts take several hundred MB per task, all outside the heap.
+    """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows
+
 
 def whole_text() -> Column:
     """`text` as tasks can take it: null is empty, and broken UTF-8 becomes the replacement character."""

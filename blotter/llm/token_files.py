@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.arrays import Batches, offsets_of, pack, slices, unpack
 from blotter.llm.huffman import HuffmanCode, code_lengths
-from blotter.llm.rows import document_id, whole_text
+from blotter.llm.rows import document_id, in_small_batches, whole_text
 from blotter.llm.tokenizing import TextEncoder
 from blotter.session import staging_folder
 
@@ -91,7 +91,7 @@ def read_token_files(spark: SparkSession, location: str) -> DataFrame:
             places = batch.select(["doc_id", "start", "n_tokens"])
             yield places.append_column("token_ids", pack(ids, offsets_of(counts)))
 
-    shards = spark.read.parquet(f"{location}/shards")
+    shards = in_small_batches(spark.read.parquet(f"{location}/shards"))
     return shards.mapInArrow(decode, "doc_id long, start long, n_tokens long, token_ids binary")
 
 
@@ -110,7 +110,7 @@ def _tokenized(documents: DataFrame, definition: str, end_id: int) -> DataFrame:
             ended = pack(np.insert(ids, offsets[1:], end_id), offsets_of(counts))
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": counts, "ids": ended})
 
-    texts = documents.select(document_id(), whole_text())
+    texts = in_small_batches(documents).select(document_id(), whole_text())
     tokenized = texts.mapInArrow(tokenize, "doc_id long, n_tokens long, ids binary")
     order = F.coalesce("doc_id", F.lit(-(2**63))), F.xxhash64("ids"), F.monotonically_increasing_id()
     return tokenized.withColumns(dict(zip(ORDER, order)))

@@ -59,6 +59,7 @@ class TextEncoder:
         calls = (new[first : first + PIECES_PER_CALL] for first in range(0, len(new), PIECES_PER_CALL))
         self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, calls)])
         self._pieces = pa.concat_arrays([self._pieces, new])
+        pa.default_memory_pool().release_unused()
         return self._ids.take(places)
 
     def _tokenize(self, pieces: pa.Array) -> pa.Array:

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from blotter.llm.arrays import distinct, find, mix, owners
-from blotter.llm.rows import document_id
+from blotter.llm.rows import document_id, in_small_batches
 from blotter.llm.training import Adam, SampleBound, Weights, encoded_sample, score_column, sigmoid
 from blotter.llm.words import Words, span_hashes
 
@@ -35,7 +35,7 @@ class ToxicityModel:
         Every row gives one row, repeats and null ids included. A null or blank text gets the score of a
         text without known terms. Columns other than `doc_id` and `text` are not read.
         """
-        return documents.select(document_id(), score_column(self.probabilities).alias("score"))
+        return in_small_batches(documents).select(document_id(), score_column(self.probabilities).alias("score"))
 
     def probabilities(self, texts: Sequence[str]) -> np.ndarray:
         """The score of each text."""

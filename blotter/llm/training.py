@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import Batches, pack, slices
-from blotter.llm.rows import document_id, whole_text
+from blotter.llm.rows import document_id, in_small_batches, whole_text
 
 Weights = dict[str, np.ndarray]
 
@@ -37,7 +37,7 @@ def encoded_sample(
     any is not 0, and identical rows count once. The sample and its order do not depend on partitioning.
     Texts are encoded on the executors, and only the sample's features are collected.
     """
-    texts = documents.select(document_id(), whole_text())
+    texts = in_small_batches(documents).select(document_id(), whole_text())
     texts = texts.withColumn("draw", F.xxhash64(F.lit(bound.seed), "doc_id", "text"))
     positive = (F.col("label").cast("double") != 0).cast("int")
     known = labels.where(positive.isNotNull()).groupBy(document_id()).agg(F.max(positive).alias("label"))
