@@ -21,6 +21,9 @@ from blotter.llm.words import Words, span_hashes
 # A longer word also counts under its first letters, a stem that serves for any language's inflections.
 STEM_LETTERS = (5, 7)
 
+# A term with this log odds ratio has its weight penalised in full. The penalty falls steeply for stronger ones.
+TELLING_LOG_RATIO = 2.5
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -48,14 +51,14 @@ def fit_toxicity_model(
     labels: DataFrame,
     bound: SampleBound = SampleBound(text_bytes=64_000_000),
     factors: int = 4,
-    significance: float = 10.83,
+    strictness: float = 2.0,
     penalty: float = 0.1,
     steps: int = 200,
 ) -> ToxicityModel:
     """Fit a model to `labels` (`doc_id`, `label`), on a sample of the labelled documents within `bound`.
 
-    A term takes part if its G statistic against the label reaches `significance` (p = 0.001 by default),
-    since the chance weights of thousands of harmless terms would otherwise add up in a long text.
+    A term takes part if its G statistic against the label reaches `strictness` times the logarithm of the
+    sample's size, since the chance weights of thousands of harmless terms would otherwise add up in a long text.
     `penalty` scales an L2 penalty, which is weaker on the weights of terms that separate the classes well,
     and stronger on the factors of terms that take part in many pairs. With `factors=0` the model is
     linear. Without labelled documents every score is 0.5; with one class alone, scores lean to it.
@@ -63,14 +66,15 @@ def fit_toxicity_model(
     encoded, targets = encoded_sample(documents, labels, hashed_terms, bound)
     hashes = np.frombuffer(b"".join(encoded), np.uint32)
     counts = np.array([len(terms) // hashes.itemsize for terms in encoded], np.int64)
-    terms, log_ratios = _telling_terms(hashes, counts, targets, significance)
+    terms, log_ratios = _telling_terms(hashes, counts, targets, strictness * np.log(len(targets) + 2))
     occurrences = Occurrences(terms, hashes, counts)
     weights = {
         "bias": np.log([(targets.sum() + 1) / ((1 - targets).sum() + 1)]),
         "linear": np.zeros(len(terms)),
         "factors": np.random.default_rng(bound.seed).normal(0, 0.01, (factors, len(terms))),
     }
-    penalties = {"bias": 0, "linear": penalty / (1 + log_ratios**2), "factors": penalty * occurrences.partners()}
+    separation = np.maximum((log_ratios / TELLING_LOG_RATIO) ** 4, 1e-6)
+    penalties = {"bias": 0, "linear": penalty / separation, "factors": penalty * occurrences.partners()}
     optimizer = Adam(weights, 0.2, steps)
     for _ in range(steps if len(terms) else 0):
         slopes = occurrences.slopes(weights, targets)
