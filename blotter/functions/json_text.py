@@ -20,7 +20,7 @@ STANDARD_JSON = {
 SEAL = "_seal"
 
 # Spark rewrites numbers with a fraction or an exponent, and -0. This also matches inside a few strings.
-MAY_HOLD_DECIMAL = r'(?:"\s*+:|[\[,])\s*+(?:-0|-?[0-9]++[.eE])'
+MAY_HOLD_DECIMAL = r"[:\[,](?<![0-9]:)\s*+(?:-0|-?[0-9]++[.eE])"
 
 # From the end of the last match: all that precedes the next number outside a string, and that number.
 NEXT_NUMBER = (
