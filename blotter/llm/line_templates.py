@@ -117,7 +117,8 @@ def _constant_places(lines: DataFrame, rules: TemplateRules) -> DataFrame:
         .groupBy("leaf", "variant", "n_tokens")
         .agg(F.collect_list(F.struct("place", "support")).alias("cells"))
         .where(F.size("cells") >= needed)
-        .withColumn("weakest", F.sort_array("cells.support", asc=False)[needed - 1])
+        # As a generator, because Spark would inline a plain column below and sort once per token.
+        .withColumn("weakest", F.explode(F.slice(F.sort_array("cells.support", asc=False), needed, 1)))
         .withColumn("strong", F.filter("cells", lambda cell: 2 * cell["support"] > F.col("weakest"))["place"])
     )
     places = F.sequence(F.lit(0), F.col("n_tokens") - 1)

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 from blotter.llm import queries
 from blotter.llm.line_templates import TemplateRules, drop_template_lines, recurring_templates
 from blotter.session import local_rows
-from tests.llm.support import DOCUMENT, corpus, odd_rows, prose, stored, with_clashing_columns, words_of
+from tests.llm.support import DOCUMENT, corpus, edited, odd_rows, prose, stored, with_clashing_columns, words_of
 from tests.support import assert_same_rows
 
 
@@ -36,6 +36,12 @@ def test_variable_fields_are_generalised_and_prose_with_the_same_start_stays(spa
     assert_same_rows(drop_template_lines(documents), [(no, f"\n{body}", 4, 2) for no, body in enumerate(bodies)])
 
 
+def test_very_long_lines_of_one_template_are_dropped(spark):
+    line = prose("long", 50_000)
+    documents = corpus(spark, [edited(line, 40_000, mark=mark) for mark in "abcde"])
+    assert_same_rows(drop_template_lines(documents).select("text").distinct(), [("",)])
+
+
 def test_a_template_must_recur_across_documents_and_not_within_one_or_its_repeats(spark):
     rows = [(1, "la la\n" * 9), *[(2, "once more")] * 9, (3, "Home"), (4, "Home\r"), (None, " Home\nown")]
     cleaned = drop_template_lines(local_rows(spark, rows, DOCUMENT), TemplateRules(min_documents=3))
