@@ -13,13 +13,17 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from blotter.llm.arrays import distinct, find, mix, owners
+from blotter.llm.arrays import distinct, mix, offsets_of
 from blotter.llm.rows import document_id, in_small_batches
+from blotter.llm.term_selection import Incidence, in_telling_pairs, most_frequent, positive_share, telling_terms
 from blotter.llm.training import Adam, SampleBound, Weights, encoded_sample, score_column, sigmoid
 from blotter.llm.words import Words, span_hashes
 
-# A longer word also counts under its first letters, a stem that serves for any language's inflections.
-STEM_LETTERS = (5, 7)
+# A word also counts under its first letters, stems that serve for any language's inflections.
+STEM_LETTERS = range(3, 9)
+
+# This bit is set in the hash of a whole word, and clear in that of a stem.
+WHOLE_WORD = 1
 
 # A term with this log odds ratio has its weight penalised in full. The penalty falls steeply for stronger ones.
 TELLING_LOG_RATIO = 2.5
@@ -42,8 +46,7 @@ class ToxicityModel:
 
     def probabilities(self, texts: Sequence[str]) -> np.ndarray:
         """The score of each text."""
-        hashes, offsets = hashed_terms(texts)
-        return sigmoid(Occurrences(self.terms, hashes, np.diff(offsets)).forward(self.weights)[0])
+        return sigmoid(Occurrences(self.terms, *hashed_terms(texts)).forward(self.weights)[0])
 
 
 def fit_toxicity_model(
@@ -52,34 +55,47 @@ def fit_toxicity_model(
     bound: SampleBound = SampleBound(text_bytes=64_000_000),
     factors: int = 4,
     strictness: float = 2.0,
+    paired_terms: int = 1024,
     penalty: float = 0.1,
     steps: int = 200,
 ) -> ToxicityModel:
     """Fit a model to `labels` (`doc_id`, `label`), on a sample of the labelled documents within `bound`.
 
     A term takes part if its G statistic against the label reaches `strictness` times the logarithm of the
-    sample's size, since the chance weights of thousands of harmless terms would otherwise add up in a long text.
+    sample's size. So do both terms of a pair that reaches twice that against a linear model's predictions, even if
+    each is neutral alone. Such pairs are sought among the `paired_terms` most frequent words, and as many of the
+    terms that already take part.
+
     `penalty` scales an L2 penalty, which is weaker on the weights of terms that separate the classes well,
     and stronger on the factors of terms that take part in many pairs. With `factors=0` the model is
     linear. Without labelled documents every score is 0.5; with one class alone, scores lean to it.
     """
-    encoded, targets = encoded_sample(documents, labels, hashed_terms, bound)
-    hashes = np.frombuffer(b"".join(encoded), np.uint32)
-    counts = np.array([len(terms) // hashes.itemsize for terms in encoded], np.int64)
-    terms, log_ratios = _telling_terms(hashes, counts, targets, strictness * np.log(len(targets) + 2))
-    occurrences = Occurrences(terms, hashes, counts)
-    weights = {
-        "bias": np.log([(targets.sum() + 1) / ((1 - targets).sum() + 1)]),
-        "linear": np.zeros(len(terms)),
-        "factors": np.random.default_rng(bound.seed).normal(0, 0.01, (factors, len(terms))),
-    }
-    separation = np.maximum((log_ratios / TELLING_LOG_RATIO) ** 4, 1e-6)
-    penalties = {"bias": 0, "linear": penalty / separation, "factors": penalty * occurrences.partners()}
-    optimizer = Adam(weights, 0.2, steps)
-    for _ in range(steps if len(terms) else 0):
-        slopes = occurrences.slopes(weights, targets)
-        optimizer.step({name: slope + penalties[name] * weights[name] for name, slope in slopes.items()})
-    return ToxicityModel(terms, weights)
+    hashes, offsets, targets = _sample(documents, labels, bound)
+    significance, share = strictness * np.log(len(targets) + 2), positive_share(offsets, targets)
+
+    def fit(occurrences: Occurrences, factors: int) -> Weights:
+        weights = {
+            "bias": np.log([(targets.sum() + 1) / ((1 - targets).sum() + 1)]),
+            "linear": np.zeros(occurrences.terms),
+            "factors": np.random.default_rng(bound.seed).normal(0, 0.01, (factors, occurrences.terms)),
+        }
+        toxic, harmless = occurrences.per_term(targets) / share, occurrences.per_term(1 - targets) / (1 - share)
+        separation = np.maximum(((np.log1p(toxic) - np.log1p(harmless)) / TELLING_LOG_RATIO) ** 4, 1e-6)
+        penalties = {"bias": 0, "linear": penalty / separation, "factors": penalty * occurrences.partners()}
+        optimizer = Adam(weights, 0.2, steps)
+        for _ in range(steps if occurrences.terms else 0):
+            slopes = occurrences.slopes(weights, targets)
+            optimizer.step({name: slope + penalties[name] * weights[name] for name, slope in slopes.items()})
+        return weights
+
+    telling = telling_terms(hashes, offsets, targets, significance)
+    alone = Occurrences(telling, hashes, offsets)
+    additive = sigmoid(alone.forward(fit(alone, factors=0))[0])
+    words = hashes[hashes & WHOLE_WORD > 0]
+    paired = np.union1d(most_frequent(words, paired_terms), most_frequent(telling[alone.term], paired_terms))
+    has_partner = in_telling_pairs(Incidence(paired, hashes, offsets), targets, additive, 2 * significance)
+    terms = np.union1d(telling, paired[has_partner])
+    return ToxicityModel(terms, fit(Occurrences(terms, hashes, offsets), factors))
 
 
 def hashed_terms(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -89,59 +105,46 @@ def hashed_terms(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """
     words = Words(texts)
     lowered, (starts, ends) = words.lower_case(), words.cores()
-    found = [(words.owner, span_hashes(lowered, starts, ends))]
-    for letters in STEM_LETTERS:
-        longer = np.flatnonzero(ends - starts > letters)
-        found.append((words.owner[longer], mix(span_hashes(lowered, starts[longer], starts[longer] + letters))))
-    pairs = distinct(np.concatenate([text << 32 | (hashes >> 32).astype(np.int64) for text, hashes in found]))
-    return pairs.astype(np.uint32), np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
-
 
-def _telling_terms(
-    hashes: np.ndarray, counts: np.ndarray, targets: np.ndarray, significance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The terms whose odds of lying in a toxic text differ significantly from the usual, and the log odds ratios."""
-    in_toxic = np.repeat(targets == 1, counts)
-    terms, seen = np.unique(hashes, return_counts=True)
-    toxic = np.bincount(np.searchsorted(terms, hashes[in_toxic]), minlength=len(terms))
-    toxic_share = (in_toxic.sum() + 1) / (len(in_toxic) + 2)
-
-    def surprise(observed: np.ndarray, share: float) -> np.ndarray:
-        return 2 * observed * np.log(np.maximum(observed, 1) / (seen * share))
+    def entries(chosen: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        return words.owner[chosen] << 32 | (hashes >> 32).astype(np.int64)
+
+    long_enough, stems = np.arange(len(words)), np.zeros(len(words), np.uint64)
+    found = [entries(long_enough, span_hashes(lowered, starts, ends)) | WHOLE_WORD]
+    for place in range(max(STEM_LETTERS)):
+        goes_on = starts[long_enough] + place < ends[long_enough]
+        long_enough = long_enough[goes_on]
+        stems = mix(stems[goes_on] + lowered[starts[long_enough] + place])
+        if place + 1 in STEM_LETTERS:
+            found.append(entries(long_enough, stems) & ~WHOLE_WORD)
+    pairs = distinct(np.concatenate(found))
+    return pairs.astype(np.uint32), np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
 
-    telling = surprise(toxic, toxic_share) + surprise(seen - toxic, 1 - toxic_share) >= significance
-    log_ratios = np.log1p(toxic / toxic_share) - np.log1p((seen - toxic) / (1 - toxic_share))
-    return terms[telling], log_ratios[telling]
 
+def _sample(documents: DataFrame, labels: DataFrame, bound: SampleBound) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The `hashed_terms` of the sampled texts, and their labels."""
+    encoded, targets = encoded_sample(documents, labels, hashed_terms, bound)
+    hashes = np.frombuffer(b"".join(encoded), np.uint32)
+    return hashes, offsets_of([len(terms) // hashes.itemsize for terms in encoded]), targets
 
-class Occurrences:
-    """Which of a model's terms occur in which text: the sparse input of the factorization machine."""
 
-    def __init__(self, terms: np.ndarray, hashes: np.ndarray, counts: np.ndarray):
-        numbers = find(terms, hashes)
-        self.text, self.term = owners(counts)[numbers >= 0], numbers[numbers >= 0]
-        self.texts, self.terms = len(counts), len(terms)
+class Occurrences(Incidence):
+    """The sparse input of the factorization machine, and the machine's passes over it."""
 
     def partners(self) -> np.ndarray:
         """The mean number of terms in the texts that hold each term."""
-        return self._per_term(np.bincount(self.text, minlength=self.texts)) / self._per_term(np.ones(self.texts))
+        return self.per_term(self.per_text(np.ones(self.terms))) / self.per_term(np.ones(self.texts))
 
     def forward(self, weights: Weights) -> tuple[np.ndarray, list[np.ndarray]]:
         """The log odds of each text, and its sum of each factor. All pairs are summed in linear time."""
-        sums = [self._per_text(factor) for factor in weights["factors"]]
-        alone = self._per_text(weights["linear"] - (weights["factors"] ** 2).sum(axis=0) / 2)
+        sums = [self.per_text(factor) for factor in weights["factors"]]
+        alone = self.per_text(weights["linear"] - (weights["factors"] ** 2).sum(axis=0) / 2)
         return weights["bias"] + alone + sum(total**2 for total in sums) / 2, sums
 
     def slopes(self, weights: Weights, targets: np.ndarray) -> Weights:
         """The gradient of the summed log loss."""
         logits, sums = self.forward(weights)
         errors = sigmoid(logits) - targets
-        linear = self._per_term(errors)
-        together = np.reshape([self._per_term(errors * total) for total in sums], weights["factors"].shape)
+        linear = self.per_term(errors)
+        together = np.reshape([self.per_term(errors * total) for total in sums], weights["factors"].shape)
         return {"bias": errors.sum(keepdims=True), "linear": linear, "factors": together - weights["factors"] * linear}
-
-    def _per_text(self, term_values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.text, term_values[self.term], self.texts)
-
-    def _per_term(self, text_values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.term, text_values[self.text], self.terms)

@@ -44,7 +44,7 @@ def test_attention_gradients_match_finite_differences():
 
 def test_the_factorization_machine_sums_all_pairs_and_has_the_right_gradient():
     chance, targets = np.random.default_rng(0), np.array([1.0, 0.0, 0.0])
-    occurrences = Occurrences(np.array([2, 4, 6]), np.array([2, 4, 5, 6, 4]), np.array([4, 0, 1]))
+    occurrences = Occurrences(np.array([2, 4, 6]), np.array([2, 4, 5, 6, 4]), np.array([0, 4, 4, 5]))
     weights = {"bias": np.array([0.3]), "linear": chance.normal(size=3), "factors": chance.normal(size=(2, 3))}
     pairs = np.triu(weights["factors"].T @ weights["factors"], 1).sum()
     expected = [0.3 + weights["linear"].sum() + pairs, 0.3, 0.3 + weights["linear"][1]]
@@ -84,6 +84,27 @@ def test_factors_learn_pairs_that_no_sum_of_weights_can(spark):
     assert accuracy(factors=0) <= 7 / 8
 
 
+def test_a_pair_is_learned_although_both_of_its_words_are_neutral_alone(spark):
+    # Made-up words: every text has a slur and a group, and each of the four lies in toxic and harmless ones alike.
+    texts = [f"{prose(no, 20)} {['snarf', 'glorp'][no % 2]} {['zibs', 'wumps'][no // 2 % 2]}" for no in range(800)]
+    labels = [int(no % 2 == no // 2 % 2) for no in range(800)]
+
+    def accuracy(**options):
+        model = fit_toxicity_model(corpus(spark, texts), labelled(spark, labels[:600]), **options)
+        return np.mean((model.probabilities(texts[600:]) >= 0.7) == labels[600:])
+
+    assert accuracy() == 1
+    assert accuracy(paired_terms=0) < 0.6
+
+
+def test_an_inflection_that_was_never_seen_is_known_by_its_stem(spark):
+    # A made-up slur, with a different ending each time.
+    texts = [f"{prose(no, 20)} {f'Zwyx{chr(0x430 + no // 10)}' * (no % 10 == 0)}" for no in range(300)]
+    model = fit_toxicity_model(corpus(spark, texts), labelled(spark, [int(no % 10 == 0) for no in range(300)]))
+    toxic, harmless = model.probabilities([f"{prose('new', 20)} zwyxing!", prose("new", 20)])
+    assert toxic > 0.9 and harmless < 0.1
+
+
 @pytest.mark.parametrize(
     "query, label, threshold, least_recall",
     [(queries.quality_scores, "quality", 0.5, 0.99), (queries.toxicity_scores, "toxic", 0.7, 0.8)],
