@@ -22,6 +22,9 @@ SEAL = "_seal"
 # Spark rewrites numbers with a fraction or an exponent, and -0. This also matches inside a few strings.
 MAY_HOLD_DECIMAL = r"[:\[,](?<![0-9]:)\s*+(?:-0|-?[0-9]++[.eE])"
 
+# A digit outside all strings, in a text without escapes. Skipping whole strings is several times faster than a search.
+BARE_DIGIT = r'\A(?>[^"0-9]*"[^"]*")*+[^"0-9]*+[0-9]'
+
 # From the end of the last match: all that precedes the next number outside a string, and that number.
 NEXT_NUMBER = (
     r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
@@ -104,7 +107,11 @@ def _parse_whole(text: Column, data_type: DataType, finish: Callable[[Column, St
         return _once(F.from_json(envelope, schema, STANDARD_JSON), unwrap)
 
     seal = F.concat(F.lit("#"), F.hex(F.xxhash64(text)), F.lit("#"))
-    return _once(F.struct(seal.alias("seal"), text.rlike(MAY_HOLD_DECIMAL).alias("has_decimals")), parse)
+    return _once(F.struct(seal.alias("seal"), _may_hold_decimals(text).alias("has_decimals")), parse)
+
+
+def _may_hold_decimals(text: Column) -> Column:
+    return (text.contains("\\") | text.rlike(BARE_DIGIT)) & text.rlike(MAY_HOLD_DECIMAL)
 
 
 def _last_value_per_key(entries: Column) -> Column:

@@ -136,3 +136,9 @@ def test_the_monthly_report_counts_case_numbers_and_the_daily_one_types(spark):
     assert_same_rows(monthly_counts(incidents), monthly)
     assert_same_rows(daily_counts(incidents), daily)
     assert ("Shoplifting", date(2022, 2, 1), "Theft", 3) in monthly_counts(incidents, pick=F.max).collect()
+
+
+def test_a_bare_decimal_keeps_its_text_after_escapes_and_after_very_many_strings(spark):
+    openings = ['"b":"7 and 8"', r'"b":"an escaped \" mark"', r'"b":"\\"', '"b":[' + ",".join(['"1"'] * 100_000) + "]"]
+    texts = local_rows(spark, [(f'{{{opening}, "a" : 1.50}}',) for opening in openings], "text string")
+    assert_same_rows(texts.select(parse_record(F.col("text"), ["a"])["a"]), [("1.50",)] * len(openings))
