@@ -36,10 +36,9 @@ def usual_spellings(incidents: DataFrame, crowd: int = CROWD) -> DataFrame:
     short = addresses.where(length <= MOST_PLACES).withColumn("places", F.sequence(F.lit(0), length))
     long = addresses.where(length > MOST_PLACES - MAX_EDITS)
     better = addresses.select(F.col("rank").alias("better_rank"), F.col("address").alias("usual_address"))
+    candidates = cut_lineage(_best_by_deletions(short).unionByName(_long_candidates(long, crowd)))
     matches = (
-        _best_by_deletions(short)
-        .unionByName(_long_candidates(long, crowd))
-        .join(better, "better_rank")
+        lookup_join(candidates, better, ["better_rank"])
         .join(addresses, "rank")
         .withColumn("edit_count", F.levenshtein("address", "usual_address", MAX_EDITS))
         .where(F.col("edit_count") >= 0)
@@ -102,9 +101,9 @@ def _best_by_deletions(addresses: DataFrame) -> DataFrame:
             F.when(early > 0, late - 1).otherwise(late).alias("late"),
         )
     )
-    # Most signatures belong to one address only, and a sorted merge is the cheapest way to be rid of those.
-    others = variants.select("signature", "rank").toDF("other_signature", "other_rank").hint("merge")
-    shared = cut_lineage(variants.join(others, F.expr("signature = other_signature AND rank <> other_rank"), "semi"))
+    # Most signatures belong to one address only.
+    holders = variants.groupBy("signature").agg((F.min("rank") < F.max("rank")).alias("are_several"))
+    shared = cut_lineage(lookup_join(variants, holders.where("are_several"), ["signature"], "left_semi"))
     offers = shared.groupBy("signature", early, late).agg(F.min("rank"))
     offers = offers.toDF("signature", "other_early", "other_late", "better_rank")
     other_early, other_late = F.col("other_early"), F.col("other_late")
@@ -116,7 +115,7 @@ def _best_by_deletions(addresses: DataFrame) -> DataFrame:
         .otherwise((early == other_early) & (late == other_late))
     )
     return (
-        shared.join(offers.hint("merge"), "signature")
+        lookup_join(shared, offers, ["signature"])
         .where((F.col("better_rank") < F.col("rank")) & is_within_two_edits)
         .groupBy("rank")
         .agg(F.min("better_rank").alias("better_rank"))
