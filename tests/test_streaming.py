@@ -176,6 +176,15 @@ def test_appended_batches_are_folded_as_they_come(spark, warehouse, monkeypatch)
     assert sorted(row.id for row in table.read().collect()) == list(range(11))
 
 
+def test_the_partitions_that_a_commit_lists_level_off_over_fifty_batches(spark, warehouse):
+    table, sizes = warehouse.table("log"), []
+    for batch_no in range(50):
+        append_batch(table, spark.range(batch_no, batch_no + 1, numPartitions=1), batch_no)
+        sizes.append(len(table.current().parts))
+    assert max(sizes) < 2 * batches.BATCHES_PER_FOLD
+    assert sorted(row.id for row in table.read().collect()) == list(range(50))
+
+
 def test_a_very_old_offense_opens_only_the_episodes_that_span_its_month(spark, warehouse, tmp_path):
     table, landing = warehouse.table("episodes"), Landing(spark, tmp_path, UPDATE)
     winter = [f"1990-{month:02d}-{day:02d}" for month in (1, 2, 3) for day in range(1, 31 if month != 2 else 29, 2)]
