@@ -18,6 +18,9 @@ UPDATE_ORDER = ("published_at", "update_id")
 # What a case says happened. The other columns restate these or describe the record.
 CASE_FACTS = (CRIME_TYPE, "category", "masked_address", OFFENSE_TIME)
 
+# The rows that one task sorts when the updated cases are too many to broadcast; about 100 MB of incidents.
+MERGED_ROWS_PER_TASK = 250_000
+
 
 def is_addition() -> Column:
     """Whether an update reports a new case."""
@@ -49,7 +52,7 @@ def apply_updates(incidents: DataFrame, latest: DataFrame) -> DataFrame:
 
     The result has the columns of `incidents`; those that the updates lack are null in their rows.
     """
-    untouched = lookup_join(incidents, latest.select("crime_id"), ["crime_id"], "left_anti")
+    untouched = lookup_join(incidents, latest, ["crime_id"], "left_anti", sorted_rows=MERGED_ROWS_PER_TASK)
     replacements = latest.where(~is_withdrawal())
     return untouched.unionByName(replacements, allowMissingColumns=True).select(*incidents.columns)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import offense_month
 from blotter.operators.changes import (
+    MERGED_ROWS_PER_TASK,
     UPDATE_ORDER,
     apply_updates,
     is_addition,
@@ -21,9 +22,9 @@ from blotter.operators.joins import lookup_join
 from blotter.operators.periods import among_months, months_of
 from blotter.plans.load import BACKFILLS
 from blotter.schemas import INCIDENT
-from blotter.session import cut_lineage
+from blotter.session import cut_lineage, default_settings
 from blotter.sources.batches import BATCH_NO, append_batch, next_batch_no
-from blotter.sources.layouts import Layout
+from blotter.sources.layouts import HELD_SCAN_SETTINGS, Layout
 from blotter.sources.tables import Table
 
 BY_MONTH_AND_RUN = Layout(partition_by=("offense_month", "run_no"), cluster_by=("category",))
@@ -68,14 +69,15 @@ def merge_updates(updates: DataFrame, table: Table) -> set[date | None]:
     ledger = table.companion("merged")
     is_linked = link.items() <= ledger.note().items()
     rank = F.struct(*UPDATE_ORDER, F.lit(table.note().get(BACKFILLS, 0)).alias(BACKFILLS))
-    latest = cut_lineage(latest_updates(updates).withColumns({"offense_month": offense_month(), "rank": rank}))
+    with default_settings(updates.sparkSession, HELD_SCAN_SETTINGS):
+        latest = cut_lineage(latest_updates(updates).withColumns({"offense_month": offense_month(), "rank": rank}))
     if is_linked:
-        applied = lookup_join(ledger.read(), latest, ["crime_id"], "left_semi")
+        applied = _rows_of_cases(ledger.read(), latest)
         standing = applied.groupBy("crime_id").agg(F.max("rank").alias("standing"))
         is_newer = F.col("standing").isNull() | (F.col("rank") > F.col("standing"))
         latest = cut_lineage(latest.join(standing, "crime_id", "left").where(is_newer))
 
-    outdated = lookup_join(stored.select("crime_id", "offense_month"), latest, ["crime_id"], "left_semi")
+    outdated = _rows_of_cases(stored.select("crime_id", "offense_month"), latest)
     months = months_of(outdated.unionByName(latest.where(~is_withdrawal()).select(*outdated.columns)))
     if "update_id" not in stored.columns:
         stored = stored.withColumn("update_id", F.lit(None).cast("long"))
@@ -99,6 +101,10 @@ def _append_run(rows: DataFrame, table: Table, run_no: int) -> None:
     table.append(run, BY_MONTH_AND_RUN, {"last_run": run_no})
 
 
+def _rows_of_cases(rows: DataFrame, cases: DataFrame) -> DataFrame:
+    return lookup_join(rows, cases, ["crime_id"], "left_semi", sorted_rows=MERGED_ROWS_PER_TASK)
+
+
 def _quarantine(rejected: DataFrame, quarantine: Table) -> None:
     """Append the `rejected` updates that the quarantine does not hold yet."""
     rejected = rejected.dropDuplicates(["update_id"])
