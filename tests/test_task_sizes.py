@@ -1,13 +1,19 @@
 """Tasks that hold their rows in memory get a bounded share of them, however large the table."""
 
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from blotter.expected import expected_sql
 from blotter.operators.changes import apply_updates
+from blotter.plans.queries import monthly_counts_incremental
 from blotter.session import cut_lineage, default_settings
 from blotter.sources.layouts import MB, Layout, write_parquet
+from blotter.sources.tables import Table
+from tests.support import assert_matches_sql, incident, update, write_data_folder
 
 BY_MONTH = Layout(partition_by=("month",))
 ROW_BYTES = 1024
@@ -58,3 +64,17 @@ def test_updates_that_are_not_broadcast_meet_the_incidents_in_small_tasks(spark)
         sizes = rows_per(apply_updates(incidents, latest), F.spark_partition_id())
     assert sum(sizes) == 599_990
     assert max(sizes) <= 250_000
+
+
+def test_the_report_follows_a_merge_whose_tasks_stay_small(spark, tmp_path):
+    incidents = [incident(str(no), f"2022-0{1 + no % 3}-15") for no in range(300_000)]
+    updates = [update(1, "withdraw", "0"), update(2, "correct", "1", time="2022-03-01"), update(3, "add", "new")]
+    data = write_data_folder(tmp_path, incidents=incidents, incident_updates=updates)
+    watched = mock.patch.object(Table, "replace_partitions", autospec=True, side_effect=Table.replace_partitions)
+    with default_settings(spark, FULL_TASKS), watched as replaced:
+        report = monthly_counts_incremental(spark, data)
+        _, merged, *_ = replaced.call_args_list[0].args
+        sizes = rows_per(merged, F.spark_partition_id())
+    assert_matches_sql(report, data, expected_sql()["monthly_counts_incremental"])
+    assert sum(sizes) == 300_000
+    assert max(sizes) <= 250_000
