@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 from datetime import date
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import join_with_nulls
 from blotter.operators.periods import among_months
 from blotter.session import local_rows
-from blotter.sources.layouts import MB
+from blotter.sources.layouts import FILE_COST_BYTES, HELD_PARQUET_BYTES, MB
 from blotter.sources.tables import Table
 
 TARGET_FILE_BYTES = 128 * MB
@@ -46,16 +45,30 @@ def compact_months(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> set[d
     if not files:
         return set()
 
-    # Each file of a month is written by a task of its own, and thin months share tasks.
-    full_files = math.ceil(sum(size.bytes for size in sizes) / target_bytes)
-    tasks = max(full_files, table.spark.sparkContext.defaultParallelism)
-    plan = zip(files, files.values(), accumulate(files.values(), initial=0))
+    tasks, plan = _assign_tasks(sizes, table.spark.sparkContext.defaultParallelism)
     plan = F.broadcast(local_rows(table.spark, plan, "offense_month date, _files long, _first_task long"))
     file = rows.metadataColumn("_metadata")
     scattered = rows.where(among_months(files)).withColumn("_scatter", F.xxhash64(file["file_path"], file["row_index"]))
     merged = join_with_nulls(scattered, plan, ["offense_month"])
     for column in version.layout.partition_by[1:]:
         merged = merged.withColumn(column, F.lit(max(map(int, version.partition_values(column).values()))))
-    task = ((F.col("_first_task") + F.pmod("_scatter", "_files")) % tasks).cast("int")
+    task = (F.col("_first_task") + F.pmod("_scatter", "_files")).cast("int")
     table.rewrite_partitions(merged.repartitionById(tasks, task).select(*rows.columns), "offense_month", files)
     return set(files)
+
+
+def _assign_tasks(sizes: Sequence[Row], cores: int) -> tuple[int, list[tuple[date | None, int, int]]]:
+    """The number of writing tasks, and each month with its number of files and the task of the first.
+
+    A task sorts all that it writes. So each file of a large month gets a task of its own, and thin
+    months share one only up to `HELD_PARQUET_BYTES`, or less if that keeps more cores busy.
+    """
+    share = min(sum(size.bytes + FILE_COST_BYTES for size in sizes) // cores, HELD_PARQUET_BYTES)
+    tasks, room, plan = 0, 0, []
+    for size in sorted(sizes, key=lambda size: -size.bytes):
+        cost = size.bytes + FILE_COST_BYTES
+        if size.needed > 1 or cost > room:
+            tasks, room = tasks + size.needed, share
+        room -= cost
+        plan.append((size.offense_month, size.needed, tasks - size.needed))
+    return tasks, plan

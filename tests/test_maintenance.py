@@ -1,6 +1,9 @@
 """Loads of snapshots whose columns change, compaction, and the expiry of superseded files."""
 
+from collections import Counter
 from datetime import date, timedelta
+from random import Random
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +14,7 @@ from blotter.plans.incremental import append_additions, load_first_run
 from blotter.plans.load import RejectedSnapshot, column_summary, load_snapshot
 from blotter.plans.maintenance import compact_months, month_files
 from blotter.schemas import OFFENSE_TIME, UPDATE
+from blotter.sources.layouts import MB
 from tests.support import assert_same_rows, data_files, frame, incident, select, stopped_before_commit, update
 
 JANUARY = date(2022, 1, 1)
@@ -65,6 +69,23 @@ def test_the_target_size_decides_the_number_of_files(appended):
     assert_same_rows(month_files(appended).drop("bytes"), [(date(2021, 12, 1), 1), (JANUARY, 3)])
 
 
+def test_months_share_a_compacting_task_only_up_to_a_fixed_size(spark, warehouse):
+    # Made-up addresses that do not compress, about 6 MB in each of five months.
+    table, noise = warehouse.table("incidents"), Random(0)
+    times = [f"2022-0{month}-15" for month in range(1, 6)]
+    stored = [incident(str(no), times[no % 5], masked_address=noise.randbytes(1000).hex()) for no in range(15_000)]
+    load_first_run(frame(spark, stored), table)
+    append_additions(frame(spark, [update(no, "add", "late", time=times[no]) for no in range(5)], UPDATE), table)
+    with mock.patch.object(type(spark.sparkContext), "defaultParallelism", 1):
+        assert len(compact_months(table)) == 5
+
+    bytes_by_task = Counter()
+    for path in data_files(table):
+        bytes_by_task[path.name.split("-")[1]] += path.stat().st_size
+    assert len(data_files(table)) == 5 and table.read().count() == 15_005
+    assert len(bytes_by_task) == 3 and max(bytes_by_task.values()) <= 16 * MB
+
+
 def test_superseded_files_expire_after_their_retention_and_only_for_their_writer(warehouse, appended):
     before = data_files(appended)
     compact_months(appended)
