@@ -69,16 +69,17 @@ def merge_updates(updates: DataFrame, table: Table) -> set[date | None]:
     ledger = table.companion("merged")
     is_linked = link.items() <= ledger.note().items()
     rank = F.struct(*UPDATE_ORDER, F.lit(table.note().get(BACKFILLS, 0)).alias(BACKFILLS))
+    # The scans of the feed, the ledger and the table may each end in a shuffle that holds the task's rows.
     with default_settings(updates.sparkSession, HELD_SCAN_SETTINGS):
         latest = cut_lineage(latest_updates(updates).withColumns({"offense_month": offense_month(), "rank": rank}))
-    if is_linked:
-        applied = _rows_of_cases(ledger.read(), latest)
-        standing = applied.groupBy("crime_id").agg(F.max("rank").alias("standing"))
-        is_newer = F.col("standing").isNull() | (F.col("rank") > F.col("standing"))
-        latest = cut_lineage(latest.join(standing, "crime_id", "left").where(is_newer))
-
-    outdated = _rows_of_cases(stored.select("crime_id", "offense_month"), latest)
-    months = months_of(outdated.unionByName(latest.where(~is_withdrawal()).select(*outdated.columns)))
+        if is_linked:
+            applied = _rows_of_cases(ledger.read(), latest)
+            standing = applied.groupBy("crime_id").agg(F.max("rank").alias("standing"))
+            is_newer = F.col("standing").isNull() | (F.col("rank") > F.col("standing"))
+            latest = cut_lineage(latest.join(standing, "crime_id", "left").where(is_newer))
+
+        outdated = _rows_of_cases(stored.select("crime_id", "offense_month"), latest)
+        months = months_of(outdated.unionByName(latest.where(~is_withdrawal()).select(*outdated.columns)))
     if "update_id" not in stored.columns:
         stored = stored.withColumn("update_id", F.lit(None).cast("long"))
     rewritten = apply_updates(stored.where(among_months(months)), latest.drop("rank", "standing"))

@@ -1,5 +1,6 @@
 """Tasks that hold their rows in memory get a bounded share of them, however large the table."""
 
+from datetime import date
 from unittest import mock
 
 import numpy as np
@@ -9,8 +10,12 @@ from pyspark.sql import functions as F
 
 from blotter.expected import expected_sql
 from blotter.operators.changes import apply_updates
+from blotter.operators.joins import lookup_join
+from blotter.plans.incremental import merge_updates
+from blotter.plans.load import store_incidents
 from blotter.plans.queries import monthly_counts_incremental
 from blotter.session import cut_lineage, default_settings
+from blotter.sources.inputs import read_input
 from blotter.sources.layouts import MB, Layout, write_parquet
 from blotter.sources.tables import Table
 from tests.support import assert_matches_sql, incident, update, write_data_folder
@@ -78,3 +83,23 @@ def test_the_report_follows_a_merge_whose_tasks_stay_small(spark, tmp_path):
     assert_matches_sql(report, data, expected_sql()["monthly_counts_incremental"])
     assert sum(sizes) == 300_000
     assert max(sizes) <= 250_000
+
+
+def test_a_merge_searches_its_table_and_ledger_in_small_shares(spark, warehouse, tmp_path):
+    def guarded_join(rows, *args, **kwargs):
+        read_in_task = F.monotonically_increasing_id() % 2**33 * ROW_BYTES
+        guard = F.assert_true(read_in_task <= 17 * MB, "One task read too many rows")
+        return lookup_join(rows.where(guard.isNull()), *args, **kwargs)
+
+    # Case numbers made up for the test, long and random so that few rows fill many megabytes.
+    generator = np.random.default_rng(0)
+    cases = [generator.bytes(ROW_BYTES // 2).hex() for _ in range(20_001)]
+    incidents = [incident(case, f"2022-0{1 + no % 4}-15") for no, case in enumerate(cases)]
+    updates = [update(no, "correct", case, time="2022-06-15") for no, case in enumerate(cases)]
+    data = write_data_folder(tmp_path, incidents=incidents, incident_updates=updates)
+    table, feed = warehouse.table("incidents"), read_input(spark, data, "incident_updates")
+    store_incidents(read_input(spark, data, "incidents"), table)
+    with default_settings(spark, FULL_TASKS), mock.patch("blotter.plans.incremental.lookup_join", guarded_join):
+        for batch in range(3):
+            merge_updates(feed.where(F.floor(F.col("update_id") / 10_000) == batch), table)
+    assert dict(table.read().groupBy("offense_month").count().collect()) == {date(2022, 6, 1): len(cases)}
